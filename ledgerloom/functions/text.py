@@ -147,3 +147,42 @@ def month_text(day: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+# One field of a line read by standard CSV quoting, after a leading comma: a
+# quoted field closed by a quote that is not doubled (then any text up to the
+# next comma), a quoted field left open to the end of the line, or a plain
+# field. The possessive repetition stops a doubled quote from closing a field.
+QUOTED_FIELD_PATTERN = r',("(?:[^"]|"")*+"[^,]*|"(?:[^"]|"")*+\z|[^,]*)'
+CLOSED_QUOTED_PATTERN = r'^"((?:[^"]|"")*+)"(.*)\z'
+
+
+def quoted_line_fields(line: Column) -> Column:
+    """Split a line into fields by standard CSV quoting; fields never span lines.
+
+    A field starting with a double quote runs to the next quote that is not
+    doubled; doubled quotes inside stand for one quote and commas inside do not
+    cut. The enclosing quotes are removed and text after the closing quote up
+    to the next comma is kept. An unclosed quoted field runs to the end of the
+    line without its opening quote. Quotes inside unquoted fields are ordinary.
+    """
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(QUOTED_FIELD_PATTERN), 1)
+
+    def unquote(token: Column) -> Column:
+        closed_body = F.regexp_extract(token, CLOSED_QUOTED_PATTERN, 1)
+        closed_tail = F.regexp_extract(token, CLOSED_QUOTED_PATTERN, 2)
+        is_closed = token.rlike(CLOSED_QUOTED_PATTERN)
+        open_body = F.substring(token, 2, 1 << 30)
+        body = F.when(is_closed, closed_body).otherwise(open_body)
+        unescaped = F.replace(body, F.lit('""'), F.lit('"'))
+        return F.when(
+            F.startswith(token, F.lit('"')),
+            F.when(is_closed, F.concat(unescaped, closed_tail)).otherwise(unescaped),
+        ).otherwise(token)
+
+    return F.transform(tokens, unquote)
+
+
+def is_accepted_fields(fields: Column) -> Column:
+    """True when some field from position 2 on is non-empty before trimming."""
+    return F.exists(F.slice(fields, 3, 1 << 30), lambda f: F.length(f) > 0)

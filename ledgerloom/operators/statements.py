@@ -155,3 +155,38 @@ def coerce_amounts(accepted: DataFrame) -> DataFrame:
 def header_text(scanned_file_lines: Column, header_pos: Column) -> Column:
     """The header line of a file (by 1-based position), trimmed at both ends."""
     return strip_padding(F.get(scanned_file_lines, header_pos - 1))
+
+
+def _short_line_flags(lines: Column) -> Column:
+    """Per line: non-blank and too short to be a transaction."""
+    return F.transform(lines, lambda line: ~is_blank(line) & ~is_accepted_line(line))
+
+
+def first_rejected_line(lines: Column, header_line_no: Column) -> Column:
+    """Number of a file's first data line too short to load, 0 when there is none.
+
+    Lines before the header are blank, so only lines after it are searched.
+    No per-line lambda refers to the header position: a lambda that did would
+    have the position recomputed for every line.
+    """
+    after_header = F.slice(_short_line_flags(lines), header_line_no + 1, F.greatest(F.size(lines), F.lit(1)))
+    found = F.array_position(after_header, F.lit(True)).cast("int")
+    return F.when(found > 0, found + header_line_no).otherwise(F.lit(0))
+
+
+def data_line_count(lines: Column, header_line_no: Column) -> Column:
+    """Non-blank lines of a file other than its header."""
+    non_blank = F.size(F.filter(lines, lambda line: ~is_blank(line)))
+    return (non_blank - F.when(header_line_no > 0, 1).otherwise(0)).cast("int")
+
+
+def accepted_line_count(lines: Column, header_line_no: Column) -> Column:
+    """Data lines of a file long enough to be a transaction.
+
+    An accepted line always holds a comma, so it is never blank; the header is
+    subtracted when it would itself be accepted.
+    """
+    accepted = F.size(F.filter(lines, is_accepted_line))
+    header = F.get(lines, header_line_no - 1)
+    header_accepted = F.coalesce((header_line_no > 0) & is_accepted_line(header), F.lit(False))
+    return (accepted - F.when(header_accepted, 1).otherwise(0)).cast("int")

@@ -25,11 +25,12 @@ from ledgerloom.functions.text import (
 )
 from ledgerloom.operators.statements import (
     RAW_FIELDS,
+    accepted_line_count,
     accepted_lines,
     coerce_amounts,
+    data_line_count,
     data_lines,
     fail_on_rejected,
-    is_data_line,
     parse_accepted,
     rejected_lines,
     scan_lines,
@@ -115,16 +116,12 @@ def statement_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame
     facts = _file_facts(statement_exports(spark, tables_dir).select("export_id", "content"))
     lines = F.col("_lines")
     header = F.col("_header")
-
-    def data(line: Column, i: Column) -> Column:
-        return is_data_line(i + 1, line, header)
-
     counted = facts.select(
         "export_id",
         F.size(lines).cast("int").alias("line_count"),
         _count(lines, is_blank).alias("blank_lines"),
-        _count(lines, data).alias("data_lines"),
-        _count(lines, lambda line, i: data(line, i) & is_accepted_line(line)).alias("accepted_lines"),
+        data_line_count(lines, header).alias("data_lines"),
+        accepted_line_count(lines, header).alias("accepted_lines"),
         F.startswith(F.col("content"), F.lit(BOM)).alias("has_bom"),
         F.col("content").contains("\r\n").alias("has_crlf"),
         ((F.length("content") > 0) & F.col("content").rlike(r"[\r\n]\z")).alias("final_newline"),
