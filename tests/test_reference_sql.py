@@ -1,0 +1,164 @@
+"""Every query with a fixed answer, checked against its reference SQL in DuckDB.
+
+The SQL restates each query independently of the Spark code; both run over
+the same tables and must give the same rows.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pytest
+
+from ledgerloom.plans import accounts, balances, banks, deliveries, loads, parsing, transfers
+from ledgerloom.plans import reference_sql as sql
+
+CASES = {
+    "statement_scan": (parsing.statement_scan, sql.STATEMENT_SCAN_SQL),
+    "statement_skip_header": (parsing.statement_skip_header, sql.STATEMENT_SKIP_HEADER_SQL),
+    "statement_split_fields": (parsing.statement_split_fields, sql.STATEMENT_SPLIT_FIELDS_SQL),
+    "statement_check_rows": (parsing.statement_check_rows, sql.STATEMENT_CHECK_ROWS_SQL),
+    "statement_trim_fields": (parsing.statement_trim_fields, sql.STATEMENT_TRIM_FIELDS_SQL),
+    "statement_coerce_amounts": (parsing.statement_coerce_amounts, sql.STATEMENT_COERCE_AMOUNTS_SQL),
+    "statement_project": (parsing.statement_project, sql.STATEMENT_PROJECT_SQL),
+    "statement_file_validation": (parsing.statement_file_validation, sql.STATEMENT_FILE_VALIDATION_SQL),
+    "statement_header_variants": (parsing.statement_header_variants, sql.STATEMENT_HEADER_VARIANTS_SQL),
+    "statement_headerless_files": (parsing.statement_headerless_files, sql.STATEMENT_HEADERLESS_FILES_SQL),
+    "statement_repeated_header_rows": (
+        parsing.statement_repeated_header_rows,
+        sql.STATEMENT_REPEATED_HEADER_ROWS_SQL,
+    ),
+    "statement_amount_token_audit": (parsing.statement_amount_token_audit, sql.STATEMENT_AMOUNT_TOKEN_AUDIT_SQL),
+    "statement_quoted_comma_shift": (parsing.statement_quoted_comma_shift, sql.STATEMENT_QUOTED_COMMA_SHIFT_SQL),
+    "transaction_type_totals": (accounts.transaction_type_totals, sql.TRANSACTION_TYPE_TOTALS_SQL),
+    "account_monthly_cash_flow": (accounts.account_monthly_cash_flow, sql.ACCOUNT_MONTHLY_CASH_FLOW_SQL),
+    "account_daily_totals": (accounts.account_daily_totals, sql.ACCOUNT_DAILY_TOTALS_SQL),
+    "account_running_balance": (accounts.account_running_balance, sql.ACCOUNT_RUNNING_BALANCE_SQL),
+    "top_payments_per_account": (accounts.top_payments_per_account, sql.TOP_PAYMENTS_PER_ACCOUNT_SQL),
+    "top_transaction_types": (accounts.top_transaction_types, sql.TOP_TRANSACTION_TYPES_SQL),
+    "recurring_payments": (accounts.recurring_payments, sql.RECURRING_PAYMENTS_SQL),
+    "account_transactions_deduplicated": (
+        accounts.account_transactions_deduplicated,
+        sql.ACCOUNT_TRANSACTIONS_DEDUPLICATED_SQL,
+    ),
+    "account_monthly_change": (accounts.account_monthly_change, sql.ACCOUNT_MONTHLY_CHANGE_SQL),
+    "account_weekly_moving_totals": (accounts.account_weekly_moving_totals, sql.ACCOUNT_WEEKLY_MOVING_TOTALS_SQL),
+    "transaction_type_first_last_use": (
+        accounts.transaction_type_first_last_use,
+        sql.TRANSACTION_TYPE_FIRST_LAST_USE_SQL,
+    ),
+    "transactions_outside_period": (accounts.transactions_outside_period, sql.TRANSACTIONS_OUTSIDE_PERIOD_SQL),
+    "duplicate_transaction_lines": (accounts.duplicate_transaction_lines, sql.DUPLICATE_TRANSACTION_LINES_SQL),
+    "bank_totals": (banks.bank_totals, sql.BANK_TOTALS_SQL),
+    "bank_monthly_rollup": (banks.bank_monthly_rollup, sql.BANK_MONTHLY_ROLLUP_SQL),
+    "cash_flow_cube_by_holder_currency": (
+        banks.cash_flow_cube_by_holder_currency,
+        sql.CASH_FLOW_CUBE_BY_HOLDER_CURRENCY_SQL,
+    ),
+    "statement_ingest_with_accounts": (banks.statement_ingest_with_accounts, sql.STATEMENT_INGEST_WITH_ACCOUNTS_SQL),
+    "account_number_collisions": (banks.account_number_collisions, sql.ACCOUNT_NUMBER_COLLISIONS_SQL),
+    "accounts_without_exports": (banks.accounts_without_exports, sql.ACCOUNTS_WITHOUT_EXPORTS_SQL),
+    "orphan_exports": (banks.orphan_exports, sql.ORPHAN_EXPORTS_SQL),
+    "exports_outside_account_life": (banks.exports_outside_account_life, sql.EXPORTS_OUTSIDE_ACCOUNT_LIFE_SQL),
+    "transactions_outside_account_life": (
+        banks.transactions_outside_account_life,
+        sql.TRANSACTIONS_OUTSIDE_ACCOUNT_LIFE_SQL,
+    ),
+    "missing_statement_months": (banks.missing_statement_months, sql.MISSING_STATEMENT_MONTHS_SQL),
+    "late_deliveries": (deliveries.late_deliveries, sql.LATE_DELIVERIES_SQL),
+    "delivery_channel_monthly": (deliveries.delivery_channel_monthly, sql.DELIVERY_CHANNEL_MONTHLY_SQL),
+    "duplicate_file_contents": (deliveries.duplicate_file_contents, sql.DUPLICATE_FILE_CONTENTS_SQL),
+    "redelivered_statements": (deliveries.redelivered_statements, sql.REDELIVERED_STATEMENTS_SQL),
+    "account_statement_summary": (deliveries.account_statement_summary, sql.ACCOUNT_STATEMENT_SUMMARY_SQL),
+    "statement_period_overlaps": (deliveries.statement_period_overlaps, sql.STATEMENT_PERIOD_OVERLAPS_SQL),
+    "statement_balance_reconciliation": (
+        balances.statement_balance_reconciliation,
+        sql.STATEMENT_BALANCE_RECONCILIATION_SQL,
+    ),
+    "statement_opening_closing_balances": (
+        balances.statement_opening_closing_balances,
+        sql.STATEMENT_OPENING_CLOSING_BALANCES_SQL,
+    ),
+    "account_daily_closing_balance": (balances.account_daily_closing_balance, sql.ACCOUNT_DAILY_CLOSING_BALANCE_SQL),
+    "overdrawn_account_days": (balances.overdrawn_account_days, sql.OVERDRAWN_ACCOUNT_DAYS_SQL),
+    "statement_ingest_to_table": (loads.statement_ingest_to_table, sql.TRANSACTIONS_TABLE_SQL),
+    "cross_account_transfers": (transfers.cross_account_transfers, sql.CROSS_ACCOUNT_TRANSFERS_SQL),
+}
+
+
+def _norm(value):
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value
+    if isinstance(value, float) and value == 0.0:
+        return 0.0
+    return value
+
+
+def _sort_key(row):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, "nan" if math.isnan(v) else f"{v:.6g}"))
+        else:
+            out.append((1, repr(v)))
+    return out
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        if math.isinf(a) or math.isinf(b):
+            return a == b
+        return abs(a - b) <= 1e-6 * max(1.0, abs(a), abs(b))
+    return a == b
+
+
+def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+    actual = sorted((tuple(_norm(v) for v in r) for r in actual), key=_sort_key)
+    expected = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
+    assert len(actual) == len(expected), f"{len(actual)} rows against {len(expected)} expected"
+    for x, y in zip(actual, expected):
+        assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), f"{x} != {y}"
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in ("statement_exports", "bank_accounts", "banks"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    yield folder, con
+    con.close()
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, tables, name):
+    folder, con = tables
+    query, reference = CASES[name]
+    df = query(spark, folder)
+    expected = con.execute(reference).fetchall()
+    actual = [tuple(r) for r in df.collect()]
+    assert_same_rows(actual, expected)
+
+
+def test_more_queries_match_reference_sql(spark, tables):
+    folder, con = tables
+    extra = {
+        "by_month": (loads.statement_ingest_partitioned_by_month, sql.TRANSACTIONS_BY_MONTH_SQL),
+        "per_file": (loads.statement_ingest_per_file, sql.WHOLE_FILE_TRANSACTIONS_SQL),
+    }
+    for name, (query, reference) in extra.items():
+        actual = [tuple(r) for r in query(spark, folder).collect()]
+        assert_same_rows(actual, con.execute(reference).fetchall())
