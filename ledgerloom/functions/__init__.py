@@ -3,7 +3,7 @@
 from ledgerloom.functions.text import (
     amount,
     file_lines,
-    first_non_blank_position,
+    header_position,
     is_accepted_line,
     is_blank,
     is_number,
@@ -19,7 +19,7 @@ from ledgerloom.functions.text import (
 __all__ = [
     "amount",
     "file_lines",
-    "first_non_blank_position",
+    "header_position",
     "is_accepted_line",
     "is_blank",
     "is_number",

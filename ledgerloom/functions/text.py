@@ -49,25 +49,69 @@ def is_blank(col: Column) -> Column:
     return strip_padding(col) == F.lit("")
 
 
+def unified_text(content: Column) -> Column:
+    """A file's text without its leading byte-order mark, with every line end as LF.
+
+    Only literal comparisons and replacements are used, so the cost is a few
+    linear passes over the text.
+    """
+    text = F.coalesce(content, F.lit(""))
+    no_bom = F.when(F.startswith(text, F.lit(BOM)), text.substr(F.lit(2), F.length(text))).otherwise(text)
+    return F.replace(F.replace(no_bom, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+
+
+def _body(unified: Column) -> Column:
+    """The unified text without one final line end, which adds no line."""
+    return F.when(F.endswith(unified, F.lit("\n")), unified.substr(F.lit(1), F.length(unified) - 1)).otherwise(
+        unified
+    )
+
+
 def file_lines(content: Column) -> Column:
     """Cut a file's text into its lines.
 
-    A line end at the very end of the text adds no further line, empty text has
-    no lines, and a leading byte-order mark is removed from line 1.
+    Lines end at LF, CR or CR LF. A line end at the very end of the text adds
+    no further line, empty text has no lines, and a leading byte-order mark is
+    removed from line 1.
     """
     text = F.coalesce(content, F.lit(""))
-    body = F.regexp_replace(text, r"(?:\r\n|\r|\n)\z", "")
-    lines = F.split(body, LINE_BREAK, -1)
-    without_bom = F.transform(
-        lines,
-        lambda line, i: F.when(i == 0, F.regexp_replace(line, "^" + BOM, "")).otherwise(line),
-    )
-    return F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(without_bom)
+    lines = F.split(_body(unified_text(content)), "\n", -1)
+    return F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(lines)
 
 
-def first_non_blank_position(lines: Column) -> Column:
-    """1-based position of the first non-blank line, 0 when every line is blank."""
-    return F.array_position(F.transform(lines, is_blank), F.lit(False)).cast("int")
+# Leading blank lines of a unified text: padding characters other than LF,
+# each run closed by an LF. Possessive quantifiers keep the match linear.
+_LEADING_BLANK_LINES = r"^(?:[\x00-\x09\x0B-\x20]*+\n)*+"
+
+
+def header_position(content: Column) -> Column:
+    """1-based number of a file's first non-blank line, 0 when it has none.
+
+    Only the leading blank lines are read: their line ends are counted.
+    """
+    unified = unified_text(content)
+    leading = F.regexp_extract(unified, _LEADING_BLANK_LINES, 0)
+    blanks = F.length(leading) - F.length(F.replace(leading, F.lit("\n"), F.lit("")))
+    return F.when(is_blank(unified), F.lit(0)).otherwise(blanks + 1).cast("int")
+
+
+def blank_line_count(content: Column) -> Column:
+    """Number of blank lines in a file."""
+    text = F.coalesce(content, F.lit(""))
+    body = _body(unified_text(content))
+    found = F.regexp_count(body, F.lit(r"(?dm)^[\x00-\x09\x0B-\x20]*$"))
+    return F.when(text == F.lit(""), F.lit(0)).otherwise(found).cast("int")
+
+
+def accepted_line_count(content: Column) -> Column:
+    """Number of lines in a file long enough to be a transaction (header included)."""
+    body = _body(unified_text(content))
+    return F.regexp_count(body, F.lit(r"(?dm)^[^,\n]*,[^,\n]*,,*[^,\n]")).cast("int")
+
+
+def line_count(content: Column) -> Column:
+    """Number of lines in a file."""
+    return F.size(file_lines(content)).cast("int")
 
 
 def line_fields(line: Column) -> Column:
@@ -81,18 +125,32 @@ def is_accepted_line(line: Column) -> Column:
 
 
 def field(fields: Column, position: int) -> Column:
-    """Field at a 0-based position, or null when the line is shorter."""
+    """Field at a 0-based position of a field array, or null when the line is shorter."""
     return F.get(fields, position)
 
 
 def trimmed_field(fields: Column, position: int) -> Column:
-    """Field at a position with its padding removed; '' when absent."""
+    """Field at a position of a field array with its padding removed; '' when absent."""
     return strip_padding(F.coalesce(field(fields, position), F.lit("")))
 
 
+def line_field(line: Column, position: int) -> Column:
+    """Field at a 0-based position of a line cut at every comma; '' when absent.
+
+    ``split_part`` cuts the UTF-8 bytes at a literal comma, with no regular
+    expression and no conversion of the line to a Java string.
+    """
+    return F.split_part(line, F.lit(","), F.lit(position + 1))
+
+
+def trimmed_line_field(line: Column, position: int) -> Column:
+    """Field at a position of a line, padding removed; '' when absent."""
+    return strip_padding(line_field(line, position))
+
+
 def is_number(token: Column) -> Column:
     """True when a trimmed token is a number by the amount grammar."""
-    return F.coalesce(token.rlike(NUMBER_PATTERN), F.lit(False))
+    return (token != F.lit("")) & F.coalesce(token.rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def number_or_null(token: Column) -> Column:
@@ -115,11 +173,11 @@ def statement_day(date_text: Column) -> Column:
     The text must be dd/MM/yy or dd/MM/yyyy and name a real date; two-digit
     years are read as 20yy.
     """
-    day = F.regexp_extract(date_text, DATE_PATTERN, 1)
-    month = F.regexp_extract(date_text, DATE_PATTERN, 2)
-    year_text = F.regexp_extract(date_text, DATE_PATTERN, 3)
-    d = day.try_cast("int")
-    m = month.try_cast("int")
+    # One pattern check; the parts then sit at fixed positions.
+    shaped = F.coalesce(date_text.rlike(DATE_PATTERN), F.lit(False))
+    d = date_text.substr(1, 2).try_cast("int")
+    m = date_text.substr(4, 2).try_cast("int")
+    year_text = date_text.substr(7, 4)
     y = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.try_cast("int")).otherwise(
         year_text.try_cast("int")
     )
@@ -130,12 +188,7 @@ def statement_day(date_text: Column) -> Column:
         .when((m == 2) & leap, 29)
         .when(m == 2, 28)
     )
-    valid = (
-        date_text.rlike(DATE_PATTERN)
-        & (y >= 1)
-        & (d >= 1)
-        & (d <= month_days)
-    )
+    valid = shaped & (y >= 1) & (d >= 1) & (d <= month_days)
     return F.when(F.coalesce(valid, F.lit(False)), F.make_date(y, m, d))
 
 

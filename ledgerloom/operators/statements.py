@@ -24,17 +24,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import (
+    accepted_line_count,
     amount,
+    blank_line_count,
     field,
     file_lines,
-    first_non_blank_position,
+    header_position,
     is_accepted_line,
     is_blank,
+    line_field,
     line_fields,
     number_or_null,
     statement_day,
     strip_padding,
     trimmed_field,
+    trimmed_line_field,
 )
 
 RAW_FIELDS = [f"c{i}" for i in range(7)]
@@ -57,13 +61,16 @@ def scan_lines(
     each file's header needs no window and no shuffle.
     """
     keep = _names(key) + list(carry)
-    with_lines = files.select(*keep, file_lines(F.col(content)).alias("_lines"))
-    # The header position is computed before the generator, so each exploded
-    # line carries one integer rather than a copy of its file's line array.
-    with_header = with_lines.select(
-        *keep, "_lines", first_non_blank_position(F.col("_lines")).alias("header_line_no")
+    with_lines = files.select(
+        *keep,
+        header_position(F.col(content)).alias("header_line_no"),
+        file_lines(F.col(content)).alias("_lines"),
     )
-    exploded = with_header.select(*keep, "header_line_no", F.posexplode("_lines").alias("_pos", "line"))
+    # The outer form keeps the optimizer from inferring a non-empty filter on
+    # the line array, which it would evaluate a second time below the generator.
+    exploded = with_lines.select(
+        *keep, "header_line_no", F.posexplode_outer("_lines").alias("_pos", "line")
+    ).where(F.col("_pos").isNotNull())
     return exploded.select(
         *keep,
         (F.col("_pos") + 1).cast("int").alias("line_no"),
@@ -84,8 +91,8 @@ def data_lines(scanned: DataFrame) -> DataFrame:
 
 def split_fields(data: DataFrame) -> DataFrame:
     """Add c0 to c6, the untrimmed fields cut at every comma; empty or absent is null."""
-    parts = line_fields(F.col("line"))
-    return data.withColumns({name: F.nullif(field(parts, i), F.lit("")) for i, name in enumerate(RAW_FIELDS)})
+    line = F.col("line")
+    return data.withColumns({name: F.nullif(line_field(line, i), F.lit("")) for i, name in enumerate(RAW_FIELDS)})
 
 
 def rejected_lines(data: DataFrame) -> DataFrame:
@@ -122,17 +129,26 @@ def parse_accepted(accepted: DataFrame, fields_of: Column | None = None) -> Data
     number, else null) and day (the calendar day of date, or null). Columns a
     query does not use are pruned by the optimizer.
     """
-    parts = fields_of if fields_of is not None else line_fields(F.col("line"))
-    with_parts = accepted.withColumn("_fields", parts)
-    f = F.col("_fields")
+    if fields_of is not None:
+        with_parts = accepted.withColumn("_fields", fields_of)
+
+        def text(i: int) -> Column:
+            return trimmed_field(F.col("_fields"), i)
+
+    else:
+        with_parts = accepted
+
+        def text(i: int) -> Column:
+            return trimmed_line_field(F.col("line"), i)
+
     typed = with_parts.withColumns(
         {
-            "date": trimmed_field(f, 0),
-            "transaction_type": trimmed_field(f, 2),
-            "amount_received": amount(trimmed_field(f, 3)),
-            "amount_paid": amount(trimmed_field(f, 4)),
-            "balance": number_or_null(trimmed_field(f, 5)),
-            "reference": trimmed_field(f, 6),
+            "date": text(0),
+            "transaction_type": text(2),
+            "amount_received": amount(text(3)),
+            "amount_paid": amount(text(4)),
+            "balance": number_or_null(text(5)),
+            "reference": text(6),
         }
     ).drop("_fields")
     return typed.withColumn("day", statement_day(F.col("date")))
@@ -140,15 +156,15 @@ def parse_accepted(accepted: DataFrame, fields_of: Column | None = None) -> Data
 
 def trim_text_fields(accepted: DataFrame) -> DataFrame:
     """Add date and transaction_type, fields 0 and 2 with padding removed."""
-    parts = line_fields(F.col("line"))
-    return accepted.withColumns({"date": trimmed_field(parts, 0), "transaction_type": trimmed_field(parts, 2)})
+    line = F.col("line")
+    return accepted.withColumns({"date": trimmed_line_field(line, 0), "transaction_type": trimmed_line_field(line, 2)})
 
 
 def coerce_amounts(accepted: DataFrame) -> DataFrame:
     """Add amount_received and amount_paid from fields 3 and 4; never null."""
-    parts = line_fields(F.col("line"))
+    line = F.col("line")
     return accepted.withColumns(
-        {"amount_received": amount(trimmed_field(parts, 3)), "amount_paid": amount(trimmed_field(parts, 4))}
+        {"amount_received": amount(trimmed_line_field(line, 3)), "amount_paid": amount(trimmed_line_field(line, 4))}
     )
 
 
@@ -174,19 +190,18 @@ def first_rejected_line(lines: Column, header_line_no: Column) -> Column:
     return F.when(found > 0, found + header_line_no).otherwise(F.lit(0))
 
 
-def data_line_count(lines: Column, header_line_no: Column) -> Column:
+def data_line_count(content: Column) -> Column:
     """Non-blank lines of a file other than its header."""
-    non_blank = F.size(F.filter(lines, lambda line: ~is_blank(line)))
-    return (non_blank - F.when(header_line_no > 0, 1).otherwise(0)).cast("int")
+    non_blank = F.size(file_lines(content)) - blank_line_count(content)
+    return (non_blank - F.when(header_position(content) > 0, 1).otherwise(0)).cast("int")
 
 
-def accepted_line_count(lines: Column, header_line_no: Column) -> Column:
+def accepted_data_line_count(content: Column) -> Column:
     """Data lines of a file long enough to be a transaction.
 
     An accepted line always holds a comma, so it is never blank; the header is
     subtracted when it would itself be accepted.
     """
-    accepted = F.size(F.filter(lines, is_accepted_line))
-    header = F.get(lines, header_line_no - 1)
-    header_accepted = F.coalesce((header_line_no > 0) & is_accepted_line(header), F.lit(False))
-    return (accepted - F.when(header_accepted, 1).otherwise(0)).cast("int")
+    header = F.get(file_lines(content), header_position(content) - 1)
+    header_accepted = F.coalesce(is_accepted_line(header), F.lit(False))
+    return (accepted_line_count(content) - F.when(header_accepted, 1).otherwise(0)).cast("int")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import (
     file_lines,
-    first_non_blank_position,
+    header_position,
     is_accepted_fields,
     is_accepted_line,
     month_text,
@@ -133,7 +133,7 @@ def statement_ingest_per_file(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     exports = statement_exports(spark, tables_dir).select("export_id", "account_id", "content")
     with_lines = exports.withColumn("_lines", file_lines(F.col("content"))).withColumn(
-        "_header", first_non_blank_position(F.col("_lines"))
+        "_header", header_position(F.col("content"))
     )
     checked = with_lines.withColumn("first_bad_line_no", first_rejected_line(F.col("_lines"), F.col("_header")))
     rejected_files = checked.where(F.col("first_bad_line_no") > 0).select("export_id", "first_bad_line_no")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import (
     BOM,
+    blank_line_count,
     file_lines,
-    first_non_blank_position,
+    header_position,
     is_accepted_line,
     is_blank,
     is_number,
@@ -25,7 +26,7 @@ from ledgerloom.functions.text import (
 )
 from ledgerloom.operators.statements import (
     RAW_FIELDS,
-    accepted_line_count,
+    accepted_data_line_count,
     accepted_lines,
     coerce_amounts,
     data_line_count,
@@ -102,31 +103,27 @@ def statement_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _file_facts(exports: DataFrame) -> DataFrame:
-    """Per export: its lines, header position and per-line classification arrays."""
+    """Per export: its lines and the number of its header line."""
     with_lines = exports.withColumn("_lines", file_lines(F.col("content")))
-    return with_lines.withColumn("_header", first_non_blank_position(F.col("_lines")))
-
-
-def _count(arr: Column, predicate) -> Column:
-    return F.size(F.filter(arr, predicate)).cast("int")
+    return with_lines.withColumn("_header", header_position(F.col("content")))
 
 
 def statement_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: line counts, rejected lines and text format, before loading."""
-    facts = _file_facts(statement_exports(spark, tables_dir).select("export_id", "content"))
-    lines = F.col("_lines")
-    header = F.col("_header")
-    counted = facts.select(
+    exports = statement_exports(spark, tables_dir).select("export_id", "content")
+    content = F.col("content")
+    counted = exports.select(
         "export_id",
-        F.size(lines).cast("int").alias("line_count"),
-        _count(lines, is_blank).alias("blank_lines"),
-        data_line_count(lines, header).alias("data_lines"),
-        accepted_line_count(lines, header).alias("accepted_lines"),
+        "content",
+        F.size(file_lines(content)).cast("int").alias("line_count"),
+        blank_line_count(content).alias("blank_lines"),
+        data_line_count(content).alias("data_lines"),
+        accepted_data_line_count(content).alias("accepted_lines"),
         F.startswith(F.col("content"), F.lit(BOM)).alias("has_bom"),
         F.col("content").contains("\r\n").alias("has_crlf"),
-        ((F.length("content") > 0) & F.col("content").rlike(r"[\r\n]\z")).alias("final_newline"),
+        (F.endswith(content, F.lit("\n")) | F.endswith(content, F.lit("\r"))).alias("final_newline"),
     )
-    return counted.select(
+    return counted.drop("content").select(
         "export_id",
         "line_count",
         "blank_lines",
