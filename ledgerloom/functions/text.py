@@ -96,11 +96,15 @@ def header_position(content: Column) -> Column:
 
 
 def blank_line_count(content: Column) -> Column:
-    """Number of blank lines in a file."""
-    text = F.coalesce(content, F.lit(""))
+    """Number of blank lines in a file.
+
+    Non-blank lines are counted (each match holds a character above U+0020)
+    and taken from the number of lines, since a count of empty matches would
+    miss an empty last line.
+    """
     body = _body(unified_text(content))
-    found = F.regexp_count(body, F.lit(r"(?dm)^[\x00-\x09\x0B-\x20]*$"))
-    return F.when(text == F.lit(""), F.lit(0)).otherwise(found).cast("int")
+    non_blank = F.regexp_count(body, F.lit(r"(?dm)^[\x00-\x09\x0B-\x20]*+[^\x00-\x20]"))
+    return (F.size(file_lines(content)) - non_blank).cast("int")
 
 
 def accepted_line_count(content: Column) -> Column:
@@ -140,6 +144,9 @@ def line_field(line: Column, position: int) -> Column:
     ``split_part`` cuts the UTF-8 bytes at a literal comma, with no regular
     expression and no conversion of the line to a Java string.
     """
+    if position == 0:
+        # The first field ends at the first comma; nothing past it is read.
+        return F.substring_index(line, ",", 1)
     return F.split_part(line, F.lit(","), F.lit(position + 1))
 
 
@@ -173,23 +180,13 @@ def statement_day(date_text: Column) -> Column:
     The text must be dd/MM/yy or dd/MM/yyyy and name a real date; two-digit
     years are read as 20yy.
     """
-    # One pattern check; the parts then sit at fixed positions.
-    shaped = F.coalesce(date_text.rlike(DATE_PATTERN), F.lit(False))
-    d = date_text.substr(1, 2).try_cast("int")
-    m = date_text.substr(4, 2).try_cast("int")
-    year_text = date_text.substr(7, 4)
-    y = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.try_cast("int")).otherwise(
-        year_text.try_cast("int")
-    )
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    month_days = (
-        F.when(m.isin(1, 3, 5, 7, 8, 10, 12), 31)
-        .when(m.isin(4, 6, 9, 11), 30)
-        .when((m == 2) & leap, 29)
-        .when(m == 2, 28)
+    # One pattern check picks the layout; strict date parsing rejects dates
+    # that do not exist, and reads two-digit years as 20yy.
+    shaped = F.coalesce(date_text.rlike(DATE_PATTERN), F.lit(False)) & ~F.endswith(date_text, F.lit("/0000"))
+    parsed = F.when(F.length(date_text) == 8, F.try_to_date(date_text, "dd/MM/yy")).otherwise(
+        F.try_to_date(date_text, "dd/MM/yyyy")
     )
-    valid = shaped & (y >= 1) & (d >= 1) & (d <= month_days)
-    return F.when(F.coalesce(valid, F.lit(False)), F.make_date(y, m, d))
+    return F.when(shaped, parsed)
 
 
 def month_text(day: Column) -> Column:

@@ -37,12 +37,17 @@ def running_sum(
     """
     group = list(group)
     bucket = group + [coarse_order]
-    totals = rows.groupBy(*bucket).agg(F.sum(value).alias("_bucket_total"))
+    inside = Window.partitionBy(*bucket).orderBy(*fine_order).rowsBetween(Window.unboundedPreceding, 0)
+    whole_bucket = Window.partitionBy(*bucket)
+    within = rows.withColumns(
+        {"_within": F.sum(value).over(inside), "_bucket_total": F.sum(value).over(whole_bucket)}
+    )
+    # The rows are already clustered by bucket here, so the per-bucket totals
+    # need no further shuffle of the rows, and both branches share one scan.
+    totals = within.groupBy(*bucket).agg(F.first("_bucket_total").alias("_bucket_total"))
     earlier = Window.partitionBy(*group).orderBy(coarse_order).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(
         *bucket, F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0.0)).alias("_before")
     )
-    inside = Window.partitionBy(*bucket).orderBy(*fine_order).rowsBetween(Window.unboundedPreceding, 0)
-    within = rows.withColumn("_within", F.sum(value).over(inside))
-    joined = within.join(before, on=bucket, how="inner")
+    joined = within.drop("_bucket_total").join(before, on=bucket, how="inner")
     return joined.withColumn(out, F.col("_before") + F.col("_within")).drop("_before", "_within")
