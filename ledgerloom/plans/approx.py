@@ -24,7 +24,7 @@ def approx_distinct_types_per_account(
     )
 
 
-def approx_amount_quantiles_per_account(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_amount_quantiles_per_account(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
     """Per account: payment count and approximate median, 90th and 99th percentile payment."""
     paid = F.col("amount_paid")
     rows = account_transactions(spark, tables_dir).where(
