@@ -45,8 +45,13 @@ def strip_padding(col: Column) -> Column:
 
 
 def is_blank(col: Column) -> Column:
-    """True when a line holds only U+0000-U+0020 characters, or nothing."""
-    return strip_padding(col) == F.lit("")
+    """True when a line holds only U+0000-U+0020 characters, or nothing.
+
+    Most lines start with a character above U+0020 (UTF-8 order is code-point
+    order), which settles them without trimming a copy of the line.
+    """
+    starts_visible = F.substring(col, 1, 1) > F.lit(" ")
+    return ~starts_visible & (strip_padding(col) == F.lit(""))
 
 
 def unified_text(content: Column) -> Column:
