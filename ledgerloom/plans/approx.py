@@ -1,7 +1,8 @@
 """Cheap estimates at scale: distinct counts, quantiles and heavy hitters.
 
-All three use sketches that are built map-side and merged, so a busy account
-or type costs one small sketch per task instead of a shuffle of its rows.
+Sketches are built map-side and merged, so a busy account or type costs one
+small sketch per task instead of a shuffle of its rows. Small groups get
+exact answers where that costs no more.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.quantiles import quantile_column, quantiles_with_sketch_fallback
 from ledgerloom.operators.sketches import misra_gries
 from ledgerloom.plans.common import account_transactions, transactions
 
@@ -24,22 +26,28 @@ def approx_distinct_types_per_account(
     )
 
 
-def approx_amount_quantiles_per_account(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
-    """Per account: payment count and approximate median, 90th and 99th percentile payment."""
+def approx_amount_quantiles_per_account(
+    spark: SparkSession, tables_dir: str, exact_limit: int = 20000, accuracy: int = 10000
+) -> DataFrame:
+    """Per account: payment count and the median, 90th and 99th percentile payment.
+
+    Accounts with at most ``exact_limit`` payments get exact nearest-rank
+    quantiles (a window over their distinct amounts); busier accounts get a
+    mergeable percentile sketch built map-side, so no account's payments are
+    gathered in one task.
+    """
     paid = F.col("amount_paid")
     rows = account_transactions(spark, tables_dir).where(
         (paid > 0) & ~F.isnan(paid) & (paid != F.lit(float("inf")))
     )
-    grouped = rows.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("payments"),
-        F.percentile_approx("amount_paid", [0.5, 0.9, 0.99], accuracy).alias("_q"),
-    )
-    return grouped.select(
+    qs = [0.5, 0.9, 0.99]
+    found = quantiles_with_sketch_fallback(rows, ["account_id"], "amount_paid", qs, exact_limit, accuracy)
+    return found.select(
         "account_id",
-        "payments",
-        F.col("_q")[0].alias("p50"),
-        F.col("_q")[1].alias("p90"),
-        F.col("_q")[2].alias("p99"),
+        F.col("_n").alias("payments"),
+        F.col(quantile_column(0.5)).alias("p50"),
+        F.col(quantile_column(0.9)).alias("p90"),
+        F.col(quantile_column(0.99)).alias("p99"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import BOM, is_blank, month_text, utc_date
+from ledgerloom.operators.quantiles import exact_quantiles, quantile_column
 from ledgerloom.plans.parsing import statement_file_validation
 from ledgerloom.sources.tables import statement_exports
 
@@ -94,27 +95,24 @@ def redelivered_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.where(F.col("deliveries") >= 2)
 
 
-def approx_delivery_delay_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Per channel: files, largest delay and approximate median and 95th percentile delay.
+def approx_delivery_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel: files, largest delay and the median and 95th percentile delay in days.
 
-    The quantiles come from a mergeable sketch built map-side, with rank error
-    at most 1/accuracy.
+    Delays are whole days, so each channel has a bounded number of distinct
+    delays; nearest-rank quantiles are then exact from counts per delay, with
+    no channel's files gathered in one task.
     """
     exports = statement_exports(spark, tables_dir).where(F.col("period_to").isNotNull())
     delays = exports.select(
         "channel", F.datediff(utc_date(F.col("delivered_at")), F.col("period_to")).alias("delay_days")
     )
-    grouped = delays.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.max("delay_days").cast("int").alias("max_delay"),
-        F.percentile_approx("delay_days", [0.5, 0.95], accuracy).alias("_q"),
-    )
-    return grouped.select(
+    found = exact_quantiles(delays, ["channel"], "delay_days", [0.5, 0.95])
+    return found.select(
         "channel",
-        "files",
-        "max_delay",
-        F.col("_q")[0].cast("int").alias("p50"),
-        F.col("_q")[1].cast("int").alias("p95"),
+        F.col("_n").alias("files"),
+        F.col("_max").cast("int").alias("max_delay"),
+        F.col(quantile_column(0.5)).cast("int").alias("p50"),
+        F.col(quantile_column(0.95)).cast("int").alias("p95"),
     )
 
 

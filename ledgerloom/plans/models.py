@@ -67,22 +67,20 @@ def _amount_pattern(rows: DataFrame) -> DataFrame:
     )
 
 
-def transaction_category_model(spark: SparkSession, tables_dir: str, max_iter: int = 30) -> DataFrame:
-    """A spending category per transaction, from keyword rules and a classifier.
-
-    Keyword rules label the types they recognise; a multinomial logistic
-    regression over hashed words of the type, the direction and the size of
-    the amount learns from those labels and assigns a category to the rest.
-    """
-    rows = _amount_pattern(transactions(spark, tables_dir)).withColumn("key", variant_key(F.col("transaction_type")))
-    patterns = (
-        rows.groupBy("key", "direction", "magnitude")
+def category_patterns(rows: DataFrame) -> DataFrame:
+    """Distinct (type key, direction, magnitude) patterns with their row counts and rule labels."""
+    keyed = _amount_pattern(rows).withColumn("key", variant_key(F.col("transaction_type")))
+    return (
+        keyed.groupBy("key", "direction", "magnitude")
         .agg(F.count(F.lit(1)).cast("double").alias("weight"))
         .withColumn("rule", _keyword_category(F.col("key")))
         .withColumn("incoming", (F.col("direction") == "in").cast("double"))
         .withColumn("size", F.col("magnitude").cast("double"))
     )
-    labelled = patterns.where(F.col("rule").isNotNull())
+
+
+def fit_category_model(labelled: DataFrame, max_iter: int = 30):
+    """Fit the category classifier on patterns that carry a rule label."""
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="rule", outputCol="label", handleInvalid="keep"),
@@ -92,20 +90,42 @@ def transaction_category_model(spark: SparkSession, tables_dir: str, max_iter: i
             LogisticRegression(maxIter=max_iter, regParam=0.01, weightCol="weight", family="multinomial"),
         ]
     )
-    model = pipeline.fit(labelled)
+    return pipeline.fit(labelled)
+
+
+def predict_categories(model, patterns: DataFrame) -> DataFrame:
+    """Patterns with the model's category (``predicted``) and its probability."""
     names = model.stages[0].labelsArray[0]
-    # The indexer needs a label on every row; rows without a rule get a
-    # placeholder, and their category comes from the model's prediction.
+    # The indexer needs a label on every row; a placeholder stands in where no
+    # rule applies, and only the prediction is used.
     to_score = patterns.withColumn("_rule", F.col("rule")).withColumn("rule", F.coalesce("rule", F.lit(names[0])))
-    scored = model.transform(to_score)
     predicted = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("prediction").cast("int") + 1)
-    chosen = scored.select(
+    return (
+        model.transform(to_score)
+        .withColumn("predicted", predicted)
+        .withColumn("confidence", F.array_max(vector_to_array("probability")))
+        .withColumn("rule", F.col("_rule"))
+        .drop("_rule")
+    )
+
+
+def transaction_category_model(spark: SparkSession, tables_dir: str, max_iter: int = 30) -> DataFrame:
+    """A spending category per transaction, from keyword rules and a classifier.
+
+    Keyword rules label the types they recognise; a multinomial logistic
+    regression over hashed words of the type, the direction and the size of
+    the amount learns from those labels and assigns a category to the rest.
+    """
+    rows = _amount_pattern(transactions(spark, tables_dir)).withColumn("key", variant_key(F.col("transaction_type")))
+    patterns = category_patterns(transactions(spark, tables_dir))
+    model = fit_category_model(patterns.where(F.col("rule").isNotNull()), max_iter)
+    chosen = predict_categories(model, patterns).select(
         "key",
         "direction",
         "magnitude",
-        F.coalesce(F.col("_rule"), predicted).alias("category"),
-        F.when(F.col("_rule").isNotNull(), F.lit("rule")).otherwise(F.lit("model")).alias("source"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.coalesce(F.col("rule"), F.col("predicted")).alias("category"),
+        F.when(F.col("rule").isNotNull(), F.lit("rule")).otherwise(F.lit("model")).alias("source"),
+        "confidence",
     )
     return rows.join(chosen, ["key", "direction", "magnitude"], "left").select(
         "export_id", "line_no", "account_id", "transaction_type", "category", "source", "confidence"
