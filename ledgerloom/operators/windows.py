@@ -43,8 +43,11 @@ def running_sum(
         {"_within": F.sum(value).over(inside), "_bucket_total": F.sum(value).over(whole_bucket)}
     )
     # The rows are already clustered by bucket here, so the per-bucket totals
-    # need no further shuffle of the rows, and both branches share one scan.
-    totals = within.groupBy(*bucket).agg(F.first("_bucket_total").alias("_bucket_total"))
+    # need no further shuffle of the rows. Taking the total at the last fine
+    # position makes this branch read the same columns as the other, so Spark
+    # plans one exchange for both and the rows are produced once.
+    last = F.struct(*fine_order)
+    totals = within.groupBy(*bucket).agg(F.max_by("_bucket_total", last).alias("_bucket_total"))
     earlier = Window.partitionBy(*group).orderBy(coarse_order).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(
         *bucket, F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0.0)).alias("_before")

@@ -141,17 +141,16 @@ def statement_ingest_with_accounts(spark: SparkSession, tables_dir: str) -> Data
         bank_accounts(spark, tables_dir)
         .select("account_id", "bank_code", "currency", "account_no")
         .join(banks(spark, tables_dir).select("bank_code", "bank_name"), "bank_code", "left")
+        .withColumn("_salt", F.lit(0))
     )
-    known = rows.where(F.col("account_id").isNotNull()).join(lookup, "account_id", "left")
-    unknown = rows.where(F.col("account_id").isNull()).select(
-        *TRANSACTION_COLUMNS,
-        F.lit(None).cast("int").alias("bank_code"),
-        F.lit(None).cast("string").alias("bank_name"),
-        F.lit(None).cast("string").alias("currency"),
-        F.lit(None).cast("string").alias("account_no"),
+    # Rows without an account can match nothing; a salt taken from the line
+    # spreads them over the join's tasks instead of one task for the null key.
+    salted = rows.withColumn(
+        "_salt",
+        F.when(F.col("account_id").isNull(), F.pmod(F.xxhash64("export_id", "line_no"), F.lit(64))).otherwise(0),
     )
-    columns = TRANSACTION_COLUMNS + ["bank_code", "bank_name", "currency", "account_no"]
-    return known.select(*columns).unionByName(unknown.select(*columns))
+    joined = salted.join(lookup, ["account_id", "_salt"], "left")
+    return joined.select(*TRANSACTION_COLUMNS, "bank_code", "bank_name", "currency", "account_no")
 
 
 def account_number_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
