@@ -7,10 +7,8 @@ values, ordered, and the first value whose running count reaches k. The
 window holds one row per distinct value, so it is bounded wherever values are
 (days of delay, for instance).
 
-``quantiles_with_sketch_fallback`` uses that exact path for groups of at
-most ``exact_limit`` rows and a mergeable percentile sketch for larger ones;
-for those the sketch's rank error, 1/accuracy, plus one rank, stays far
-inside a 1% tolerance.
+``sketched_nearest_rank_quantiles`` gets the same ranks from one mergeable
+sketch per group when values are not bounded, such as amounts.
 """
 
 from __future__ import annotations
@@ -41,25 +39,38 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles
     return running.groupBy(*group).agg(F.max("_n").alias("_n"), F.max(value).alias("_max"), *picks)
 
 
-def quantiles_with_sketch_fallback(
+def sketched_nearest_rank_quantiles(
     rows: DataFrame,
     group: Sequence[str],
     value: str,
     quantiles: Sequence[float],
-    exact_limit: int = 20000,
+    small: int = 200,
     accuracy: int = 10000,
 ) -> DataFrame:
-    """Per group: n and the quantiles, exact for small groups, sketched for large ones."""
+    """Per group: n and the quantiles, from one mergeable sketch per group.
+
+    A sketch queried at percentage p returns the value of rank ceil(p * n). For
+    a group of n <= ``small`` values the sketch is exact, and querying it at
+    p = q - 1/(2n) gives the nearest rank to q * n; those percentages, one per
+    possible n, are asked of the same sketch and the group picks its own. For
+    larger groups the rank error of querying q itself, under 1/n + 1/accuracy,
+    is already below 1%. One aggregation, combined map-side: no group is ever
+    gathered in one task.
+    """
     group = list(group)
-    sizes = rows.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, list(quantiles), accuracy).alias("_sketch")
-    )
-    small = sizes.where(F.col("_n") <= exact_limit).select(*group)
-    exact = exact_quantiles(rows.join(small, group, "left_semi"), group, value, quantiles)
-    large = sizes.where(F.col("_n") > exact_limit).select(
-        *group, "_n", *[F.col("_sketch")[i].alias(_names(q)) for i, q in enumerate(quantiles)]
+    ladder: list[float] = []
+    for q in quantiles:
+        ladder.extend(max(0.0, q - 0.5 / n) for n in range(1, small + 1))
+        ladder.append(q)
+    sketched = rows.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, ladder, accuracy).alias("_sketch")
     )
-    return exact.drop("_max").unionByName(large)
+    picks = []
+    for i, q in enumerate(quantiles):
+        base = i * (small + 1)
+        index = F.when(F.col("_n") <= small, F.lit(base) + F.col("_n") - 1).otherwise(F.lit(base + small))
+        picks.append(F.element_at(F.col("_sketch"), (index + 1).cast("int")).alias(_names(q)))
+    return sketched.select(*group, "_n", *picks)
 
 
 def quantile_column(q: float) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.quantiles import quantile_column, quantiles_with_sketch_fallback
+from ledgerloom.operators.quantiles import quantile_column, sketched_nearest_rank_quantiles
 from ledgerloom.operators.sketches import misra_gries
 from ledgerloom.plans.common import account_transactions, transactions
 
@@ -26,22 +26,18 @@ def approx_distinct_types_per_account(
     )
 
 
-def approx_amount_quantiles_per_account(
-    spark: SparkSession, tables_dir: str, exact_limit: int = 20000, accuracy: int = 10000
-) -> DataFrame:
+def approx_amount_quantiles_per_account(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per account: payment count and the median, 90th and 99th percentile payment.
 
-    Accounts with at most ``exact_limit`` payments get exact nearest-rank
-    quantiles (a window over their distinct amounts); busier accounts get a
-    mergeable percentile sketch built map-side, so no account's payments are
-    gathered in one task.
+    One mergeable percentile sketch per account, built map-side; small
+    accounts get their nearest-rank values from the same sketch.
     """
     paid = F.col("amount_paid")
     rows = account_transactions(spark, tables_dir).where(
         (paid > 0) & ~F.isnan(paid) & (paid != F.lit(float("inf")))
     )
     qs = [0.5, 0.9, 0.99]
-    found = quantiles_with_sketch_fallback(rows, ["account_id"], "amount_paid", qs, exact_limit, accuracy)
+    found = sketched_nearest_rank_quantiles(rows, ["account_id"], "amount_paid", qs, accuracy=accuracy)
     return found.select(
         "account_id",
         F.col("_n").alias("payments"),
