@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose answer is fixed, written for DuckDB.
+"""The queries whose answer is fixed, restated in plain SQL for DuckDB.
 
 Each constant states, independently of the Spark code, what one query
 returns, over views named after the tables (``statement_exports``,

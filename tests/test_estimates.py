@@ -14,7 +14,7 @@ from ledgerloom.operators.graphs import connected_components
 from ledgerloom.operators.sketches import misra_gries
 from ledgerloom.plans import approx, deliveries, models, transfers
 from ledgerloom.plans.common import transactions
-from ledgerloom.plans.reference_sql import TRANSACTIONS_TABLE_SQL
+from ledgerloom.plans.plain_sql import TRANSACTIONS_TABLE_SQL
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,4 @@
-"""Every query with a fixed answer, checked against its reference SQL in DuckDB.
+"""Every query with a fixed answer, checked against its plain-SQL statement in DuckDB.
 
 The SQL restates each query independently of the Spark code; both run over
 the same tables and must give the same rows.
@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 from ledgerloom.plans import accounts, balances, banks, deliveries, loads, parsing, transfers
-from ledgerloom.plans import reference_sql as sql
+from ledgerloom.plans import plain_sql as sql
 
 CASES = {
     "statement_scan": (parsing.statement_scan, sql.STATEMENT_SCAN_SQL),
@@ -144,7 +144,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, tables, name):
+def test_query_matches_plain_sql(spark, tables, name):
     folder, con = tables
     query, reference = CASES[name]
     df = query(spark, folder)
@@ -153,7 +153,7 @@ def test_query_matches_reference_sql(spark, tables, name):
     assert_same_rows(actual, expected)
 
 
-def test_more_queries_match_reference_sql(spark, tables):
+def test_more_queries_match_plain_sql(spark, tables):
     folder, con = tables
     extra = {
         "by_month": (loads.statement_ingest_partitioned_by_month, sql.TRANSACTIONS_BY_MONTH_SQL),
