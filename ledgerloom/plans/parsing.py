@@ -7,7 +7,7 @@ file's own row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import (
@@ -242,3 +242,22 @@ def statement_quoted_comma_shift(spark: SparkSession, tables_dir: str) -> DataFr
     return flagged.where(F.col("first_position").isNotNull()).select(
         "export_id", "line_no", "line", "first_position"
     )
+
+
+def statement_date_order_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose transaction days go backwards, a sign of a merged or damaged export.
+
+    Within a file, accepted lines with a calendar day are taken in line order;
+    a line breaks the order when its day is earlier than the day of the
+    previous such line. One row per file with at least one break: export_id,
+    account_id, breaks (how many lines break the order) and first_break_line_no.
+    The window is partitioned by file, so its size is bounded by the file.
+    """
+    rows = transactions(spark, tables_dir).where(F.col("day").isNotNull())
+    in_file = Window.partitionBy("export_id").orderBy("line_no")
+    flagged = rows.select(
+        "export_id", "account_id", "line_no", (F.col("day") < F.lag("day").over(in_file)).alias("_break")
+    ).where(F.col("_break"))
+    return flagged.groupBy("export_id", "account_id").agg(
+        F.count(F.lit(1)).alias("breaks"), F.min("line_no").alias("first_break_line_no")
+    )

@@ -502,3 +502,12 @@ LATEST_DELIVERY_TRANSACTIONS_SQL = STATEMENT_LINES + """
 )
 SELECT export_id, line_no, account_id, date, transaction_type, amount_received, amount_paid
 FROM tx WHERE export_id IN (SELECT export_id FROM chosen)"""
+
+STATEMENT_DATE_ORDER_BREAKS_SQL = STATEMENT_LINES + """
+, ordered AS (
+  SELECT export_id, account_id, line_no,
+         day < lag(day) OVER (PARTITION BY export_id ORDER BY line_no) AS broken
+  FROM tx WHERE day IS NOT NULL
+)
+SELECT export_id, account_id, count(*) AS breaks, min(line_no) AS first_break_line_no
+FROM ordered WHERE broken GROUP BY export_id, account_id"""

@@ -33,6 +33,7 @@ CASES = {
     ),
     "statement_amount_token_audit": (parsing.statement_amount_token_audit, sql.STATEMENT_AMOUNT_TOKEN_AUDIT_SQL),
     "statement_quoted_comma_shift": (parsing.statement_quoted_comma_shift, sql.STATEMENT_QUOTED_COMMA_SHIFT_SQL),
+    "statement_date_order_breaks": (parsing.statement_date_order_breaks, sql.STATEMENT_DATE_ORDER_BREAKS_SQL),
     "transaction_type_totals": (accounts.transaction_type_totals, sql.TRANSACTION_TYPE_TOTALS_SQL),
     "account_monthly_cash_flow": (accounts.account_monthly_cash_flow, sql.ACCOUNT_MONTHLY_CASH_FLOW_SQL),
     "account_daily_totals": (accounts.account_daily_totals, sql.ACCOUNT_DAILY_TOTALS_SQL),
