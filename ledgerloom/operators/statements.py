@@ -27,13 +27,11 @@ from ledgerloom.functions.text import (
     accepted_line_count,
     amount,
     blank_line_count,
-    field,
     file_lines,
     header_position,
     is_accepted_line,
     is_blank,
     line_field,
-    line_fields,
     number_or_null,
     statement_day,
     strip_padding,
@@ -168,11 +166,6 @@ def coerce_amounts(accepted: DataFrame) -> DataFrame:
     )
 
 
-def header_text(scanned_file_lines: Column, header_pos: Column) -> Column:
-    """The header line of a file (by 1-based position), trimmed at both ends."""
-    return strip_padding(F.get(scanned_file_lines, header_pos - 1))
-
-
 def _short_line_flags(lines: Column) -> Column:
     """Per line: non-blank and too short to be a transaction."""
     return F.transform(lines, lambda line: ~is_blank(line) & ~is_accepted_line(line))
