@@ -2,9 +2,8 @@
 
 A window partitioned by account alone would send every row of a busy
 account (a clearing account may hold a large share of all rows) to one task.
-The operators here first aggregate to a bounded grain, such as one row per
-account and calendar day, run the window over that small table, and join the
-result back on a finer key.
+The operators here first aggregate to coarser grains, run windows over those
+small tables, and join the results back on a finer key.
 """
 
 from __future__ import annotations
@@ -15,42 +14,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_sum(
-    rows: DataFrame,
-    group: Sequence[str],
-    coarse_order: str,
-    fine_order: Sequence[str],
-    value: str,
-    out: str,
-) -> DataFrame:
-    """Add ``out``: the running sum of ``value`` within ``group``.
+def running_sum(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` within ``group``, ordered by ``order``.
 
-    Rows are ordered by ``coarse_order`` and then ``fine_order``. The sum is
-    split into two parts so that no task holds a whole group:
-
-    * the total of all earlier ``coarse_order`` buckets, from a window over the
-      per-bucket totals (one row per group and bucket, e.g. account and day);
-    * the running sum inside the row's own bucket, from a window partitioned
-      by group and bucket.
-
-    NaN and infinities propagate as in a sequential sum.
+    With order (o1, ..., ok) the sum at a row is split by level: for each level
+    i < k, the total of all rows with the same o1..o(i-1) and a smaller o(i),
+    from a window over per-(group, o1..oi) totals partitioned by (group,
+    o1..o(i-1)); then the running sum inside the row's (group, o1..o(k-1)),
+    from a row-level window. For (day, export_id, line_no) the largest window
+    partition is one file's lines on one day, however busy the account, and
+    the coarser windows run over aggregated rows only. NaN and infinities
+    propagate as in a sequential sum.
     """
-    group = list(group)
-    bucket = group + [coarse_order]
-    inside = Window.partitionBy(*bucket).orderBy(*fine_order).rowsBetween(Window.unboundedPreceding, 0)
-    whole_bucket = Window.partitionBy(*bucket)
-    within = rows.withColumns(
-        {"_within": F.sum(value).over(inside), "_bucket_total": F.sum(value).over(whole_bucket)}
-    )
-    # The rows are already clustered by bucket here, so the per-bucket totals
-    # need no further shuffle of the rows. Taking the total at the last fine
-    # position makes this branch read the same columns as the other, so Spark
-    # plans one exchange for both and the rows are produced once.
-    last = F.struct(*fine_order)
-    totals = within.groupBy(*bucket).agg(F.max_by("_bucket_total", last).alias("_bucket_total"))
-    earlier = Window.partitionBy(*group).orderBy(coarse_order).rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.select(
-        *bucket, F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0.0)).alias("_before")
-    )
-    joined = within.drop("_bucket_total").join(before, on=bucket, how="inner")
+    group, order = list(group), list(order)
+    finest = group + order[:-1]
+    inside = Window.partitionBy(*finest).orderBy(order[-1]).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*finest)
+    within = rows.withColumns({"_within": F.sum(value).over(inside), "_total": F.sum(value).over(whole)})
+    # Totals per finest bucket come from the windowed rows, which are already
+    # clustered by that bucket; taking the total at the last row makes this
+    # branch read the same columns as the other, so one shuffle serves both.
+    totals = within.groupBy(*finest).agg(F.max_by("_total", F.struct(order[-1])).alias("_total"))
+    before = None
+    for level in range(len(order) - 1, 0, -1):
+        key = group + order[:level]
+        parent = group + order[: level - 1]
+        if level == len(order) - 1:
+            level_totals = totals
+        else:
+            level_totals = totals.groupBy(*key).agg(F.sum("_total").alias("_total"))
+        earlier = Window.partitionBy(*parent).orderBy(order[level - 1]).rowsBetween(Window.unboundedPreceding, -1)
+        prefix = level_totals.select(
+            *key, F.coalesce(F.sum("_total").over(earlier), F.lit(0.0)).alias(f"_before{level}")
+        )
+        before = prefix if before is None else before.join(prefix, key, "inner")
+    if before is None:
+        return within.drop("_total").withColumnRenamed("_within", out)
+    offset = F.lit(0.0)
+    for column in before.columns:
+        if column.startswith("_before"):
+            offset = offset + F.col(column)
+    offsets = before.select(*finest, offset.alias("_before"))
+    joined = within.drop("_total").join(offsets, on=finest, how="inner")
     return joined.withColumn(out, F.col("_before") + F.col("_within")).drop("_before", "_within")

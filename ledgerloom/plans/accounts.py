@@ -59,12 +59,7 @@ def account_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("amount_received") - F.col("amount_paid")).alias("net"),
     )
     with_running = running_sum(
-        rows,
-        group=["account_id"],
-        coarse_order="day",
-        fine_order=["export_id", "line_no"],
-        value="net",
-        out="running_net",
+        rows, group=["account_id"], order=["day", "export_id", "line_no"], value="net", out="running_net"
     )
     return with_running.select("export_id", "line_no", "account_id", "day", "net", "running_net")
 
