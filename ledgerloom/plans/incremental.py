@@ -11,10 +11,12 @@ the exports of a run that was stopped.
 
 ``merge_deliveries`` keeps the transactions table to the latest delivery of
 each statement. The table is split into hash buckets of the statement key;
-a merge rewrites only the buckets its batch touches, choosing per statement
-the delivery with the latest ``delivered_at`` (ties to the larger export id)
-among the rows already there and the new ones. The choice is a maximum, so
-merging batches in any order gives the same table.
+a merge writes a new version of only the buckets its batch touches, choosing
+per statement the delivery with the latest ``delivered_at`` (ties to the
+larger export id) among the rows already there and the new ones. Readers take
+each bucket's newest committed version; nothing is overwritten or deleted.
+The choice is a maximum, so merging batches in any order gives the same
+table.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.common import QUARANTINE_COLUMNS, TRANSACTION_COLUMNS, rejected_of, transactions_of
+from ledgerloom.sources.storage import committed, new_version, subfolders
 
 TRANSACTIONS_SCHEMA = (
     "export_id bigint, line_no int, account_id bigint, date string, transaction_type string, "
@@ -114,6 +117,23 @@ def _statement_id(df: DataFrame) -> DataFrame:
     return df.withColumn("statement_id", key)
 
 
+def _latest_buckets(spark: SparkSession, table: str) -> dict[int, str]:
+    """Per bucket, the folder holding its newest committed version."""
+    latest: dict[int, str] = {}
+    for version in subfolders(spark, table, "v="):
+        if not committed(spark, version):
+            continue
+        for folder in subfolders(spark, version, "bucket="):
+            latest[int(folder.rsplit("bucket=", 1)[1])] = folder
+    return latest
+
+
+MERGED_SCHEMA = (
+    "statement_id string, export_id bigint, line_no int, account_id bigint, date string, "
+    "transaction_type string, amount_received double, amount_paid double, delivered_at timestamp, kind string"
+)
+
+
 def merge_deliveries(spark: SparkSession, exports: DataFrame, table: str, buckets: int = 64) -> None:
     """Merge a batch of exports into the one-delivery-per-statement table."""
     bucket = F.pmod(F.xxhash64("statement_id"), F.lit(buckets)).cast("int")
@@ -128,33 +148,27 @@ def merge_deliveries(spark: SparkSession, exports: DataFrame, table: str, bucket
     )
     columns = ["bucket", "statement_id", *TRANSACTION_COLUMNS, "delivered_at", "kind"]
     new = new_rows.unionByName(deliveries, allowMissingColumns=True).select(*columns)
-    fs, path, _ = _fs(spark, table)
+    # At most ``buckets`` small integers reach the driver.
     touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
-    if fs.exists(path) and touched:
-        existing = spark.read.parquet(table).where(F.col("bucket").isin(touched)).select(*columns)
-        combined = existing.unionByName(new)
-    else:
-        combined = new
+    latest = _latest_buckets(spark, table)
+    combined = new
+    for b in touched:
+        if b in latest:
+            existing = spark.read.schema(MERGED_SCHEMA).parquet(latest[b]).withColumn("bucket", F.lit(b))
+            combined = combined.unionByName(existing.select(*columns))
     winners = (
         combined.where(F.col("kind") == "delivery")
         .groupBy("statement_id")
         .agg(F.max_by("export_id", F.struct("delivered_at", "export_id")).alias("export_id"))
     )
     kept = combined.join(winners, ["statement_id", "export_id"], "left_semi")
-    # The buckets being replaced are also being read, so the result is saved
-    # to the checkpoint folder before it overwrites them.
-    kept = kept.checkpoint(eager=True)
-    (
-        kept.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
+    kept.write.mode("errorifexists").partitionBy("bucket").parquet(new_version(table))
 
 
 def read_merged_transactions(spark: SparkSession, table: str) -> DataFrame:
     """Transactions of the chosen delivery of every statement."""
-    fs, path, _ = _fs(spark, table)
-    if not fs.exists(path):
+    folders = list(_latest_buckets(spark, table).values())
+    if not folders:
         return spark.createDataFrame([], TRANSACTIONS_SCHEMA)
-    return spark.read.parquet(table).where(F.col("kind") == "transaction").select(*TRANSACTION_COLUMNS)
+    rows = spark.read.schema(MERGED_SCHEMA).parquet(*folders)
+    return rows.where(F.col("kind") == "transaction").select(*TRANSACTION_COLUMNS)

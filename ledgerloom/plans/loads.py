@@ -3,8 +3,10 @@
 Every load parses each file once. Parsed lines are persisted so the
 transactions table and the quarantine table come from one parse; if an
 executor is lost, Spark recomputes the missing blocks from the source.
-Tables are written with Spark's committers: a job that fails leaves no
-committed output, and ``overwrite`` makes reruns replace rather than append.
+Tables are written with Spark's committers into a new version folder per
+run: a job that fails leaves no committed version, and a rerun's committed
+version replaces the previous one for readers without appending to it or
+deleting it.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from ledgerloom.functions.text import (
 )
 from ledgerloom.operators.statements import data_lines, first_rejected_line, parse_accepted
 from ledgerloom.plans.common import QUARANTINE_COLUMNS, TRANSACTION_COLUMNS, lines_of
-from ledgerloom.sources.storage import table_path
+from ledgerloom.sources.storage import new_version, table_path
 from ledgerloom.sources.tables import statement_exports
 
 TRANSACTIONS_SCHEMA = (
@@ -41,19 +43,22 @@ def _classified(exports: DataFrame, fields: Column | None = None, accepted: Colu
 
 
 def write_transactions(
+    spark: SparkSession,
     exports: DataFrame,
-    transactions_path: str,
-    quarantine_path: str,
+    name: str,
     quoted: bool = False,
     extra: dict[str, Column] | None = None,
     partition_by: list[str] | None = None,
-) -> None:
-    """Parse exports and write accepted lines and rejected lines, replacing both tables.
+) -> tuple[str, str]:
+    """Parse exports and write a new version of the named transactions and quarantine tables.
 
-    With ``quoted`` the lines are cut by standard CSV quoting instead of at
-    every comma. ``extra`` adds derived columns; ``partition_by`` lays the
-    transactions table out in one folder per value.
+    Returns the folders of the two new versions. With ``quoted`` the lines are
+    cut by standard CSV quoting instead of at every comma. ``extra`` adds
+    derived columns; ``partition_by`` lays the transactions out in one folder
+    per value.
     """
+    transactions_path = new_version(table_path(spark, name))
+    quarantine_path = new_version(table_path(spark, f"{name}_quarantine"))
     if quoted:
         fields = quoted_line_fields(F.col("line"))
         classified = _classified(exports, fields, is_accepted_fields(F.col("_fields")))
@@ -74,39 +79,35 @@ def write_transactions(
             writer_rows = rows.repartitionByRange(*partition_by, "account_id").sortWithinPartitions(
                 *partition_by, "account_id"
             )
-        writer = writer_rows.write.mode("overwrite")
+        writer = writer_rows.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(transactions_path)
         quarantine = classified.where(~F.col("_accepted")).select(*QUARANTINE_COLUMNS)
-        quarantine.write.mode("overwrite").parquet(quarantine_path)
+        quarantine.write.mode("errorifexists").parquet(quarantine_path)
     finally:
         classified.unpersist()
+    return transactions_path, quarantine_path
 
 
 def statement_ingest_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all transactions with file and line to a table; short lines to quarantine."""
-    target = table_path(spark, "transactions")
-    write_transactions(statement_exports(spark, tables_dir), target, table_path(spark, "quarantine"))
+    target, _ = write_transactions(spark, statement_exports(spark, tables_dir), "transactions")
     return spark.read.schema(TRANSACTIONS_SCHEMA).parquet(target)
 
 
 def statement_ingest_quoted_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Like the transactions table, but reading quoted fields by standard CSV rules."""
-    target = table_path(spark, "transactions_quoted")
-    write_transactions(
-        statement_exports(spark, tables_dir), target, table_path(spark, "quarantine_quoted"), quoted=True
-    )
+    target, _ = write_transactions(spark, statement_exports(spark, tables_dir), "transactions_quoted", quoted=True)
     return spark.read.schema(TRANSACTIONS_SCHEMA).parquet(target)
 
 
 def statement_ingest_partitioned_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write transactions laid out in one folder per transaction month."""
-    target = table_path(spark, "transactions_by_month")
-    write_transactions(
+    target, _ = write_transactions(
+        spark,
         statement_exports(spark, tables_dir),
-        target,
-        table_path(spark, "quarantine_by_month"),
+        "transactions_by_month",
         extra={"month": month_text(F.col("day"))},
         partition_by=["month"],
     )
@@ -137,11 +138,11 @@ def statement_ingest_per_file(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     checked = with_lines.withColumn("first_bad_line_no", first_rejected_line(F.col("_lines"), F.col("_header")))
     rejected_files = checked.where(F.col("first_bad_line_no") > 0).select("export_id", "first_bad_line_no")
-    rejected_files.write.mode("overwrite").parquet(table_path(spark, "rejected_files"))
+    rejected_files.write.mode("errorifexists").parquet(new_version(table_path(spark, "rejected_files")))
     clean = checked.where(F.col("first_bad_line_no") == 0).select("export_id", "account_id", "content")
-    target = table_path(spark, "transactions_whole_files")
+    target = new_version(table_path(spark, "transactions_whole_files"))
     rows = parse_accepted(data_lines(lines_of(clean))).select(
         "export_id", "line_no", "date", "transaction_type", "amount_received", "amount_paid"
     )
-    rows.write.mode("overwrite").parquet(target)
+    rows.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

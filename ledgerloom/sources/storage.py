@@ -4,11 +4,16 @@ Everything a job writes goes under one shared folder: the session's
 ``spark.checkpoint.dir``, which on a cluster names storage every executor can
 reach. Only a local session with no such setting gets a fresh folder of its
 own, so tests and local runs work without configuration.
+
+Jobs never delete or overwrite: a rerun writes a new version folder, and
+readers take the newest version whose write committed. Old versions are left
+for the storage's retention rules.
 """
 
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,3 +43,43 @@ def table_path(spark: SparkSession, name: str) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder."""
     return f"{shared_root(spark)}/ledgerloom/runs/{name}-{uuid.uuid4().hex}"
+
+
+def _fs(spark: SparkSession, folder: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+
+
+def exists(spark: SparkSession, folder: str) -> bool:
+    fs, path, _ = _fs(spark, folder)
+    return bool(fs.exists(path))
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark job finished writing the folder (its ``_SUCCESS`` marker exists)."""
+    return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Child folders whose names start with ``prefix``, sorted by name."""
+    fs, path, _ = _fs(spark, folder)
+    if not fs.exists(path):
+        return []
+    names = [
+        s.getPath().toString()
+        for s in fs.listStatus(path)
+        if s.isDirectory() and s.getPath().getName().startswith(prefix)
+    ]
+    return sorted(names)
+
+
+def new_version(folder: str) -> str:
+    """A new version folder under ``folder``; names sort in creation order."""
+    return f"{folder.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest committed version folder under ``folder``, or None."""
+    done = [v for v in subfolders(spark, folder, "v=") if committed(spark, v)]
+    return done[-1] if done else None

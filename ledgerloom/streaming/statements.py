@@ -4,9 +4,11 @@ Exports arrive as Parquet files of ``statement_exports`` rows in a landing
 folder. Each job keeps its progress (and, for aggregations, its state) in a
 checkpoint folder, so a stopped job restarts where it left off.
 
-Outputs are written per micro-batch into ``batch_id=<n>`` folders with
-``overwrite``: when a batch is replayed after a failure it rewrites the same
-folder, so every batch lands exactly once. Aggregations run in update mode
+Outputs are written per micro-batch into ``batch_id=<n>/attempt=<id>``
+folders, each row carrying its batch id. A batch replayed after a failure is
+skipped when an attempt of it already committed, and readers take one
+committed attempt per batch, so every batch lands exactly once and nothing is
+overwritten or deleted. Aggregations run in update mode
 with no watermark, because a file delivered months late must still change
 old days; their state grows with the number of keys (types, or account and
 day), not with the number of files. Readers take, per key, the row of the
@@ -15,6 +17,8 @@ latest batch.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.plans.common import QUARANTINE_COLUMNS, TRANSACTION_COLUMNS, rejected_of, transactions_of
+from ledgerloom.sources.storage import committed, subfolders
 
 EXPORTS_SCHEMA = (
     "export_id bigint, account_id bigint, file_name string, period_from date, period_to date, "
@@ -41,13 +46,20 @@ def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int | None
 
 def _batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]], target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        pending = {}
+        for name in outputs:
+            folder = f"{target}/{name}/batch_id={batch_id:012d}"
+            if not any(committed(batch.sparkSession, a) for a in subfolders(batch.sparkSession, folder, "attempt=")):
+                pending[name] = folder
         # A batch feeding several outputs is cached so it is computed once.
-        shared = len(outputs) > 1
+        shared = len(pending) > 1
         if shared:
             batch.persist()
         try:
-            for name, select in outputs.items():
-                select(batch).write.mode("overwrite").parquet(f"{target}/{name}/batch_id={batch_id}")
+            for name, folder in pending.items():
+                rows = outputs[name](batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                attempt = f"{folder}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+                rows.write.mode("errorifexists").parquet(attempt)
         finally:
             if shared:
                 batch.unpersist()
@@ -55,6 +67,16 @@ def _batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]], target:
     return write
 
 
+def _committed_batches(spark: SparkSession, folder: str) -> list[str]:
+    """One committed attempt folder per batch."""
+    chosen = []
+    for batch in subfolders(spark, folder, "batch_id="):
+        attempts = [a for a in subfolders(spark, batch, "attempt=") if committed(spark, a)]
+        if attempts:
+            chosen.append(attempts[0])
+    return chosen
+
+
 def _run(stream, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -171,12 +193,18 @@ def start_first_seen(
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All rows written by a stream's batches, without the batch column."""
-    return spark.read.schema(schema + ", batch_id bigint").parquet(folder).drop("batch_id")
+    attempts = _committed_batches(spark, folder)
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema + ", batch_id bigint").parquet(*attempts).drop("batch_id")
 
 
 def read_latest(spark: SparkSession, folder: str, schema: str, keys: list[str]) -> DataFrame:
     """Per key, the row written by the latest batch of an update-mode stream."""
-    rows = spark.read.schema(schema + ", batch_id bigint").parquet(folder)
+    attempts = _committed_batches(spark, folder)
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema + ", batch_id bigint").parquet(*attempts)
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
