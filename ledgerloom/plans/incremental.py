@@ -151,11 +151,13 @@ def merge_deliveries(spark: SparkSession, exports: DataFrame, table: str, bucket
     # At most ``buckets`` small integers reach the driver.
     touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
     latest = _latest_buckets(spark, table)
+    folders = [latest[b] for b in touched if b in latest]
     combined = new
-    for b in touched:
-        if b in latest:
-            existing = spark.read.schema(MERGED_SCHEMA).parquet(latest[b]).withColumn("bucket", F.lit(b))
-            combined = combined.unionByName(existing.select(*columns))
+    if folders:
+        # One scan over the touched buckets' newest versions; a row's bucket
+        # follows from its statement id.
+        existing = spark.read.schema(MERGED_SCHEMA).parquet(*folders).withColumn("bucket", bucket)
+        combined = combined.unionByName(existing.select(*columns))
     winners = (
         combined.where(F.col("kind") == "delivery")
         .groupBy("statement_id")
