@@ -55,5 +55,5 @@ def running_sum(rows: DataFrame, group: Sequence[str], order: Sequence[str], val
         if column.startswith("_before"):
             offset = offset + F.col(column)
     offsets = before.select(*finest, offset.alias("_before"))
-    joined = within.drop("_total").join(offsets, on=finest, how="inner")
-    return joined.withColumn(out, F.col("_before") + F.col("_within")).drop("_before", "_within")
+    joined = within.join(offsets, on=finest, how="inner")
+    return joined.withColumn(out, F.col("_before") + F.col("_within")).drop("_before", "_within", "_total")
