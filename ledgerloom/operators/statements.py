@@ -34,7 +34,6 @@ from ledgerloom.functions.text import (
     line_field,
     number_or_null,
     statement_day,
-    strip_padding,
     trimmed_field,
     trimmed_line_field,
 )
