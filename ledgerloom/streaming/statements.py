@@ -208,3 +208,22 @@ def read_latest(spark: SparkSession, folder: str, schema: str, keys: list[str])
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+
+
+def start_first_seen_reports(
+    spark: SparkSession, landing: str, target: str, checkpoint: str, available_now: bool = True, files_per_batch=None
+) -> StreamingQuery:
+    """Report each account transaction once, when a file first shows it.
+
+    The seen signatures are the query's state, kept in its checkpoint, so a
+    repeat in an overlapping or re-delivered file raises nothing, also after a
+    restart. Which of several same-batch sightings is reported is left open;
+    ``start_first_seen`` keeps the exact earliest delivery.
+    """
+    exports = read_arrivals(spark, landing, files_per_batch).where(F.col("account_id").isNotNull())
+    rows = transactions_of(exports).select(
+        "account_id", *SIGNATURE, "export_id", "line_no", "delivered_at"
+    )
+    reports = rows.dropDuplicates(["account_id", *SIGNATURE])
+    stream = reports.writeStream.foreachBatch(_batch_writer({"reports": lambda b: b}, target))
+    return _run(stream, checkpoint, available_now)

@@ -91,3 +91,22 @@ def test_stream_totals_restart_without_double_counting(spark, tmp_path):
     got = {r.transaction_type: (r.transactions, r.total_paid) for r in
            streams.read_latest(spark, f"{target}/changes", schema, ["transaction_type"]).collect()}
     assert got == {"rent": (3, 1500.0), "pay": (1, 0.0), "fix": (1, 5.0), "misc": (1, 0.0)}
+
+
+def test_first_seen_reports_raise_each_transaction_once(spark, tmp_path):
+    landing, target, checkpoint = (str(tmp_path / p) for p in ("landing", "out", "checkpoint"))
+    exports = exports_frame(spark, EXPORTS)
+    exports.where(F.col("export_id") == 1).coalesce(1).write.parquet(landing, mode="append")
+    streams.start_first_seen_reports(spark, landing, target, checkpoint).awaitTermination()
+    # The re-delivery repeats "rent" on 01/01/24; only "fix" and February are new.
+    exports.where(F.col("export_id").isin(2, 3)).coalesce(1).write.parquet(landing, mode="append")
+    streams.start_first_seen_reports(spark, landing, target, checkpoint).awaitTermination()
+    schema = (
+        "account_id bigint, date string, transaction_type string, amount_received double, amount_paid double, "
+        "reference string, export_id bigint, line_no int, delivered_at timestamp"
+    )
+    reported = sorted(
+        (r.date, r.transaction_type, r.export_id)
+        for r in streams.read_batches(spark, f"{target}/reports", schema).collect()
+    )
+    assert reported == [("01/01/24", "rent", 1), ("01/02/24", "rent", 3), ("02/01/24", "pay", 1), ("03/01/24", "fix", 2)]
