@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.storage import shared_root
+
 
 def misra_gries(values: DataFrame, column: str, counters: int) -> tuple[DataFrame, int]:
     """Return (summary, N): per value an undercount ``estimate``, and the row count N.
@@ -48,8 +50,17 @@ def misra_gries(values: DataFrame, column: str, counters: int) -> tuple[DataFram
 
     partial = values.select(column).mapInPandas(summarise, "value string, estimate long, rows long")
     partial = partial.persist()
-    total = partial.agg(F.sum("rows").alias("n")).first()["n"] or 0
-    summed = partial.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("estimate").alias("estimate"))
+    try:
+        total = partial.agg(F.sum("rows").alias("n")).first()["n"] or 0
+        summed = (
+            partial.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("estimate").alias("estimate"))
+        )
+        # The merged summary holds at most ``counters`` rows per task; saving it
+        # to the checkpoint folder lets the cached task summaries go.
+        shared_root(values.sparkSession)
+        summed = summed.checkpoint(eager=True)
+    finally:
+        partial.unpersist()
     # The (counters+1)-th largest summed counter. Each task contributed at most
     # ``counters`` rows, so this top-k stays small.
     top = summed.orderBy(F.col("estimate").desc()).limit(counters + 1)
