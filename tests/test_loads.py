@@ -32,3 +32,14 @@ def test_table_rerun_does_not_double(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), statement_exports=exports_frame(spark, [(1, CONTENT + "\n")]))
     assert loads.statement_ingest_to_table(spark, folder).count() == 4
     assert loads.statement_ingest_to_table(spark, folder).count() == 4
+
+
+def test_per_file_load_lists_rejected_files(spark, tmp_path):
+    clean = HEADER + "\n01/03/24,,d,5,,,5\n"
+    folder = write_tables(
+        spark, str(tmp_path), statement_exports=exports_frame(spark, [(1, CONTENT + "\n"), (2, clean), (3, "")])
+    )
+    rows = sorted((r.export_id, r.line_no, r.transaction_type) for r in loads.statement_ingest_per_file(spark, folder).collect())
+    assert rows == [(2, 2, "d")]
+    listed = latest_version(spark, table_path(spark, "rejected_files"))
+    assert [tuple(r) for r in spark.read.parquet(listed).collect()] == [(1, 6)]
