@@ -32,8 +32,7 @@ def running_sum(rows: DataFrame, group: Sequence[str], order: Sequence[str], val
     whole = Window.partitionBy(*finest)
     within = rows.withColumns({"_within": F.sum(value).over(inside), "_total": F.sum(value).over(whole)})
     # Totals per finest bucket come from the windowed rows, which are already
-    # clustered by that bucket; taking the total at the last row makes this
-    # branch read the same columns as the other, so one shuffle serves both.
+    # clustered by that bucket, so they need no further shuffle of the rows.
     totals = within.groupBy(*finest).agg(F.max_by("_total", F.struct(order[-1])).alias("_total"))
     before = None
     for level in range(len(order) - 1, 0, -1):
