@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import month_text
 from ledgerloom.operators.windows import running_sum
-from ledgerloom.plans.common import account_transactions, dated_account_transactions, transactions
-from ledgerloom.sources.storage import shared_root
+from ledgerloom.plans.common import account_transactions, dated_account_transactions, materialize, transactions
 
 
 def _is_finite(c: Column) -> Column:
@@ -59,11 +58,8 @@ def account_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
         "day",
         (F.col("amount_received") - F.col("amount_paid")).alias("net"),
     )
-    # The running sum reads the rows in several branches; saving the five
-    # columns to the shared checkpoint folder once means the statement text is
-    # parsed once, and the lineage below the windows stays short.
-    shared_root(spark)
-    rows = rows.checkpoint(eager=True)
+    # The running sum reads the rows in several branches.
+    rows = materialize(rows)
     with_running = running_sum(
         rows, group=["account_id"], order=["day", "export_id", "line_no"], value="net", out="running_net"
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.statements import accepted_lines, data_lines, parse_accepted, rejected_lines, scan_lines
+from ledgerloom.sources.storage import shared_root
 from ledgerloom.sources.tables import statement_exports
 
 # Export columns carried onto every line; unused ones are pruned.
@@ -64,3 +65,13 @@ def account_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dated_account_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions with an account id and a calendar day."""
     return account_transactions(spark, tables_dir).where(F.col("day").isNotNull())
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Save rows that several branches of a plan read to the shared checkpoint folder.
+
+    Without it each branch would parse the statement text again; with it the
+    text is parsed once and the lineage below stays short.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

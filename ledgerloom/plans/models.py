@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.accounts import variant_key
-from ledgerloom.plans.common import dated_account_transactions, transactions
+from ledgerloom.plans.common import dated_account_transactions, materialize, transactions
 
 # Keywords that mark a spending category, in Hebrew and English, matched as
 # whole words (or word starts for Hebrew construct forms) in the lower-cased
@@ -142,7 +142,9 @@ def merchant_name_extraction(
     purchase" or "העברה לחשבון אחר"). The merchant is what follows the longest
     generic prefix; a type with no remainder is all generic wording.
     """
-    rows = transactions(spark, tables_dir).where(F.col("transaction_type") != "")
+    rows = materialize(
+        transactions(spark, tables_dir).where(F.col("transaction_type") != "").select("transaction_type", "account_id")
+    )
     types = rows.groupBy("transaction_type").agg(
         F.count(F.lit(1)).alias("transactions"), F.count_distinct("account_id").alias("accounts")
     )
@@ -254,7 +256,7 @@ def payment_anomaly_scores(spark: SparkSession, tables_dir: str, accuracy: int =
     score adds the three, with the amount score capped at 10.
     """
     paid = F.col("amount_paid")
-    rows = (
+    rows = materialize(
         dated_account_transactions(spark, tables_dir)
         .where((paid > 0) & _finite(paid))
         .select(

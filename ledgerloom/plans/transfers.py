@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import statement_day
 from ledgerloom.operators.graphs import connected_components
 from ledgerloom.plans.accounts import account_transactions_deduplicated
+from ledgerloom.plans.common import materialize
 
 
 def _finite(name: str):
@@ -22,7 +23,7 @@ def cross_account_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     reference), so the join emits each result row once and nothing more.
     """
     rows = account_transactions_deduplicated(spark, tables_dir).withColumn("day", statement_day(F.col("date")))
-    rows = rows.where(F.col("day").isNotNull() & (F.col("reference") != ""))
+    rows = materialize(rows.where(F.col("day").isNotNull() & (F.col("reference") != "")))
     paid = (
         rows.where(_finite("amount_paid") & (F.col("amount_paid") > 0))
         .select(F.col("account_id").alias("from_account"), "day", F.col("amount_paid").alias("amount"), "reference")
