@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import BOM, is_blank, month_text, utc_date
 from ledgerloom.operators.quantiles import exact_quantiles, quantile_column
+from ledgerloom.plans.common import materialize
 from ledgerloom.plans.parsing import statement_file_validation
 from ledgerloom.sources.tables import statement_exports
 
@@ -63,8 +64,9 @@ def delivery_channel_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose whole text equals another delivered file's text."""
     exports = statement_exports(spark, tables_dir).where(~is_blank(F.col("content")))
-    keyed = exports.select(
-        "export_id", "account_id", "delivered_at", content_digest(F.col("content")).alias("_digest")
+    # Read twice below (grouped, then joined back): hashing each text once.
+    keyed = materialize(
+        exports.select("export_id", "account_id", "delivered_at", content_digest(F.col("content")).alias("_digest"))
     )
     groups = keyed.groupBy("_digest").agg(
         F.count(F.lit(1)).alias("copies"),
