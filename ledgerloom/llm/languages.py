@@ -15,9 +15,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerloom.llm.word_hashes import slices_by_bytes, text_bytes
 from ledgerloom.sources.tables import read_table
@@ -138,48 +137,40 @@ def language_shares(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     return chosen
 
 
-def identify_languages(
-    docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """(id, lang_pred, score, languages) of every row of ``docs``; other columns are left out.
+def languages_of(model: LanguageModel, text: Column) -> Column:
+    """The languages of a text, as a struct of (language, score, shares).
 
-    ``lang_pred`` is the language with the largest share of the text's words
-    and ``score`` that share; ``languages`` maps each language of the text to
-    its share. A text that is null or has no letter gives ``und``, a score of 0
-    and an empty map, as does every text if the model knows no language. Equal
-    texts get equal results, and an empty table gives an empty result.
+    ``language`` is the one with the largest share of the text's words and
+    ``score`` that share; ``shares`` maps each language of the text to its
+    share. A text that is null or has no letter gives ``und``, a score of 0 and
+    an empty map, as does every text if the model knows no language. Equal
+    texts get equal results.
     """
-    kind = pa.map_(pa.string(), pa.float64())
+    names = np.array([*model.languages, UNKNOWN], dtype=object)
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*model.languages, UNKNOWN], dtype=object)
+    @F.arrow_udf("struct<language: string, score: double, shares: map<string, double>>")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices_by_bytes(batch, "text", SLICE_BYTES):
-                shares = language_shares(part.column("text"), model)
-                score = shares.max(axis=1, initial=0)
-                top = np.where(score > 0, shares.argmax(axis=1) if model.languages else 0, len(model.languages))
-                mixed = [[(names[k], row[k]) for k in np.flatnonzero(row)] for row in shares]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(names[top], pa.string()), pa.array(score), pa.array(mixed, kind)],
-                    ["id", "lang_pred", "score", "languages"],
-                )
-
-    text = F.col(text_column).cast("string")
-    rows = docs.select(F.col(id_column).alias("id"), F.when(text.rlike(r"\p{L}"), text).alias("text"))
-    schema = T.StructType(
-        [
-            rows.schema["id"],
-            T.StructField("lang_pred", T.StringType()),
-            T.StructField("score", T.DoubleType()),
-            T.StructField("languages", T.MapType(T.StringType(), T.DoubleType())),
-        ]
-    )
-    return rows.mapInArrow(identify, schema).withColumnRenamed("id", id_column)
+            texts = pa.RecordBatch.from_arrays([batch], ["text"])
+            found = [language_shares(part.column("text"), model) for part in slices_by_bytes(texts, "text", SLICE_BYTES)]
+            found = np.concatenate([np.zeros((0, len(model.languages))), *found])
+            score = found.max(axis=1, initial=0)
+            top = np.where(score > 0, found.argmax(axis=1) if model.languages else 0, len(model.languages))
+            shares = [[(names[k], row[k]) for k in np.flatnonzero(row)] for row in found]
+            yield pa.StructArray.from_arrays(
+                [pa.array(names[top], pa.string()), pa.array(score), pa.array(shares, pa.map_(pa.string(), pa.float64()))],
+                ["language", "score", "shares"],
+            )
+
+    text = text.cast("string")
+    return identify(F.when(text.rlike(r"\p{L}"), text))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled documents."""
     docs = read_table(spark, sf_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
-    found = identify_languages(docs, learn_languages(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+    found = languages_of(learn_languages(docs.where(~held_out)), F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.shares"
+    )

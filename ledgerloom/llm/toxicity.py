@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,43 +117,37 @@ def learn_toxicity(
     return fit_chain(found, {c: sample.column(c).to_numpy() == 1 for c in categories})
 
 
-def score_toxicity(
-    docs: DataFrame, chain: Sequence[Link], id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """(id, one chance from 0 to 1 for each category) of every row of ``docs``; other columns are left out.
+def toxicity(chain: Sequence[Link], text: Column) -> Column:
+    """The chance, from 0 to 1, of every category of the chain for a text, as a struct.
 
     A null or empty text has no words and gets the chances of a text without
-    telling words. Equal texts get equal chances, and an empty table gives an
-    empty result.
+    telling words. Equal texts get equal chances.
     """
+    names = [link.category for link in chain]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(T.StructType([T.StructField(name, T.DoubleType()) for name in names]))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices_by_bytes(batch, "text", SLICE_BYTES):
-                found = chances(chain, words_of(part.column("text")))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), *[pa.array(x) for x in found.T]], ["id", *[link.category for link in chain]]
-                )
+            texts = pa.RecordBatch.from_arrays([batch], ["text"])
+            found = [chances(chain, words_of(part.column("text"))) for part in slices_by_bytes(texts, "text", SLICE_BYTES)]
+            columns = np.concatenate([np.zeros((0, len(names))), *found]).T
+            yield pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names)
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    schema = T.StructType([rows.schema["id"]])
-    for link in chain:
-        schema = schema.add(link.category, T.DoubleType())
-    return rows.mapInArrow(score, schema).withColumnRenamed("id", id_column)
+    return score(text.cast("string"))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, toxic, toxic_chance, quality_chance) of every document."""
-    chain = learn_toxicity(docs, labels, ["quality", "toxic"])
-    scores = score_toxicity(docs, chain)
-    return scores.select(
-        "doc_id",
-        (F.col("toxic") >= 0.5).alias("toxic"),
-        F.col("toxic").alias("toxic_chance"),
-        F.col("quality").alias("quality_chance"),
-    )
+def document_toxicity(docs: DataFrame, labels: DataFrame) -> Column:
+    """Chances of ``quality`` and ``toxic`` for the texts of ``docs``, learned from its labelled documents."""
+    return toxicity(learn_toxicity(docs, labels, ["quality", "toxic"]), F.col("text"))
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document is toxic, learned from the labelled documents."""
-    return score_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    docs = read_table(spark, sf_dir, "documents")
+    chance = document_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    return docs.select("doc_id", chance.alias("chance")).select(
+        "doc_id",
+        (F.col("chance.toxic") >= 0.5).alias("toxic"),
+        F.col("chance.toxic").alias("toxic_chance"),
+        F.col("chance.quality").alias("quality_chance"),
+    )
