@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerloom.plans.common import materialize
 from ledgerloom.sources.tables import read_table
@@ -22,7 +23,7 @@ MIN_SITES = 5
 NEAR = 0.2
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
     """The text without the lines at the given positions."""
 
