@@ -1,11 +1,13 @@
 """Connected components of an undirected graph held as a DataFrame of edges.
 
-Labels start as each vertex's own id. Every round, a vertex takes the
-smallest label among itself and its neighbours, then jumps to the label of
-its label (pointer jumping), which shortens long chains quickly. Rounds stop
-when no label changes; the loop always ends because labels only decrease.
-Each round's labels are checkpointed to the shared checkpoint folder, so the
-lineage stays short and a lost executor costs one round at most.
+Every round, each vertex moves to the smallest vertex among itself and its
+neighbours, and the edges follow. What remains is a smaller graph; rounds stop
+when it has no edge left. A star, the commonest shape, takes one round. The
+smallest vertex of a component never moves, so the others end there. Going back
+through the rounds gives every vertex its component.
+
+Each round is checkpointed to the shared checkpoint folder, so the lineage
+stays short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -15,37 +17,35 @@ from pyspark.sql import functions as F
 
 from ledgerloom.sources.storage import shared_root
 
+# A round has few rows beside the data that it stems from; so many of them make a task.
+ROWS_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """(vertex, component): component is the smallest vertex id in the vertex's component."""
+    """(vertex, component): component is the smallest vertex id in the vertex's component.
+
+    Ids can be of any type that has an order. Edges from a vertex to itself are
+    ignored, and a vertex without other edges is left out.
+    """
     shared_root(edges.sparkSession)
-    both = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-        .persist()
-    )
-    labels = both.select(F.col("a").alias("vertex")).distinct().withColumn("label", F.col("vertex"))
-    labels = labels.checkpoint(eager=True)
-    while True:
-        from_neighbours = both.join(labels.withColumnRenamed("vertex", "b"), "b").select(
-            F.col("a").alias("vertex"), "label"
-        )
-        spread = labels.unionByName(from_neighbours).groupBy("vertex").agg(F.min("label").alias("label"))
-        parents = spread.select(F.col("vertex").alias("label"), F.col("label").alias("parent"))
-        jumped = spread.join(parents, "label", "left").select(
-            "vertex", F.least("label", F.coalesce("parent", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "vertex")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a != b").distinct().checkpoint(eager=True)
+    rounds = []
+    while rows := links.count():
+        tasks = 1 + rows // ROWS_PER_TASK
+        links = links.coalesce(tasks)
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = F.least("a", F.min("b")).alias("parent")
+        parents = both.groupBy("a").agg(nearest).coalesce(tasks).checkpoint(eager=True)
+        rounds.append(parents.withColumnRenamed("a", "vertex"))
+        moved = links.join(parents, "a").select("b", F.col("parent").alias("start")).coalesce(tasks)
+        moved = moved.join(parents.withColumnRenamed("a", "b"), "b").select(
+            F.least("start", "parent").alias("a"), F.greatest("start", "parent").alias("b")
         )
-        labels = jumped
-        if changed == 0:
-            break
-    both.unpersist()
-    return labels.withColumnRenamed("label", "component")
+        links = moved.where("a != b").coalesce(tasks).distinct().coalesce(tasks).checkpoint(eager=True)
+    if not rounds:
+        return links.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+    labels = rounds.pop()
+    for parents in reversed(rounds):
+        later = labels.select(F.col("vertex").alias("parent"), F.col("parent").alias("later"))
+        labels = parents.join(later, "parent", "left").select("vertex", F.coalesce("later", "parent").alias("parent"))
+    return labels.withColumnRenamed("parent", "component")
