@@ -3,10 +3,9 @@
 1. A task replaces the words of its texts by their numbers in a word list of
    its own, a block. So a word's positions are kept as compact numbers, and
    each block lists each of its words once.
-2. The lists are grouped by word across the corpus. Each distinct word is
-   encoded once, and its ids go back to the blocks that hold it. Beyond 65,536
-   tasks (over a terabyte of text) the next ones form a group of their own, so
-   that no word gathers an unbounded list of blocks.
+2. The lists are shuffled by a hash of the word, so that all blocks send a word
+   to the same task. It encodes each distinct word once and returns its ids to
+   the blocks that hold it.
 3. Each block joins its texts with the ids of its words and puts them back in
    the order of their positions.
 
@@ -19,18 +18,20 @@ from __future__ import annotations
 import base64
 import functools
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.llm.token_pieces import PIECE, tokenizer_path
 from ledgerloom.llm.word_hashes import slices_by_bytes
-from ledgerloom.plans.common import materialize
 from ledgerloom.sources.tables import read_table
 
 # Where a text is split into words before encoding.
@@ -42,6 +43,9 @@ SPLIT_PATTERN = (
 BLOCK_BYTES = 24 << 20
 SLICE_BYTES = 1 << 20
 
+# Words that an encoding task remembers before it starts afresh; about 200 bytes each.
+REMEMBERED_WORDS = 1_000_000
+
 
 @functools.lru_cache(maxsize=2)
 def token_ranks(name: str) -> dict[bytes, int]:
@@ -57,6 +61,17 @@ def word_encoder(name: str):
     return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=token_ranks(name), special_tokens={})
 
 
+class WordTable(dict):
+    """Token ids of UTF-8 words, as unsigned 32-bit integers; each word is encoded when first asked for."""
+
+    def __init__(self, encoder):
+        self.encode = encoder.encode_ordinary
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = array("I", self.encode(word.decode())).tobytes()
+        return ids
+
+
 class Block:
     """The distinct words of some texts, numbered in the order of their first use."""
 
@@ -82,9 +97,9 @@ class Block:
             return b"".join(map(self.pieces.__getitem__, pieces))
 
 
-def packed_numbers(numbers: bytes) -> bytes:
-    """Compress word numbers, the low bytes of all first."""
-    return zlib.compress(np.frombuffer(numbers, np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def packed_numbers(numbers: np.ndarray) -> bytes:
+    """Compress unsigned 32-bit integers, the low bytes of all first."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def unpacked_numbers(packed: bytes) -> np.ndarray:
@@ -92,6 +107,18 @@ def unpacked_numbers(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
 
 
+def packed_strings(strings: list[bytes]) -> bytes:
+    """Compress byte strings of any content into one."""
+    lengths = packed_numbers(np.array([len(s) for s in strings], np.uint32))
+    return len(lengths).to_bytes(4, "little") + lengths + zlib.compress(b"".join(strings), 1)
+
+
+def unpacked_strings(packed: bytes) -> tuple[bytes, np.ndarray]:
+    """The joined strings and the length of each."""
+    start = 4 + int.from_bytes(packed[:4], "little")
+    return zlib.decompress(packed[start:]), unpacked_numbers(packed[4:start]).astype(np.int64)
+
+
 def ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs ``values[start : start + length]``, one after the other."""
     ends = np.cumsum(lengths)
@@ -107,88 +134,98 @@ def encode(docs: DataFrame, ranks: str, id_column: str = "doc_id", text_column:
     table gives an empty result.
     """
 
-    def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        task, blocks = TaskContext.get().partitionId(), 0
-
-        def words_of(block: Block) -> Iterator[pa.RecordBatch]:
-            words = list(block.words)
-            for at in range(0, len(words), 1 << 16):
-                part = pa.array(words[at : at + (1 << 16)], pa.string())
-                yield rows_of(block, None, part, pa.array(range(at, at + len(part)), pa.int32()), None)
-
-        def rows_of(block, ids, words, numbers, packed) -> pa.RecordBatch:
-            size = len(words if words is not None else packed)
-            columns = [pa.repeat(pa.scalar(block.name, pa.int64()), size), ids, words, numbers, packed]
-            return pa.RecordBatch.from_arrays(
-                [pa.nulls(size, kind) if x is None else x for x, kind in zip(columns, kinds, strict=True)],
-                ["block", "id", "word", "number", "positions"],
-            )
+    groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-        block = None
+    def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, blocks, block = TaskContext.get().partitionId(), 0, None
         for batch in batches:
-            kinds = [pa.int64(), batch.schema.field("id").type, pa.string(), pa.int32(), pa.binary()]
             for part in slices_by_bytes(batch, "text", SLICE_BYTES):
                 if block is None or block.size > BLOCK_BYTES:
                     if block is not None:
-                        yield from words_of(block)
+                        yield from word_lists(block, part.column("id").type)
                     block = Block(task << 32 | blocks)
                     blocks += 1
-                packed = [packed_numbers(block.numbers(text or "")) for text in part.column("text").to_pylist()]
-                yield rows_of(block, part.column("id"), None, None, pa.array(packed, pa.binary()))
+                texts = (np.frombuffer(block.numbers(text or ""), np.uint32) for text in part.column("text").to_pylist())
+                packed = pa.array([packed_numbers(numbers) for numbers in texts], pa.binary())
+                yield part_of_block(block, part.column("id"), pa.nulls(len(part), pa.int32()), packed, packed=None)
         if block is not None:
-            yield from words_of(block)
+            yield from word_lists(block, batch.schema.field("id").type)
+
+    def part_of_block(block: Block, ids: pa.Array, group: pa.Array, numbers: pa.Array, packed) -> pa.RecordBatch:
+        words = pa.nulls(len(ids), pa.binary()) if packed is None else packed
+        name = pa.array(np.full(len(ids), block.name))
+        return pa.RecordBatch.from_arrays([name, ids, group, numbers, words], ["block", "id", "group", "numbers", "words"])
+
+    def word_lists(block: Block, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
+        """The words of a block in lists, by the group that will encode them."""
+        words = [word.encode() for word in block.words]
+        group = np.array([zlib.crc32(word) % groups for word in words], np.int32)
+        for one in np.unique(group):
+            numbers = np.flatnonzero(group == one)
+            packed = pa.array([packed_strings([words[n] for n in numbers])], pa.binary())
+            numbers = pa.array([packed_numbers(numbers.astype(np.uint32))], pa.binary())
+            yield part_of_block(block, pa.nulls(1, kind), pa.array([one]), numbers, packed)
+
+    def lists_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.filter(pc.is_valid(batch.column("group")))
+            yield found.select(["block", "group", "numbers", "words"])
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(ranks)
+        table = WordTable(word_encoder(ranks))
         for batch in batches:
-            ids = [np.array(encoder.encode_ordinary(w), np.uint32).tobytes() for w in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), batch.column("found")], ["token_ids", "found"])
-
-    def put_back(texts: pa.Table, words: pa.Table) -> pa.Table:
-        order = np.argsort(words.column("number").to_numpy())
-        ids = words.column("token_ids").combine_chunks().take(pa.array(order)).cast(pa.large_binary())
-        bounds = np.frombuffer(ids.buffers()[1], np.int64)[: len(ids) + 1] // 4
-        tokens = np.frombuffer(ids.buffers()[2] or b"", np.int32)
-        lengths = np.diff(bounds)
-        offsets, values = [0], []
-        for packed in texts.column("positions").to_pylist():
-            numbers = unpacked_numbers(packed)
-            values.append(ragged(tokens, bounds[numbers], lengths[numbers]))
+            if len(table) > REMEMBERED_WORDS:
+                table.clear()
+            found = []
+            for packed in batch.column("words").to_pylist():
+                joined, lengths = unpacked_strings(packed)
+                ends = np.cumsum(lengths)
+                words = [joined[a:b] for a, b in zip((ends - lengths).tolist(), ends.tolist(), strict=True)]
+                found.append(packed_strings([table[word] for word in words]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("block"), batch.column("numbers"), pa.array(found, pa.binary())],
+                ["block", "numbers", "token_ids"],
+            )
+
+    def put_back(parts: pa.Table, lists: pa.Table) -> pa.Table:
+        texts = parts.filter(pc.is_null(parts.column("group")))
+        numbers, ids, lengths = [np.zeros(0, np.uint32)], [b""], [np.zeros(0, np.int64)]
+        for some, packed in zip(lists.column("numbers").to_pylist(), lists.column("token_ids").to_pylist(), strict=True):
+            numbers.append(unpacked_numbers(some))
+            joined, sizes = unpacked_strings(packed)
+            ids.append(joined)
+            lengths.append(sizes // 4)
+        tokens = np.frombuffer(b"".join(ids), np.int32)
+        lengths = np.concatenate(lengths)
+        starts = np.cumsum(lengths) - lengths
+        place = np.empty(len(lengths), np.int64)
+        place[np.concatenate(numbers)] = np.arange(len(lengths))
+        offsets, values = [0], [np.zeros(0, np.int32)]
+        for packed in texts.column("numbers").to_pylist():
+            at = place[unpacked_numbers(packed)]
+            values.append(ragged(tokens, starts[at], lengths[at]))
             offsets.append(offsets[-1] + len(values[-1]))
         found = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(values), pa.int32()))
         return pa.table({"id": texts.column("id"), "token_ids": found})
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     key = rows.schema["id"]
-    numbered = materialize(
-        rows.mapInArrow(
-            number_words,
-            T.StructType(
-                [
-                    T.StructField("block", T.LongType()),
-                    key,
-                    T.StructField("word", T.StringType()),
-                    T.StructField("number", T.IntegerType()),
-                    T.StructField("positions", T.BinaryType()),
-                ]
-            ),
-        )
-    )
-    distinct = (
-        numbered.where("word is not null")
-        .groupBy("word", F.shiftright("block", 48))
-        .agg(F.collect_list(F.struct("block", "number")).alias("found"))
+    schema = T.StructType(
+        [
+            T.StructField("block", T.LongType()),
+            key,
+            T.StructField("group", T.IntegerType()),
+            T.StructField("numbers", T.BinaryType()),
+            T.StructField("words", T.BinaryType()),
+        ]
     )
-    encoded = distinct.mapInArrow(
-        encode_words, "token_ids binary, found array<struct<block: bigint, number: int>>"
-    ).select("token_ids", F.explode("found").alias("at"))
-    encoded = encoded.select("at.block", "at.number", "token_ids")
-    texts = numbered.where("positions is not null").select("block", "id", "positions")
+    # Both readers below take this shuffle as it is, so that Spark makes it once.
+    blocks = rows.mapInArrow(number_words, schema).repartition("block")
+    lists = blocks.mapInArrow(lists_only, "block long, group int, numbers binary, words binary").repartition("group")
+    encoded = lists.mapInArrow(encode_words, "block long, numbers binary, token_ids binary")
     result = T.StructType([key, T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
     return (
-        texts.groupBy("block")
+        blocks.groupBy("block")
         .cogroup(encoded.groupBy("block"))
         .applyInArrow(put_back, result)
         .withColumnRenamed("id", id_column)
