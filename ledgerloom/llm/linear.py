@@ -22,7 +22,7 @@ def terms_of(hashes: np.ndarray) -> np.ndarray:
 
 
 def telling_terms(
-    terms: np.ndarray, rows: np.ndarray, positive: np.ndarray, least_score: float = 6.0, most: int = 1000
+    terms: np.ndarray, rows: np.ndarray, positive: np.ndarray, least_score: float = 6.0, most: int = 150
 ) -> np.ndarray:
     """Terms whose share of texts differs between the classes by ``least_score`` standard errors, sorted.
 
@@ -52,7 +52,7 @@ def has_terms(terms: np.ndarray, rows: np.ndarray, size: int, chosen: np.ndarray
     return found
 
 
-def fit_logistic(features: np.ndarray, positive: np.ndarray, ridge: float = 0.005, rounds: int = 25) -> np.ndarray:
+def fit_logistic(features: np.ndarray, positive: np.ndarray, ridge: float = 0.001, rounds: int = 25) -> np.ndarray:
     """Weights of a logistic regression by Newton's method; the last one is the intercept."""
     design = np.column_stack([features, np.ones(len(features))])
     penalty = np.full(design.shape[1], ridge)
@@ -64,7 +64,7 @@ def fit_logistic(features: np.ndarray, positive: np.ndarray, ridge: float = 0.00
         curve = (design * (chance * (1 - chance))[:, None]).T @ design + np.diag(penalty)
         step = np.linalg.solve(curve, slope)
         weights -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
     return weights
 
