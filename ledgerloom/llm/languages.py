@@ -30,7 +30,7 @@ MAX_LANGUAGES = 3
 # What another language must add to the log-likelihood, times the log of the number of words.
 PENALTY = 3.0
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 # A-Z in lower case; every other ASCII byte but a-z as a space.
 _FOLDED = np.full(256, 0x20, np.uint32)

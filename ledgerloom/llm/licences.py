@@ -61,7 +61,7 @@ TRAINING_PARAGRAPHS = 6_000
 
 VARIANTS = 60
 MIN_SIMILARITY = 0.6
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 class LicenceModel(NamedTuple):

@@ -38,8 +38,8 @@ MINIMA = BANDS * BAND_ROWS
 ESTIMATE_MARGIN = 0.16
 
 TILE_CLASSES = 1024
-SLICE_BYTES = 2 << 20
-SHINGLES_AT_ONCE = 1 << 14
+SLICE_BYTES = 1 << 19
+SHINGLES_AT_ONCE = 1 << 12
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 1 << 32, (MINIMA, 1), np.uint32) | np.uint32(1)

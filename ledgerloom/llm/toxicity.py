@@ -25,7 +25,7 @@ from ledgerloom.sources.tables import read_table
 TRAINING_DOCUMENTS = 20_000
 
 FOLDS = 3
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 class Link(NamedTuple):
