@@ -209,7 +209,7 @@ def utc_date(ts: Column) -> Column:
 # next comma), a quoted field left open to the end of the line, or a plain
 # field. The possessive repetition stops a doubled quote from closing a field.
 QUOTED_FIELD_PATTERN = r',("(?:[^"]|"")*+"[^,]*|"(?:[^"]|"")*+\z|[^,]*)'
-CLOSED_QUOTED_PATTERN = r'^"((?:[^"]|"")*+)"(.*)\z'
+CLOSED_QUOTED_PATTERN = r'(?s)^"((?:[^"]|"")*+)"(.*)\z'
 
 
 def quoted_line_fields(line: Column) -> Column:
