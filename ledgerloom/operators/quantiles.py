@@ -1,28 +1,34 @@
-"""Nearest-rank quantiles per group, exact where the group allows.
+"""Exact nearest-rank quantiles per group.
 
 The q-quantile of n values is the k-th smallest, k = floor(q * n + 1/2)
 clamped to 1..n: the value whose rank fraction k/n is nearest q. It is found
 from counts per (group, value): a running count over the group's distinct
-values, ordered, and the first value whose running count reaches k. The
-window holds one row per distinct value, so it is bounded wherever values are
-(days of delay, for instance).
+values, ordered, and the first value whose running count reaches k.
 
-``sketched_nearest_rank_quantiles`` gets the same ranks from one mergeable
-sketch per group when values are not bounded, such as amounts.
+``exact_quantiles`` counts in one window per group, which suits values of
+which there are few (days of delay, for instance). ``exact_amount_quantiles``
+splits the window and suits amounts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.windows import running_sum
+from ledgerloom.plans.common import materialize
+
 
 def _names(q: float) -> str:
     return "q" + str(q).replace(".", "_")
 
 
+def _nearest_rank(q: float) -> Column:
+    return F.least(F.greatest(F.floor(F.lit(q) * F.col("_n") + F.lit(0.5)), F.lit(1)), F.col("_n"))
+
+
 def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles: Sequence[float]) -> DataFrame:
     """Per group: n (``_n``), the largest value (``_max``) and one column per quantile (``q0_5``...)."""
     group = list(group)
@@ -32,45 +38,25 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles
     running = counted.select(
         *group, value, F.sum("_c").over(ordered).alias("_upto"), F.sum("_c").over(whole).alias("_n")
     )
-    picks = []
-    for q in quantiles:
-        k = F.least(F.greatest(F.floor(F.lit(q) * F.col("_n") + F.lit(0.5)), F.lit(1)), F.col("_n"))
-        picks.append(F.min(F.when(F.col("_upto") >= k, F.col(value))).alias(_names(q)))
+    picks = [F.min(F.when(F.col("_upto") >= _nearest_rank(q), F.col(value))).alias(_names(q)) for q in quantiles]
     return running.groupBy(*group).agg(F.max("_n").alias("_n"), F.max(value).alias("_max"), *picks)
 
 
-def sketched_nearest_rank_quantiles(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: str,
-    quantiles: Sequence[float],
-    small: int = 200,
-    accuracy: int = 10000,
-) -> DataFrame:
-    """Per group: n and the quantiles, from one mergeable sketch per group.
-
-    A sketch queried at percentage p returns the value of rank ceil(p * n). For
-    a group of n <= ``small`` values the sketch is exact, and querying it at
-    p = q - 1/(2n) gives the nearest rank to q * n; those percentages, one per
-    possible n, are asked of the same sketch and the group picks its own. For
-    larger groups the rank error of querying q itself, under 1/n + 1/accuracy,
-    is already below 1%. One aggregation, combined map-side: no group is ever
-    gathered in one task.
+def exact_amount_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles: Sequence[float]) -> DataFrame:
+    """Per group: n (``_n``) and one column per quantile, for numbers with many distinct values.
+
+    The running count is split at whole numbers: one window counts within a
+    whole number, another over the totals of whole numbers. So no window holds
+    all values of a group, and every group follows the same rule. Groups must
+    not be null.
     """
     group = list(group)
-    ladder: list[float] = []
-    for q in quantiles:
-        ladder.extend(max(0.0, q - 0.5 / n) for n in range(1, small + 1))
-        ladder.append(q)
-    sketched = rows.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, ladder, accuracy).alias("_sketch")
-    )
-    picks = []
-    for i, q in enumerate(quantiles):
-        base = i * (small + 1)
-        index = F.when(F.col("_n") <= small, F.lit(base) + F.col("_n") - 1).otherwise(F.lit(base + small))
-        picks.append(F.element_at(F.col("_sketch"), (index + 1).cast("int")).alias(_names(q)))
-    return sketched.select(*group, "_n", *picks)
+    counted = materialize(rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c")))
+    counted = counted.withColumn("_whole", F.floor(value))
+    totals = counted.groupBy(*group).agg(F.sum("_c").alias("_n"))
+    running = running_sum(counted, group, ["_whole", value], "_c", "_upto").join(totals, group)
+    picks = [F.min(F.when(F.col("_upto") >= _nearest_rank(q), F.col(value))).alias(_names(q)) for q in quantiles]
+    return running.groupBy(*group).agg(F.max("_n").alias("_n"), *picks)
 
 
 def quantile_column(q: float) -> str:

@@ -1,8 +1,7 @@
-"""Cheap estimates at scale: distinct counts, quantiles and heavy hitters.
+"""Cheap figures at scale: distinct counts, quantiles and heavy hitters.
 
-Sketches are built map-side and merged, so a busy account or type costs one
-small sketch per task instead of a shuffle of its rows. Small groups get
-exact answers where that costs no more.
+Sketches and counts are built map-side and merged, so a busy account or type
+costs a few small rows per task instead of a shuffle of its rows.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.quantiles import quantile_column, sketched_nearest_rank_quantiles
+from ledgerloom.operators.quantiles import exact_amount_quantiles, quantile_column
 from ledgerloom.operators.sketches import misra_gries
 from ledgerloom.plans.common import account_transactions, transactions
 
@@ -26,18 +25,18 @@ def approx_distinct_types_per_account(
     )
 
 
-def approx_amount_quantiles_per_account(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_amount_quantiles_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: payment count and the median, 90th and 99th percentile payment.
 
-    One mergeable percentile sketch per account, built map-side; small
-    accounts get their nearest-rank values from the same sketch.
+    Payments are counted per distinct amount before anything is shuffled, and
+    the nearest ranks are found from those counts.
     """
     paid = F.col("amount_paid")
     rows = account_transactions(spark, tables_dir).where(
         (paid > 0) & ~F.isnan(paid) & (paid != F.lit(float("inf")))
     )
     qs = [0.5, 0.9, 0.99]
-    found = sketched_nearest_rank_quantiles(rows, ["account_id"], "amount_paid", qs, accuracy=accuracy)
+    found = exact_amount_quantiles(rows, ["account_id"], "amount_paid", qs)
     return found.select(
         "account_id",
         F.col("_n").alias("payments"),

@@ -10,40 +10,60 @@ from ledgerloom.operators.graphs import connected_components
 from ledgerloom.plans.accounts import account_transactions_deduplicated
 from ledgerloom.plans.common import materialize
 
+TRANSFER_KEY = ["day", "amount", "reference"]
+
 
 def _finite(name: str):
     c = F.col(name)
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def _payments_and_receipts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct (account, day, amount, reference) of money paid, and of money received."""
+    rows = account_transactions_deduplicated(spark, tables_dir).withColumn("day", statement_day(F.col("date")))
+    rows = materialize(rows.where(F.col("day").isNotNull() & (F.col("reference") != "")))
+    paid, received = (
+        rows.where(_finite(amount) & (F.col(amount) > 0))
+        .select("account_id", "day", F.col(amount).alias("amount"), "reference")
+        .distinct()
+        for amount in ("amount_paid", "amount_received")
+    )
+    return paid, received
+
+
 def cross_account_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments out of one account matched with receipts into another.
 
     Both sides are first reduced to distinct (account, day, amount,
     reference), so the join emits each result row once and nothing more.
     """
-    rows = account_transactions_deduplicated(spark, tables_dir).withColumn("day", statement_day(F.col("date")))
-    rows = materialize(rows.where(F.col("day").isNotNull() & (F.col("reference") != "")))
-    paid = (
-        rows.where(_finite("amount_paid") & (F.col("amount_paid") > 0))
-        .select(F.col("account_id").alias("from_account"), "day", F.col("amount_paid").alias("amount"), "reference")
-        .distinct()
+    paid, received = _payments_and_receipts(spark, tables_dir)
+    pairs = paid.withColumnRenamed("account_id", "from_account").join(
+        received.withColumnRenamed("account_id", "to_account"), TRANSFER_KEY
     )
-    received = (
-        rows.where(_finite("amount_received") & (F.col("amount_received") > 0))
-        .select(F.col("account_id").alias("to_account"), "day", F.col("amount_received").alias("amount"), "reference")
-        .distinct()
+    return pairs.where(F.col("from_account") != F.col("to_account")).select("from_account", "to_account", *TRANSFER_KEY)
+
+
+def transfer_links(paid: DataFrame, received: DataFrame) -> DataFrame:
+    """(src, dst) links that join the same accounts as all transfers do, without pairing them.
+
+    Where a day, amount and reference has a payer and a receiver, all its
+    accounts are connected, so each is linked to the smallest of them. That is
+    one link per account, however many accounts share the reference.
+    """
+    sides = paid.withColumn("paid", F.lit(True)).unionByName(received.withColumn("paid", F.lit(False)))
+    hubs = (
+        sides.groupBy(*TRANSFER_KEY)
+        .agg(F.min("account_id").alias("dst"), F.bool_or("paid").alias("_out"), F.bool_and("paid").alias("_only_out"))
+        .where(F.col("_out") & ~F.col("_only_out"))
     )
-    pairs = paid.join(received, ["day", "amount", "reference"]).where(F.col("from_account") != F.col("to_account"))
-    return pairs.select("from_account", "to_account", "day", "amount", "reference").distinct()
+    links = sides.join(hubs, TRANSFER_KEY).select(F.col("account_id").alias("src"), "dst")
+    return links.where("src != dst").distinct()
 
 
 def linked_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts connected through chains of transfers, with their group and its size."""
-    edges = cross_account_transfers(spark, tables_dir).select(
-        F.col("from_account").alias("src"), F.col("to_account").alias("dst")
-    ).distinct()
-    components = connected_components(edges)
+    components = connected_components(transfer_links(*_payments_and_receipts(spark, tables_dir)))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return components.join(sizes, "component").select(
         F.col("vertex").alias("account_id"), F.col("component").alias("group_id"), "group_size"

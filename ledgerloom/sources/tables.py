@@ -8,29 +8,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+EXPORT_TASKS = "spark.ledgerloom.exportTasks"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of the tables folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_input(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread a scan that yields fewer tasks than the cluster has cores.
+def statement_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement files as delivered: one row per file with its whole text.
 
-    A small table stored as one or two Parquet row groups is read by one or two
-    tasks, and every per-line operator then runs in those tasks only. Spreading
-    it by a unique key costs one shuffle of a small input. A large table
-    already has many splits and is left as it is, so nothing is shuffled.
+    The scan has a task for each split of the Parquet files. Where a small
+    table has too few splits to use all cores, the session setting
+    ``spark.ledgerloom.exportTasks`` names a number of tasks to spread the
+    files over; that costs a shuffle of the text.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
-def statement_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Statement files as delivered: one row per file with its whole text."""
-    return spread_small_input(read_table(spark, tables_dir, "statement_exports"), "export_id")
+    exports = read_table(spark, tables_dir, "statement_exports")
+    tasks = spark.conf.get(EXPORT_TASKS, None)
+    return exports.repartition(int(tasks), "export_id") if tasks else exports
 
 
 def bank_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -169,25 +169,30 @@ def start_account_daily_totals(
 def start_first_seen(
     spark: SparkSession, landing: str, target: str, checkpoint: str, available_now: bool = True, files_per_batch=None
 ) -> StreamingQuery:
-    """Track, per account transaction, the earliest delivery that shows it.
-
-    The state per account and signature is the smallest (delivered_at,
-    export_id, line_no) seen so far, so files arriving in any order give the
-    same answer and a repeat never replaces the first sighting.
+    """Report each account transaction once, in the batch that first shows it.
+
+    Of several sightings in that batch the earliest delivery is reported. The
+    state keeps the first and the last batch of every signature; a repeat in an
+    overlapping or re-delivered file moves only the last one and raises
+    nothing, also after a restart. ``current_timestamp`` is fixed within a
+    batch and kept in the checkpoint, so it tells batches apart, replays
+    included.
     """
     exports = read_arrivals(spark, landing, files_per_batch).where(F.col("account_id").isNotNull())
-    rows = transactions_of(exports)
-    first = rows.groupBy("account_id", *SIGNATURE).agg(
-        F.min(F.struct("delivered_at", "export_id", "line_no")).alias("first")
+    rows = transactions_of(exports).withColumn("_batch", F.current_timestamp())
+    seen = rows.groupBy("account_id", *SIGNATURE).agg(
+        F.min(F.struct("delivered_at", "export_id", "line_no")).alias("first"),
+        F.min("_batch").alias("_first_batch"),
+        F.max("_batch").alias("_last_batch"),
     )
-    flat = first.select(
+    reports = seen.where(F.col("_first_batch") == F.col("_last_batch")).select(
         "account_id",
         *SIGNATURE,
         F.col("first.export_id").alias("first_export_id"),
         F.col("first.line_no").alias("first_line_no"),
         F.col("first.delivered_at").alias("first_delivered_at"),
     )
-    stream = flat.writeStream.outputMode("update").foreachBatch(_batch_writer({"changes": lambda b: b}, target))
+    stream = reports.writeStream.outputMode("update").foreachBatch(_batch_writer({"reports": lambda b: b}, target))
     return _run(stream, checkpoint, available_now)
 
 
@@ -208,22 +213,3 @@ def read_latest(spark: SparkSession, folder: str, schema: str, keys: list[str])
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
-
-
-def start_first_seen_reports(
-    spark: SparkSession, landing: str, target: str, checkpoint: str, available_now: bool = True, files_per_batch=None
-) -> StreamingQuery:
-    """Report each account transaction once, when a file first shows it.
-
-    The seen signatures are the query's state, kept in its checkpoint, so a
-    repeat in an overlapping or re-delivered file raises nothing, also after a
-    restart. Which of several same-batch sightings is reported is left open;
-    ``start_first_seen`` keeps the exact earliest delivery.
-    """
-    exports = read_arrivals(spark, landing, files_per_batch).where(F.col("account_id").isNotNull())
-    rows = transactions_of(exports).select(
-        "account_id", *SIGNATURE, "export_id", "line_no", "delivered_at"
-    )
-    reports = rows.dropDuplicates(["account_id", *SIGNATURE])
-    stream = reports.writeStream.foreachBatch(_batch_writer({"reports": lambda b: b}, target))
-    return _run(stream, checkpoint, available_now)

@@ -3,6 +3,7 @@ stated tolerances or held-out accuracy."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.graphs import connected_components
+from ledgerloom.operators.quantiles import exact_amount_quantiles
 from ledgerloom.operators.sketches import misra_gries
 from ledgerloom.plans import approx, deliveries, models, transfers
 from ledgerloom.plans.common import transactions
@@ -276,3 +278,26 @@ def test_quoted_load_matches_a_plain_reader(spark, tiny):
         for r in loads.statement_ingest_quoted_csv(spark, tiny).collect()
     }
     assert got == expected
+
+
+def test_amount_quantiles_follow_one_rule_for_every_size(spark):
+    # Made-up payments; account n has n of them, from cents to very large amounts.
+    sizes = [1, 2, 19, 199, 201, 10_000]
+    paid = {n: [round(0.37 * ((i * 7919) % n) ** 1.5 + 0.01, 2) for i in range(n)] for n in sizes}
+    rows = spark.createDataFrame([(n, v) for n, values in paid.items() for v in values], "a long, v double")
+    got = {r.a: r for r in exact_amount_quantiles(rows, ["a"], "v", [0.5, 0.9, 0.99]).collect()}
+    for n, values in paid.items():
+        values.sort()
+        expected = [values[min(max(math.floor(q * n + 0.5), 1), n) - 1] for q in (0.5, 0.9, 0.99)]
+        assert [got[n].q0_5, got[n].q0_9, got[n].q0_99] == expected and got[n]._n == n
+
+
+def test_transfer_links_need_one_link_per_account(spark):
+    # Made-up transfers: 300 payers and 200 receivers share a reference, one account pays itself, one has no receiver.
+    day = dt.date(2024, 1, 1)
+    paid = [(i, day, 5.0, "shared") for i in range(300)] + [(900, day, 1.0, "self"), (901, day, 2.0, "unmatched")]
+    received = [(i, day, 5.0, "shared") for i in range(250, 450)] + [(900, day, 1.0, "self")]
+    schema = "account_id long, day date, amount double, reference string"
+    links = transfers.transfer_links(spark.createDataFrame(paid, schema), spark.createDataFrame(received, schema))
+    found = [(r.src, r.dst) for r in links.collect()]
+    assert sorted(found) == [(i, 0) for i in range(1, 450)]

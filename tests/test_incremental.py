@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import incremental
@@ -52,10 +54,8 @@ def test_incremental_load_survives_a_failed_run(spark, tmp_path):
     failing = all_exports.withColumn(
         "content", F.when(F.col("export_id") == 4, F.raise_error(F.lit("stopped"))).otherwise(F.col("content"))
     )
-    try:
+    with pytest.raises(PySparkException, match="stopped"):
         incremental.ingest_new_exports(spark, failing, table)
-    except Exception:
-        pass
     incremental.ingest_new_exports(spark, all_exports, table)
     incremental.ingest_new_exports(spark, all_exports, table)
     assert _rows(incremental.read_incremental_transactions(spark, table)) == [
@@ -97,16 +97,19 @@ def test_first_seen_reports_raise_each_transaction_once(spark, tmp_path):
     landing, target, checkpoint = (str(tmp_path / p) for p in ("landing", "out", "checkpoint"))
     exports = exports_frame(spark, EXPORTS)
     exports.where(F.col("export_id") == 1).coalesce(1).write.parquet(landing, mode="append")
-    streams.start_first_seen_reports(spark, landing, target, checkpoint).awaitTermination()
+    streams.start_first_seen(spark, landing, target, checkpoint).awaitTermination()
     # The re-delivery repeats "rent" on 01/01/24; only "fix" and February are new.
     exports.where(F.col("export_id").isin(2, 3)).coalesce(1).write.parquet(landing, mode="append")
-    streams.start_first_seen_reports(spark, landing, target, checkpoint).awaitTermination()
+    streams.start_first_seen(spark, landing, target, checkpoint).awaitTermination()
+    # Everything is delivered again: nothing is new.
+    exports.coalesce(1).write.parquet(landing, mode="append")
+    streams.start_first_seen(spark, landing, target, checkpoint).awaitTermination()
     schema = (
         "account_id bigint, date string, transaction_type string, amount_received double, amount_paid double, "
-        "reference string, export_id bigint, line_no int, delivered_at timestamp"
+        "reference string, first_export_id bigint, first_line_no int, first_delivered_at timestamp"
     )
     reported = sorted(
-        (r.date, r.transaction_type, r.export_id)
+        (r.date, r.transaction_type, r.first_export_id)
         for r in streams.read_batches(spark, f"{target}/reports", schema).collect()
     )
     assert reported == [("01/01/24", "rent", 1), ("01/02/24", "rent", 3), ("02/01/24", "pay", 1), ("03/01/24", "fix", 2)]
