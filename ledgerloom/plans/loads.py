@@ -1,8 +1,7 @@
 """Loads that write the transactions table and its quarantine.
 
-Every load parses each file once. Parsed lines are persisted so the
-transactions table and the quarantine table come from one parse; if an
-executor is lost, Spark recomputes the missing blocks from the source.
+Every load parses each file once: transactions and quarantined lines leave in
+the same write, in folders of their own.
 Tables are written with Spark's committers into a new version folder per
 run: a job that fails leaves no committed version, and a rerun's committed
 version replaces the previous one for readers without appending to it or
@@ -11,7 +10,6 @@ deleting it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from ledgerloom.functions.text import (
     quoted_line_fields,
 )
 from ledgerloom.operators.statements import data_lines, first_rejected_line, parse_accepted
-from ledgerloom.plans.common import QUARANTINE_COLUMNS, TRANSACTION_COLUMNS, lines_of
+from ledgerloom.plans.common import QUARANTINE_COLUMNS, TRANSACTION_COLUMNS, lines_of, materialize
 from ledgerloom.sources.storage import new_version, table_path
 from ledgerloom.sources.tables import statement_exports
 
@@ -32,14 +30,8 @@ TRANSACTIONS_SCHEMA = (
     "export_id bigint, line_no int, account_id bigint, date string, transaction_type string, "
     "amount_received double, amount_paid double"
 )
-
-
-def _classified(exports: DataFrame, fields: Column | None = None, accepted: Column | None = None) -> DataFrame:
-    data = data_lines(lines_of(exports))
-    ok = accepted if accepted is not None else is_accepted_line(F.col("line"))
-    return data.withColumn("_accepted", ok) if fields is None else data.withColumns(
-        {"_fields": fields, "_accepted": ok}
-    )
+QUARANTINE_SCHEMA = "export_id bigint, line_no int, account_id bigint, line string"
+ACCEPTED, REJECTED = "accepted", "rejected"
 
 
 def write_transactions(
@@ -49,71 +41,75 @@ def write_transactions(
     quoted: bool = False,
     extra: dict[str, Column] | None = None,
     partition_by: list[str] | None = None,
-) -> tuple[str, str]:
-    """Parse exports and write a new version of the named transactions and quarantine tables.
+) -> str:
+    """Parse exports and write a new version of the named table; returns its folder.
 
-    Returns the folders of the two new versions. With ``quoted`` the lines are
-    cut by standard CSV quoting instead of at every comma. ``extra`` adds
-    derived columns; ``partition_by`` lays the transactions out in one folder
-    per value.
+    One write holds both the transactions (``status=accepted``) and the lines
+    too short to be one (``status=rejected``). With ``quoted`` the lines are cut
+    by standard CSV quoting instead of at every comma. ``extra`` adds derived
+    columns; ``partition_by`` lays the transactions out in one folder per value.
     """
-    transactions_path = new_version(table_path(spark, name))
-    quarantine_path = new_version(table_path(spark, f"{name}_quarantine"))
+    partition_by = partition_by or []
+    data = data_lines(lines_of(exports))
+    fields, accepted = None, is_accepted_line(F.col("line"))
     if quoted:
-        fields = quoted_line_fields(F.col("line"))
-        classified = _classified(exports, fields, is_accepted_fields(F.col("_fields")))
-        parts = F.col("_fields")
-    else:
-        classified = _classified(exports)
-        parts = None
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = parse_accepted(classified.where(F.col("_accepted")), parts)
-        columns = list(TRANSACTION_COLUMNS) + list((extra or {}).keys())
-        rows = accepted.withColumns(extra or {}).select(*columns)
-        writer_rows = rows
-        if partition_by:
-            # Range partitioning keeps tasks balanced however uneven the
-            # partition values are, and sorting by account inside each file
-            # lets readers skip row groups of other accounts.
-            writer_rows = rows.repartitionByRange(*partition_by, "account_id").sortWithinPartitions(
-                *partition_by, "account_id"
-            )
-        writer = writer_rows.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(transactions_path)
-        quarantine = classified.where(~F.col("_accepted")).select(*QUARANTINE_COLUMNS)
-        quarantine.write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
-    return transactions_path, quarantine_path
+        data = data.withColumn("_fields", quoted_line_fields(F.col("line")))
+        fields, accepted = F.col("_fields"), is_accepted_fields(F.col("_fields"))
+    data = data.withColumn("status", F.when(accepted, ACCEPTED).otherwise(REJECTED))
+    parsed = parse_accepted(data, fields).withColumns(extra or {})
+    values = [c for c in [*TRANSACTION_COLUMNS, *(extra or {})] if c not in QUARANTINE_COLUMNS]
+    rows = parsed.select(
+        "export_id",
+        "line_no",
+        "account_id",
+        *[F.when(F.col("status") == ACCEPTED, F.col(c)).alias(c) for c in values],
+        F.when(F.col("status") == REJECTED, F.col("line")).alias("line"),
+        "status",
+    )
+    if partition_by:
+        # Ranges are found in a first pass over the rows, so these are saved once.
+        # File and line split a busy account's month over many tasks; sorting by
+        # account lets readers skip row groups of other accounts.
+        order = ["status", *partition_by, "account_id", "export_id", "line_no"]
+        rows = materialize(rows).repartitionByRange(*order).sortWithinPartitions(*order)
+    target = new_version(table_path(spark, name))
+    rows.write.mode("errorifexists").partitionBy("status", *partition_by).parquet(target)
+    return target
+
+
+def read_transactions(spark: SparkSession, version: str, extra: str = "") -> DataFrame:
+    """The transactions of a written version; ``extra`` names further columns as ``, name type``."""
+    rows = spark.read.schema(f"{TRANSACTIONS_SCHEMA}{extra}, status string").parquet(version)
+    return rows.where(F.col("status") == ACCEPTED).drop("status")
+
+
+def read_quarantine(spark: SparkSession, version: str) -> DataFrame:
+    """The lines of a written version that were too short to be a transaction."""
+    rows = spark.read.schema(f"{QUARANTINE_SCHEMA}, status string").parquet(version)
+    return rows.where(F.col("status") == REJECTED).drop("status")
 
 
 def statement_ingest_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all transactions with file and line to a table; short lines to quarantine."""
-    target, _ = write_transactions(spark, statement_exports(spark, tables_dir), "transactions")
-    return spark.read.schema(TRANSACTIONS_SCHEMA).parquet(target)
+    return read_transactions(spark, write_transactions(spark, statement_exports(spark, tables_dir), "transactions"))
 
 
 def statement_ingest_quoted_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Like the transactions table, but reading quoted fields by standard CSV rules."""
-    target, _ = write_transactions(spark, statement_exports(spark, tables_dir), "transactions_quoted", quoted=True)
-    return spark.read.schema(TRANSACTIONS_SCHEMA).parquet(target)
+    exports = statement_exports(spark, tables_dir)
+    return read_transactions(spark, write_transactions(spark, exports, "transactions_quoted", quoted=True))
 
 
 def statement_ingest_partitioned_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write transactions laid out in one folder per transaction month."""
-    target, _ = write_transactions(
+    target = write_transactions(
         spark,
         statement_exports(spark, tables_dir),
         "transactions_by_month",
         extra={"month": month_text(F.col("day"))},
         partition_by=["month"],
     )
-    schema = TRANSACTIONS_SCHEMA + ", month string"
-    read = spark.read.schema(schema).parquet(target)
-    return read.select(
+    return read_transactions(spark, target, ", month string").select(
         "export_id",
         "line_no",
         "account_id",

@@ -17,7 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.accounts import variant_key
+from ledgerloom.functions.text import statement_day
+from ledgerloom.plans.accounts import account_transactions_deduplicated, variant_key
 from ledgerloom.plans.common import dated_account_transactions, materialize, transactions
 
 # Keywords that mark a spending category, in Hebrew and English, matched as
@@ -218,11 +219,14 @@ def account_spend_forecast(spark: SparkSession, tables_dir: str, smoothing: floa
 
     Months without payments count as zero between the account's first and last
     month of activity. The forecast is the exponentially weighted mean of the
-    monthly totals, the most recent month weighing most.
+    monthly totals, the most recent month weighing most. A transaction that
+    several files repeat counts once.
     """
-    rows = dated_account_transactions(spark, tables_dir).where(_finite(F.col("amount_paid")))
-    monthly = rows.groupBy("account_id", F.trunc("day", "month").alias("month")).agg(
-        F.sum("amount_paid").alias("paid")
+    rows = account_transactions_deduplicated(spark, tables_dir).withColumn("day", statement_day(F.col("date")))
+    monthly = (
+        rows.where(F.col("day").isNotNull() & _finite(F.col("amount_paid")))
+        .groupBy("account_id", F.trunc("day", "month").alias("month"))
+        .agg(F.sum(F.col("amount_paid") * F.col("copies")).alias("paid"))
     )
     spans = monthly.groupBy("account_id").agg(F.min("month").alias("first"), F.max("month").alias("last"))
     calendar = spans.select(
@@ -249,54 +253,55 @@ def payment_anomaly_scores(spark: SparkSession, tables_dir: str, accuracy: int =
     """Score each payment for how unusual it is for its account.
 
     * amount_score: distance of log(amount) from the account's median in
-      robust standard deviations (median absolute deviation times 1.4826);
+      robust standard deviations (median absolute deviation times 1.4826; where
+      most payments are equal and that is 0, mean absolute deviation times
+      1.2533); 0 where all payments are equal;
     * type_score: 1 minus the share of the account's payments with this type;
     * timing_score: 1 minus the share of the account's payments on this weekday.
 
-    score adds the three, with the amount score capped at 10.
+    score adds the three. A payment that several files repeat counts once;
+    ``copies`` says how often a single file has it, and ``export_id`` and
+    ``line_no`` where it is first.
     """
     paid = F.col("amount_paid")
-    rows = materialize(
+    signature = ["account_id", "date", "transaction_type", "amount_received", "amount_paid", "reference"]
+    per_file = (
         dated_account_transactions(spark, tables_dir)
         .where((paid > 0) & _finite(paid))
-        .select(
-            "export_id",
-            "line_no",
-            "account_id",
-            "day",
-            "transaction_type",
-            "amount_paid",
-            F.log(paid).alias("_log"),
-            F.dayofweek("day").alias("_weekday"),
-        )
+        .groupBy(*signature, "day", "export_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("line_no"))
+    )
+    rows = materialize(
+        per_file.groupBy(*signature, "day")
+        .agg(F.max("n").cast("int").alias("copies"), F.min(F.struct("export_id", "line_no")).alias("first"))
+        .withColumns({"_log": F.log(paid), "_weekday": F.dayofweek("day")})
     )
-    medians = rows.groupBy("account_id").agg(
+    # A sketch has no weights, so a payment is repeated for each copy in its file.
+    each = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    medians = each.groupBy("account_id").agg(
         F.percentile_approx("_log", 0.5, accuracy).alias("_median"), F.count(F.lit(1)).alias("_payments")
     )
-    with_median = rows.join(medians, "account_id")
-    spread = with_median.groupBy("account_id").agg(
-        F.percentile_approx(F.abs(F.col("_log") - F.col("_median")), 0.5, accuracy).alias("_mad")
+    distance = F.abs(F.col("_log") - F.col("_median"))
+    spread = each.join(medians, "account_id").groupBy("account_id").agg(
+        F.percentile_approx(distance, 0.5, accuracy).alias("_mad"), F.avg(distance).alias("_mean_distance")
     )
-    types = rows.groupBy("account_id", "transaction_type").agg(F.count(F.lit(1)).alias("_type_n"))
-    weekdays = rows.groupBy("account_id", "_weekday").agg(F.count(F.lit(1)).alias("_weekday_n"))
+    types = rows.groupBy("account_id", "transaction_type").agg(F.sum("copies").alias("_type_n"))
+    weekdays = rows.groupBy("account_id", "_weekday").agg(F.sum("copies").alias("_weekday_n"))
     scored = (
-        with_median.join(spread, "account_id")
+        rows.join(medians.join(spread, "account_id"), "account_id")
         .join(types, ["account_id", "transaction_type"])
         .join(weekdays, ["account_id", "_weekday"])
     )
-    robust_sd = F.greatest(F.col("_mad") * F.lit(1.4826), F.lit(1e-9))
-    amount_score = F.abs(F.col("_log") - F.col("_median")) / robust_sd
-    type_score = F.lit(1.0) - F.col("_type_n") / F.col("_payments")
-    timing_score = F.lit(1.0) - F.col("_weekday_n") / F.col("_payments")
+    robust_sd = F.when(F.col("_mad") > 0, F.col("_mad") * 1.4826).otherwise(F.col("_mean_distance") * 1.2533)
     return scored.select(
-        "export_id",
-        "line_no",
+        "first.export_id",
+        "first.line_no",
         "account_id",
         "day",
         "transaction_type",
         "amount_paid",
-        amount_score.alias("amount_score"),
-        type_score.alias("type_score"),
-        timing_score.alias("timing_score"),
-        (F.least(amount_score, F.lit(10.0)) + type_score + timing_score).alias("score"),
-    )
+        "copies",
+        F.when(robust_sd > 0, distance / robust_sd).otherwise(0.0).alias("amount_score"),
+        (1 - F.col("_type_n") / F.col("_payments")).alias("type_score"),
+        (1 - F.col("_weekday_n") / F.col("_payments")).alias("timing_score"),
+    ).withColumn("score", F.col("amount_score") + F.col("type_score") + F.col("timing_score"))

@@ -17,6 +17,7 @@ from ledgerloom.operators.sketches import misra_gries
 from ledgerloom.plans import approx, deliveries, models, transfers
 from ledgerloom.plans.common import transactions
 from ledgerloom.plans.plain_sql import TRANSACTIONS_TABLE_SQL
+from tests.helpers import exports_frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -158,14 +159,25 @@ def test_merchant_names_round_trip(spark, tiny):
         assert " ".join(parts).split() == row.transaction_type.split()
 
 
+def _payments_once(spark, folder) -> Counter:
+    """(account, day, type, paid) and how often each was paid, by brute force: repeats count within a file only."""
+    rows = transactions(spark, folder).where("account_id is not null and day is not null")
+    columns = ["export_id", "account_id", "day", "transaction_type", "amount_paid", "amount_received", "date", "reference"]
+    per_file = Counter(tuple(map(str, r[:1])) + tuple(r[1:]) for r in rows.select(*columns).collect())
+    most = defaultdict(int)
+    for (_, *signature), n in per_file.items():
+        most[tuple(signature)] = max(most[tuple(signature)], n)
+    found = Counter()
+    for (account, day, kind, paid, *_), n in most.items():
+        if math.isfinite(paid):
+            found[account, day, kind, paid] += n
+    return found
+
+
 def test_spend_forecast_matches_brute_force(spark, small):
-    rows = transactions(spark, small).where(
-        F.col("account_id").isNotNull() & F.col("day").isNotNull() & ~F.isnan("amount_paid")
-        & (F.abs("amount_paid") != float("inf"))
-    )
     monthly = defaultdict(lambda: defaultdict(float))
-    for r in rows.select("account_id", "day", "amount_paid").collect():
-        monthly[r.account_id][(r.day.year, r.day.month)] += r.amount_paid
+    for (account, day, _, paid), n in _payments_once(spark, small).items():
+        monthly[account][(day.year, day.month)] += paid * n
     got = {r.account_id: r for r in models.account_spend_forecast(spark, small).collect()}
     assert set(got) == set(monthly)
     for account, by_month in monthly.items():
@@ -193,14 +205,32 @@ def test_category_model_holds_out_well(spark, small):
 
 def test_anomaly_scores_type_and_timing_parts(spark, tiny):
     scored = models.payment_anomaly_scores(spark, tiny).collect()
-    per_account = Counter(r.account_id for r in scored)
-    per_type = Counter((r.account_id, r.transaction_type) for r in scored)
-    per_weekday = Counter((r.account_id, r.day.isoweekday()) for r in scored)
+    payments = Counter({key: n for key, n in _payments_once(spark, tiny).items() if key[3] > 0})
+    per_account, per_type, per_weekday, got = Counter(), Counter(), Counter(), Counter()
+    for (account, day, kind, _), n in payments.items():
+        per_account[account] += n
+        per_type[account, kind] += n
+        per_weekday[account, day.isoweekday()] += n
     for r in scored:
         n = per_account[r.account_id]
-        assert math.isclose(r.type_score, 1 - per_type[(r.account_id, r.transaction_type)] / n)
-        assert math.isclose(r.timing_score, 1 - per_weekday[(r.account_id, r.day.isoweekday())] / n)
-        assert r.amount_score >= 0
+        got[r.account_id, r.day, r.transaction_type, r.amount_paid] += r.copies
+        assert math.isclose(r.type_score, 1 - per_type[r.account_id, r.transaction_type] / n, abs_tol=1e-12)
+        assert math.isclose(r.timing_score, 1 - per_weekday[r.account_id, r.day.isoweekday()] / n, abs_tol=1e-12)
+    assert got == payments
+
+
+def test_delivering_a_file_again_changes_no_forecast_and_no_score(spark, tmp_path):
+    # Made-up payments: mostly equal ones, a larger one and a huge one.
+    lines = [f"{d:02}/01/24,,rent,,100,,{d}" for d in range(1, 10)] + ["10/01/24,,car,,9000,,10", "11/02/24,,gold,,9e9,,11"]
+    content = "date,value_date,type,credit,debit,balance,ref\n" + "\n".join(lines) + "\n"
+    once, twice = (
+        write_tables(spark, str(tmp_path / str(n)), statement_exports=exports_frame(spark, [(i, content) for i in range(n)]))
+        for n in (1, 2)
+    )
+    for query in (models.account_spend_forecast, models.payment_anomaly_scores):
+        assert sorted(map(tuple, query(spark, once).collect())) == sorted(map(tuple, query(spark, twice).collect()))
+    score = {r.transaction_type: r.amount_score for r in models.payment_anomaly_scores(spark, once).collect()}
+    assert score["rent"] == 0 < score["car"] < score["gold"] < 100
 
 
 def test_type_clusters_cover_every_type(spark, tiny):

@@ -20,12 +20,13 @@ def test_month_folders_and_reruns(spark, tmp_path):
     second = sorted(tuple(r) for r in loads.statement_ingest_partitioned_by_month(spark, folder).collect())
     assert first == second and len(first) == 4
     version = latest_version(spark, table_path(spark, "transactions_by_month"))
-    months = sorted(name for name in os.listdir(version.replace("file:", "")) if name.startswith("month="))
+    folder = f"{version}/status=accepted"
+    months = sorted(name for name in os.listdir(folder.replace("file:", "")) if name.startswith("month="))
     assert months == ["month=2024-01", "month=2024-02", "month=__HIVE_DEFAULT_PARTITION__"]
-    january = spark.read.parquet(f"{version}/month=2024-01").collect()
+    january = spark.read.parquet(f"{folder}/month=2024-01").collect()
     assert sorted(r.transaction_type for r in january) == ["a", "b"]
-    quarantine = latest_version(spark, table_path(spark, "transactions_by_month_quarantine"))
-    assert [(r.export_id, r.line_no, r.line) for r in spark.read.parquet(quarantine).collect()] == [(1, 6, "x,y")]
+    quarantine = loads.read_quarantine(spark, version)
+    assert [(r.export_id, r.line_no, r.line) for r in quarantine.collect()] == [(1, 6, "x,y")]
 
 
 def test_table_rerun_does_not_double(spark, tmp_path):
@@ -43,3 +44,19 @@ def test_per_file_load_lists_rejected_files(spark, tmp_path):
     assert rows == [(2, 2, "d")]
     listed = latest_version(spark, table_path(spark, "rejected_files"))
     assert [tuple(r) for r in spark.read.parquet(listed).collect()] == [(1, 6)]
+
+
+def test_load_without_files_or_lines(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path), statement_exports=exports_frame(spark, [(1, ""), (2, None)]))
+    assert loads.statement_ingest_to_table(spark, folder).collect() == []
+    assert loads.statement_ingest_partitioned_by_month(spark, folder).collect() == []
+
+
+def test_text_after_a_closing_quote_is_kept(spark, tmp_path):
+    # Made-up fields; U+2028 and U+0085 are no line ends here.
+    content = HEADER + '\n01/01/24,,"a,b"\u2028c,1,,,1\n02/01/24,,"d"\u0085e,,2,,2\nx\n'
+    folder = write_tables(spark, str(tmp_path), statement_exports=exports_frame(spark, [(1, content)]))
+    found = loads.statement_ingest_quoted_csv(spark, folder).orderBy("line_no").collect()
+    assert [(r.transaction_type, r.amount_received) for r in found] == [("a,b\u2028c", 1.0), ("d\u0085e", 0.0)]
+    rejected = loads.read_quarantine(spark, latest_version(spark, table_path(spark, "transactions_quoted")))
+    assert [(r.line_no, r.line) for r in rejected.collect()] == [(4, "x")]
