@@ -9,10 +9,11 @@ variety of the data, not its volume.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, NGram, Normalizer, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from ledgerloom.plans.accounts import account_transactions_deduplicated, variant
 from ledgerloom.plans.common import dated_account_transactions, materialize, transactions
 
 # Keywords that mark a spending category, in Hebrew and English, matched as
-# whole words (or word starts for Hebrew construct forms) in the lower-cased
-# transaction type. The first matching rule wins.
+# whole words in the lower-cased transaction type; a Hebrew word may carry a
+# prefix letter. The first matching rule wins.
 CATEGORY_KEYWORDS = [
     ("salary", ["משכורת", "salary", "payroll"]),
     ("housing", ["משכנתא", "ארנונה", "שכר דירה", "mortgage", "rent"]),
@@ -36,17 +37,33 @@ CATEGORY_KEYWORDS = [
     ("loan", ["הלוואה", "loan"]),
     ("card", ["כרטיס אשראי", "card purchase", "pos"]),
     ("groceries", ["סופר", "מאפיית", "market", "supermarket", "grocery", "bakery"]),
+    ("eating_out", ["קפה", "מסעדת", "café", "cafe", "restaurant"]),
+    ("car", ["מוסך", "garage"]),
+    ("shopping", ["חנות", "store", "shop", "online"]),
     ("pharmacy", ["פארם", "pharm", "pharmacy"]),
     ("income", ["dividend", "refund", "החזר", "קצבה", "הפקדת", "deposit"]),
     ("standing_order", ["הוראת קבע", "standing order", "direct debit"]),
     ("transfer", ["העברה", "transfer"]),
 ]
 
+# Wording that names a kind of transaction; a merchant or counterparty may follow it.
+OPENINGS = [
+    "ATM withdrawal", "card purchase", "cash deposit", "cheque paid", "direct debit", "dividend", "interest",
+    "loan repayment", "online payment", "POS", "refund", "salary", "service fee", "standing order",
+    "transfer from", "transfer in", "transfer out", "transfer to",
+    "ארנונה", "הוראת קבע", "החזר מס", "הפקדת שיק", "העברה לחשבון אחר", "העברה מחשבון אחר", "חיוב ביטוח",
+    "חיוב ריבית", "חשמל", "משיכה מכספומט", "משכורת", "עמלת העברה", "עמלת ניהול חשבון", "קצבה", "ריבית זכות",
+    "תשלום כרטיס אשראי", "תשלום מס", "תשלום משכנתא",
+]
+
+# Words that banks add to describe a booking; two in a row are no name.
+BOOKING_WORDS = ["batch", "invoice", "payment", "reference", "settlement", "חשבונית", "ספק", "עבור", "תשלום"]
+
 
 def _keyword_category(key: Column) -> Column:
     rule = None
     for category, words in CATEGORY_KEYWORDS:
-        pattern = "(^|\\s)(" + "|".join(words) + ")(\\s|$)"
+        pattern = "(^|\\s)(" + "|".join(f"[ובהלכמש]?{w}" if w[0] >= "א" else w for w in words) + ")(\\s|$)"
         test = key.rlike(pattern)
         rule = F.when(test, F.lit(category)) if rule is None else rule.when(test, F.lit(category))
     return rule
@@ -110,21 +127,25 @@ def predict_categories(model, patterns: DataFrame) -> DataFrame:
     )
 
 
-def transaction_category_model(spark: SparkSession, tables_dir: str, max_iter: int = 30) -> DataFrame:
+def transaction_category_model(
+    spark: SparkSession, tables_dir: str, max_iter: int = 30, min_confidence: float = 0.5
+) -> DataFrame:
     """A spending category per transaction, from keyword rules and a classifier.
 
     Keyword rules label the types they recognise; a multinomial logistic
     regression over hashed words of the type, the direction and the size of
     the amount learns from those labels and assigns a category to the rest.
+    Where the model is less sure than ``min_confidence``, the category is
+    ``other``.
     """
     rows = _amount_pattern(transactions(spark, tables_dir)).withColumn("key", variant_key(F.col("transaction_type")))
-    patterns = category_patterns(transactions(spark, tables_dir))
+    patterns = materialize(category_patterns(transactions(spark, tables_dir)))
     model = fit_category_model(patterns.where(F.col("rule").isNotNull()), max_iter)
     chosen = predict_categories(model, patterns).select(
         "key",
         "direction",
         "magnitude",
-        F.coalesce(F.col("rule"), F.col("predicted")).alias("category"),
+        F.coalesce("rule", F.when(F.col("confidence") >= min_confidence, F.col("predicted")), F.lit("other")).alias("category"),
         F.when(F.col("rule").isNotNull(), F.lit("rule")).otherwise(F.lit("model")).alias("source"),
         "confidence",
     )
@@ -133,84 +154,70 @@ def transaction_category_model(spark: SparkSession, tables_dir: str, max_iter: i
     )
 
 
-def merchant_name_extraction(
-    spark: SparkSession, tables_dir: str, max_prefix_words: int = 3, min_types: int = 3, min_accounts: int = 3
-) -> DataFrame:
-    """Split each distinct transaction type into generic wording and a merchant name.
+def with_merchant(types: DataFrame, openings: Sequence[str] = OPENINGS) -> DataFrame:
+    """Add ``generic_part`` and ``merchant_name``, each null where a transaction type has none.
 
-    A word prefix is generic wording when it starts at least ``min_types``
-    distinct types used by at least ``min_accounts`` accounts (such as "card
-    purchase" or "העברה לחשבון אחר"). The merchant is what follows the longest
-    generic prefix; a type with no remainder is all generic wording.
+    Quotes around names, direction marks and unusual spaces are removed first.
+    ``generic_part`` is the longest of ``openings`` that the text starts with;
+    the name is what follows, up to a second, quoted name or a run of booking
+    words such as "invoice batch settlement".
     """
-    rows = materialize(
-        transactions(spark, tables_dir).where(F.col("transaction_type") != "").select("transaction_type", "account_id")
-    )
-    types = rows.groupBy("transaction_type").agg(
-        F.count(F.lit(1)).alias("transactions"), F.count_distinct("account_id").alias("accounts")
-    )
-    words = types.withColumn("_words", F.split(F.col("transaction_type"), "\\s+"))
-    prefixes = words.select(
-        "transaction_type",
-        "accounts",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.least(F.size("_words"), F.lit(max_prefix_words))),
-                lambda k: F.struct(k.alias("k"), F.array_join(F.slice(F.col("_words"), 1, k), " ").alias("p")),
-            )
-        ).alias("_prefix"),
-    ).select("transaction_type", "_prefix.k", "_prefix.p")
-    account_of_type = rows.select("transaction_type", "account_id").distinct()
-    prefix_stats = (
-        prefixes.join(account_of_type, "transaction_type")
-        .groupBy("p")
-        .agg(F.count_distinct("transaction_type").alias("n_types"), F.count_distinct("account_id").alias("n_accounts"))
-        .where((F.col("n_types") >= min_types) & (F.col("n_accounts") >= min_accounts))
-    )
-    best = (
-        prefixes.join(prefix_stats.select("p"), "p")
-        .groupBy("transaction_type")
-        .agg(F.max_by("p", "k").alias("generic_part"), F.max("k").alias("_k"))
-    )
-    joined = words.join(best, "transaction_type", "left")
-    # A type with no generic prefix that names a known kind of transaction
-    # (salary, tax refund, POS...) is generic wording as a whole.
-    whole_generic = F.col("_k").isNull() & _keyword_category(variant_key(F.col("transaction_type"))).isNotNull()
-    taken = F.when(whole_generic, F.size("_words")).otherwise(F.coalesce(F.col("_k"), F.lit(0)))
-    remainder = F.array_join(F.slice(F.col("_words"), taken + 1, 1 << 20), " ")
-    return joined.select(
-        "transaction_type",
-        F.when(whole_generic, F.col("transaction_type")).otherwise(F.col("generic_part")).alias("generic_part"),
-        F.nullif(remainder, F.lit("")).alias("merchant_name"),
-        "transactions",
-        "accounts",
+    clean = F.regexp_replace("transaction_type", r"[\u200e\u200f\u202a-\u202e\u2066-\u2069]", "")
+    clean = F.regexp_replace(clean, r"\p{IsWhite_Space}+", " ")
+    # A quote inside a word, as in Hebrew abbreviations, belongs to it.
+    clean = F.btrim(clean, F.lit(' "'))
+    longest_first = "|".join(sorted(openings, key=len, reverse=True))
+    generic = F.regexp_extract(F.col("_clean"), rf"(?iu)^({longest_first})(?![^ \"])", 1)
+    booking = "|".join(BOOKING_WORDS)
+    name = F.btrim(F.substring(F.col("_clean"), F.length("generic_part") + 1, F.length("_clean")), F.lit(' "'))
+    name = F.regexp_replace(name, r'(?s) ".*$', "")
+    name = F.regexp_replace(name, rf"(?isu)(^| )({booking}) ({booking})( .*)?$", "")
+    return (
+        types.withColumn("_clean", clean)
+        .withColumn("generic_part", generic)
+        .withColumn("merchant_name", F.nullif(F.btrim(name, F.lit(' "')), F.lit("")))
+        .withColumn("generic_part", F.nullif("generic_part", F.lit("")))
+        .drop("_clean")
     )
 
 
-def transaction_type_clusters(spark: SparkSession, tables_dir: str, clusters: int = 24, seed: int = 7) -> DataFrame:
-    """Cluster distinct transaction types by their character trigrams (k-means over TF-IDF)."""
+def merchant_name_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split each distinct transaction type into generic wording and a merchant name."""
     types = (
         transactions(spark, tables_dir)
+        .where(F.col("transaction_type") != "")
         .groupBy("transaction_type")
-        .agg(F.count(F.lit(1)).alias("transactions"))
-        .withColumn("_chars", F.split(F.concat(F.lit(" "), variant_key(F.col("transaction_type")), F.lit(" ")), ""))
+        .agg(F.count(F.lit(1)).alias("transactions"), F.count_distinct("account_id").alias("accounts"))
     )
-    pipeline = Pipeline(
-        stages=[
-            NGram(n=3, inputCol="_chars", outputCol="_grams"),
-            HashingTF(inputCol="_grams", outputCol="_tf", numFeatures=1 << 14),
-            IDF(inputCol="_tf", outputCol="_tfidf"),
-            Normalizer(inputCol="_tfidf", outputCol="features"),
-            KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="cluster_id"),
-        ]
+    return with_merchant(types).select("transaction_type", "generic_part", "merchant_name", "transactions", "accounts")
+
+
+def payee_key(name: Column) -> Column:
+    """A name without case, punctuation and legal form, so that spellings of one payee agree."""
+    name = F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{N} ]", "")
+    return F.btrim(F.regexp_replace(name, r"( (ltd|inc|llc|בעמ))+ *$", ""))
+
+
+def transaction_type_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster distinct transaction types by payee, or by their wording where they name none.
+
+    There are as many clusters as payees and wordings. ``cluster_id`` is a hash
+    of the payee, so it stays the same when more data arrives; the label is the
+    commonest type of the cluster.
+    """
+    types = transactions(spark, tables_dir).groupBy("transaction_type").agg(F.count(F.lit(1)).alias("transactions"))
+    wording = F.struct(F.lit("wording"), payee_key(F.coalesce("generic_part", F.lit(""))))
+    payee = F.struct(F.lit("payee"), payee_key(F.col("merchant_name")))
+    cluster = F.when(F.col("merchant_name").isNull(), F.xxhash64(wording)).otherwise(F.xxhash64(payee))
+    assigned = materialize(
+        with_merchant(types).select("transaction_type", "transactions", cluster.alias("cluster_id"))
     )
-    assigned = pipeline.fit(types).transform(types).select("transaction_type", "transactions", "cluster_id")
     labels = assigned.groupBy("cluster_id").agg(
         F.max_by("transaction_type", F.struct("transactions", "transaction_type")).alias("cluster_label"),
         F.sum("transactions").alias("cluster_transactions"),
     )
     return assigned.join(labels, "cluster_id").select(
-        "transaction_type", F.col("cluster_id").cast("int"), "cluster_label", "transactions", "cluster_transactions"
+        "transaction_type", "cluster_id", "cluster_label", "transactions", "cluster_transactions"
     )
 
 

@@ -153,10 +153,49 @@ def test_linked_groups_match_union_find(spark, small):
     assert got == {a: (g, sizes[g]) for a, g in expected.items()}
 
 
-def test_merchant_names_round_trip(spark, tiny):
-    for row in models.merchant_name_extraction(spark, tiny).collect():
-        parts = [p for p in (row.generic_part, row.merchant_name) if p]
-        assert " ".join(parts).split() == row.transaction_type.split()
+# Made-up transaction types with the wording and the name that they hold.
+MERCHANTS = [
+    ("Nour Market", None, "Nour Market"),
+    ("Mimishi Pharm", None, "Mimishi Pharm"),
+    ("card purchase Nour Market", "card purchase", "Nour Market"),
+    ("CARD PURCHASE Nour Market", "CARD PURCHASE", "Nour Market"),
+    ("Milo Café", None, "Milo Café"),
+    ("card purchase Kave & Sons", "card purchase", "Kave & Sons"),
+    ("Nourze Ltd", None, "Nourze Ltd"),
+    ('"Kabo Store', None, "Kabo Store"),
+    ('""Kabo Store"""', None, "Kabo Store"),
+    ('"direct debit ""Kabo Store"""', "direct debit", "Kabo Store"),
+    ('"Milo Café ""Veka Pharm"""', None, "Milo Café"),
+    ("\u200fShiur Market", None, "Shiur Market"),
+    ("transfer\u00a0in Zega  Market ", "transfer in", "Zega Market"),
+    ("POS", "POS", None),
+    ("POS 24 Kiosk", "POS", "24 Kiosk"),
+    ("Posh Shoes", None, "Posh Shoes"),
+    ("salary", "salary", None),
+    ("service fee", "service fee", None),
+    ("ATM withdrawal", "ATM withdrawal", None),
+    ("Lotanno Online reference batch invoice", None, "Lotanno Online"),
+    ("transfer out settlement payment " + "batch " * 5000, "transfer out", None),
+    ("Rapid Payment", None, "Rapid Payment"),
+    ("Four Long Words Of Bakery", None, "Four Long Words Of Bakery"),
+    ("ריבית זכות", "ריבית זכות", None),
+    ("משכורת", "משכורת", None),
+    ("עמלת ניהול חשבון", "עמלת ניהול חשבון", None),
+    ("פארם נוףר", None, "פארם נוףר"),
+    ("קפה דבר", None, "קפה דבר"),
+    ("העברה לחשבון אחר", "העברה לחשבון אחר", None),
+    ("העברה לחשבון אחר סופר תמגל", "העברה לחשבון אחר", "סופר תמגל"),
+    ('"העברה לחשבון אחר ""חנות רןע"""', "העברה לחשבון אחר", "חנות רןע"),
+    ('מאפיית רן בע"מ', None, 'מאפיית רן בע"מ'),
+    ("חשמלאי דן", None, "חשמלאי דן"),
+    ("", None, None),
+]
+
+
+def test_merchant_names(spark):
+    types = spark.createDataFrame([(t,) for t, _, _ in MERCHANTS], "transaction_type string")
+    got = {r.transaction_type: (r.generic_part, r.merchant_name) for r in models.with_merchant(types).collect()}
+    assert got == {t: (generic, name) for t, generic, name in MERCHANTS}
 
 
 def _payments_once(spark, folder) -> Counter:
@@ -233,11 +272,28 @@ def test_delivering_a_file_again_changes_no_forecast_and_no_score(spark, tmp_pat
     assert score["rent"] == 0 < score["car"] < score["gold"] < 100
 
 
-def test_type_clusters_cover_every_type(spark, tiny):
-    got = models.transaction_type_clusters(spark, tiny, clusters=5).collect()
-    kinds = {r.transaction_type for r in transactions(spark, tiny).select("transaction_type").collect()}
-    assert {r.transaction_type for r in got} == kinds
-    assert len({r.cluster_id for r in got}) <= 5
+def test_type_clusters_follow_payees(spark, tmp_path):
+    # Made-up types: each inner list is one payee or one wording.
+    groups = [
+        ["Kagami Online", "card purchase Kagami Online", "KAGAMI  ONLINE", "Kagami Online Ltd."],
+        ["Relvike Online", "transfer out Relvike Online"],
+        ["salary", "Salary"],
+        ["transfer out"],
+    ]
+    lines = [f"01/01/24,,{kind},,1,,x" for group in groups for kind in group]
+    content = "date,value_date,type,credit,debit,balance,ref\n" + "\n".join(lines) + "\n"
+    folder = write_tables(spark, str(tmp_path), statement_exports=exports_frame(spark, [(1, content)]))
+    found = defaultdict(set)
+    for r in models.transaction_type_clusters(spark, folder).collect():
+        found[r.cluster_id].add(r.transaction_type)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
+
+
+def test_keywords_see_prefixed_words(spark):
+    # Made-up types.
+    kinds = {"משיכה מכספומט": "cash", "קפה דבר": "eating_out", "atm withdrawal": "cash", "מוסך רן": "car", "urmiga ltd": None}
+    rows = spark.createDataFrame([(k,) for k in kinds], "key string").withColumn("c", models._keyword_category(F.col("key")))
+    assert {r.key: r.c for r in rows.collect()} == kinds
 
 
 def test_category_model_labels_every_row(spark, tiny):
