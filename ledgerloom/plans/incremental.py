@@ -24,7 +24,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.common import QUARANTINE_COLUMNS, TRANSACTION_COLUMNS, rejected_of, transactions_of
+from ledgerloom.functions.text import is_accepted_line
+from ledgerloom.operators.statements import data_lines, parse_accepted
+from ledgerloom.plans.common import QUARANTINE_COLUMNS, TRANSACTION_COLUMNS, lines_of, materialize, transactions_of
 from ledgerloom.sources.storage import committed, new_version, subfolders
 
 TRANSACTIONS_SCHEMA = (
@@ -66,33 +68,21 @@ def ingest_new_exports(spark: SparkSession, exports: DataFrame, table: str) -> s
     """Append the exports not yet committed to the incremental table; return the batch folder."""
     folders = _batch_folders(spark, table)
     done = _kind(spark, table, "done", "export_id bigint")
-    new = exports.join(done, "export_id", "left_anti")
-    rows = transactions_of(new).select(*TRANSACTION_COLUMNS)
-    rejected = rejected_of(new).select(*QUARANTINE_COLUMNS)
-    typed_null = {
-        "date": "string",
-        "transaction_type": "string",
-        "amount_received": "double",
-        "amount_paid": "double",
-        "line": "string",
-    }
-
-    def shaped(df: DataFrame, kind: str) -> DataFrame:
-        cols = []
-        for name in ["export_id", "line_no", "account_id", *typed_null]:
-            if name in df.columns:
-                cols.append(F.col(name))
-            elif name == "line_no":
-                cols.append(F.lit(None).cast("int").alias(name))
-            elif name == "account_id":
-                cols.append(F.lit(None).cast("bigint").alias(name))
-            else:
-                cols.append(F.lit(None).cast(typed_null[name]).alias(name))
-        return df.select(*cols, F.lit(kind).alias("kind"))
-
-    batch = shaped(rows, "transaction").unionByName(shaped(rejected, "quarantine")).unionByName(
-        shaped(new.select("export_id"), "done")
+    # Which files are new is found from their ids alone, so old texts are not moved around.
+    new = materialize(exports.select("export_id").join(done, "export_id", "left_anti"))
+    lines = parse_accepted(data_lines(lines_of(exports.join(new, "export_id", "left_semi"))))
+    accepted = is_accepted_line(F.col("line"))
+    lines = lines.withColumn("kind", F.when(accepted, "transaction").otherwise("quarantine"))
+    values = [c for c in TRANSACTION_COLUMNS if c not in QUARANTINE_COLUMNS]
+    rows = lines.select(
+        "export_id",
+        "line_no",
+        "account_id",
+        *[F.when(F.col("kind") == "transaction", F.col(c)).alias(c) for c in values],
+        F.when(F.col("kind") == "quarantine", F.col("line")).alias("line"),
+        "kind",
     )
+    batch = rows.unionByName(new.withColumn("kind", F.lit("done")), allowMissingColumns=True)
     number = len(folders) + 1
     target = f"{table.rstrip('/')}/batch={number:08d}"
     while _fs(spark, target)[0].exists(_fs(spark, target)[1]):
