@@ -16,11 +16,6 @@ TERM_BITS = 20
 LEAST_TEXTS = 8
 
 
-def terms_of(hashes: np.ndarray) -> np.ndarray:
-    """Distinct term numbers of one text's hashed words or word sequences."""
-    return np.unique(hashes >> np.uint64(64 - TERM_BITS)).astype(np.int32)
-
-
 def telling_terms(
     terms: np.ndarray, rows: np.ndarray, positive: np.ndarray, least_score: float = 6.0, most: int = 150
 ) -> np.ndarray:
@@ -71,7 +66,3 @@ def fit_logistic(features: np.ndarray, positive: np.ndarray, ridge: float = 0.00
 
 def logistic(value: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(value, -40, 40)))
-
-
-def predict(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return logistic(features @ weights[:-1] + weights[-1])

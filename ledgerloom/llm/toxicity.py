@@ -1,7 +1,7 @@
 """Toxicity by a classifier chain.
 
 The categories are predicted one after the other. Each model is a logistic
-regression on words, and also sees the chances that the models before it gave.
+regression on all words and their letters, and also sees the chances that the models before it gave.
 It is trained on chances from models that did not see the document
 (out-of-fold), so it learns how far they can be trusted.
 """
@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.llm.linear import fit_logistic, has_terms, predict, telling_terms, terms_of
-from ledgerloom.llm.word_hashes import PUNCTUATION, slices_by_bytes, word_hashes
+from ledgerloom.llm.sparse_linear import TermTable, Texts, Weights, chance_of, fit_terms, terms_of_texts
+from ledgerloom.llm.word_hashes import slices_by_bytes
 from ledgerloom.sources.tables import read_table
 
 # Labelled documents that the chain is fitted on, at most.
@@ -29,54 +29,35 @@ SLICE_BYTES = 1 << 19
 
 
 class Link(NamedTuple):
-    """One category of the chain: the words it looks at, and the weights of these and of earlier categories."""
+    """One category of the chain, and the weights of terms and of earlier categories."""
 
     category: str
-    terms: np.ndarray
-    weights: np.ndarray
+    weights: Weights
 
 
-def words_of(texts: pa.Array) -> list[np.ndarray]:
-    """The distinct words of each text, as term numbers."""
-    words, bounds = word_hashes(texts, PUNCTUATION)
-    return [terms_of(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-
-
-def flat(lists: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All values, and the number of the list that each comes from."""
-    sizes = [len(x) for x in lists]
-    return np.concatenate([np.zeros(0, np.int32), *lists]), np.repeat(np.arange(len(lists)), sizes)
-
-
-def fit_chain(words: Sequence[np.ndarray], labels: dict[str, np.ndarray]) -> list[Link]:
-    """Fit a model for each category, in the order given, on the words of labelled texts."""
-    terms, rows = flat(words)
-    fold = np.arange(len(words)) % FOLDS
-    earlier = np.zeros((len(words), 0))
-    chain = []
+def fit_chain(table: TermTable, labels: dict[str, np.ndarray]) -> list[Link]:
+    """Fit a model for each category, in the order given, on the terms of labelled texts."""
+    size = len(table.bounds) - 1
+    fold = np.arange(size) % FOLDS
+    earlier = np.zeros((size, 0))
+    chain: list[Link] = []
     for category, positive in labels.items():
-        unseen = np.zeros(len(words))
+        chain.append(Link(category, fit_terms(table, earlier, positive, np.ones(size, bool))))
+        if len(chain) == len(labels):
+            break  # no later category looks at this one
+        unseen = np.zeros(size)
         for part in range(FOLDS):
-            train = fold != part
-            inside = train[rows]
-            renumbered = np.cumsum(train) - 1
-            chosen = telling_terms(terms[inside], renumbered[rows[inside]], positive[train])
-            features = np.column_stack([has_terms(terms, rows, len(words), chosen), earlier])
-            unseen[~train] = predict(features[~train], fit_logistic(features[train], positive[train]))
-        chosen = telling_terms(terms, rows, positive)
-        features = np.column_stack([has_terms(terms, rows, len(words), chosen), earlier])
-        chain.append(Link(category, chosen, fit_logistic(features, positive)))
+            weights = fit_terms(table, earlier, positive, fold != part)
+            unseen[fold == part] = chance_of(table, earlier, weights)[fold == part]
         earlier = np.column_stack([earlier, unseen])
     return chain
 
 
-def chances(chain: Sequence[Link], words: Sequence[np.ndarray]) -> np.ndarray:
+def chances(chain: Sequence[Link], texts: Texts) -> np.ndarray:
     """The chance of every category for each text."""
-    terms, rows = flat(words)
-    found = np.zeros((len(words), 0))
+    found = np.zeros((len(texts.bounds) - 1, 0))
     for link in chain:
-        features = np.column_stack([has_terms(terms, rows, len(words), link.terms), found])
-        found = np.column_stack([found, predict(features, link.weights)])
+        found = np.column_stack([found, chance_of(texts, found, link.weights)])
     return found
 
 
@@ -102,7 +83,8 @@ def learn_toxicity(
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_bytes(batch, "text", SLICE_BYTES):
-                found = pa.array(words_of(part.column("text")), pa.list_(pa.int32()))
+                terms, bounds = terms_of_texts(part.column("text"))
+                found = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(terms))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("label_id"), found, *[part.column(c) for c in categories]],
                     ["label_id", "words", *categories],
@@ -111,17 +93,23 @@ def learn_toxicity(
     schema = T.StructType([rows.schema["label_id"], T.StructField("words", T.ArrayType(T.IntegerType()))])
     for category in categories:
         schema = schema.add(category, T.IntegerType())
-    sample = rows.mapInArrow(words, schema).toArrow().sort_by("label_id")
-    found = sample.column("words").combine_chunks()
-    found = [np.asarray(x.values) for x in found]
-    return fit_chain(found, {c: sample.column(c).to_numpy() == 1 for c in categories})
+
+    def fetched() -> tuple[TermTable, dict[str, np.ndarray]]:
+        sample = rows.mapInArrow(words, schema).toArrow().sort_by("label_id")
+        held = sample.column("words").combine_chunks()
+        bounds = np.append(0, np.cumsum(held.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64)
+        return TermTable(Texts(held.flatten().to_numpy(), bounds)), {c: sample.column(c).to_numpy() == 1 for c in categories}
+
+    table, known_labels = fetched()
+    pa.default_memory_pool().release_unused()  # the fetched rows are gone, and fitting needs the room
+    return fit_chain(table, known_labels)
 
 
 def toxicity(chain: Sequence[Link], text: Column) -> Column:
     """The chance, from 0 to 1, of every category of the chain for a text, as a struct.
 
     A null or empty text has no words and gets the chances of a text without
-    telling words. Equal texts get equal chances.
+    words. Equal texts get equal chances.
     """
     names = [link.category for link in chain]
 
@@ -129,7 +117,7 @@ def toxicity(chain: Sequence[Link], text: Column) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             texts = pa.RecordBatch.from_arrays([batch], ["text"])
-            found = [chances(chain, words_of(part.column("text"))) for part in slices_by_bytes(texts, "text", SLICE_BYTES)]
+            found = [chances(chain, terms_of_texts(part.column("text"))) for part in slices_by_bytes(texts, "text", SLICE_BYTES)]
             columns = np.concatenate([np.zeros((0, len(names))), *found]).T
             yield pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names)
 

@@ -178,6 +178,18 @@ def test_toxicity_of_unseen_texts(spark):
     assert [row.x.toxic >= 0.5 for row in found] == [True, False, False]
 
 
+def test_toxicity_of_rare_words_and_unseen_forms(spark):
+    # Made-up insults: no whole word is in more than four labelled texts.
+    insults = [f"{stem}{ending}" for stem in ("zworgel", "knurfti", "plimpox") for ending in ("", "en", "os", "ait", "ung")]
+    texts = [sentence(n, 30) + (f" {insults[n // 10 % 15]} " if n % 10 == 0 else " ") + sentence(-n, 9) for n in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    chain = toxicity.learn_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 10 = 0) as toxic"), ["toxic"])
+    unseen = ["plimpox", "knurftien", "zworgelisch", "abcdef"]
+    tests = spark.createDataFrame([(n, f"{sentence(9000 + n, 30)} {w}") for n, w in enumerate(unseen)], "id int, text string")
+    found = tests.select("id", toxicity.toxicity(chain, F.col("text")).alias("x")).orderBy("id").collect()
+    assert [row.x.toxic >= 0.5 for row in found] == [True, True, True, False]
+
+
 def test_licence_notices(spark):
     texts = [f"{sentence(n, 30)}\n{sentence(n + 500, 20)}" for n in range(300)]
     texts[7] += "\nThis work is licensed under the GNU General Public License, version 3."
