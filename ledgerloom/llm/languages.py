@@ -25,7 +25,6 @@ UNKNOWN = "und"
 GRAM_BITS = 15
 SMOOTHING = 0.5
 ROUNDS = 10
-MAX_LANGUAGES = 3
 
 # What another language must add to the log-likelihood, times the log of the number of words.
 PENALTY = 3.0
@@ -128,12 +127,19 @@ def language_shares(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     shares, _ = mixture(likelihood, first, np.ones((len(filled), len(model.languages))))
     place = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
     best = np.full(len(filled), -np.inf)
-    for size in range(1, min(MAX_LANGUAGES, len(model.languages)) + 1):
-        part, value = mixture(likelihood, first, (place < size).astype(float))
-        value -= PENALTY * size * np.log(words + 1)
-        better = value > best
-        best[better] = value[better]
-        chosen[filled[better]] = part[better]
+    for size in range(1, len(model.languages) + 1):
+        penalty = PENALTY * size * np.log(words + 1)
+        # No log-likelihood exceeds 0, so where the penalty alone is too much, no larger set can win.
+        still = np.flatnonzero(-penalty > best)
+        if len(still) == 0:
+            break
+        inside = np.repeat(-penalty > best, words)
+        starts = np.cumsum(words[still]) - words[still]
+        part, value = mixture(likelihood[inside], starts, (place[still] < size).astype(float))
+        value -= penalty[still]
+        better = value > best[still]
+        best[still[better]] = value[better]
+        chosen[filled[still[better]]] = part[better]
     return chosen
 
 

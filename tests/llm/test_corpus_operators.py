@@ -168,6 +168,16 @@ def test_languages_of_mixed_texts(spark):
     assert rows[2].x.score == pytest.approx(2 / 3, abs=0.05) and set(rows[2].x.shares) == {"one", "two"}
 
 
+def test_texts_in_many_languages(spark):
+    letters = ["abcde", "fghij", "klmno", "pqrst", "uvwxy"]
+    rows = [(n, sentence(n, 50, letters[n % 5]), f"l{n % 5}") for n in range(60)]
+    model = languages.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    mixed = [(n, " ".join(sentence(900 + k, 40, letters[k]) for k in range(n))) for n in (1, 3, 4, 5)]
+    table = spark.createDataFrame(mixed, "id long, text string")
+    for row in table.select("id", languages.languages_of(model, F.col("text")).alias("x")).collect():
+        assert len(row.x.shares) == row.id and row.x.score == pytest.approx(1 / row.id, abs=0.02)
+
+
 def test_toxicity_of_unseen_texts(spark):
     rows = [(n, sentence(n, 40) + (" vile" if n % 5 == 0 else "") + (" rude" if n % 10 == 0 else "")) for n in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
