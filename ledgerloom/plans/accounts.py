@@ -16,6 +16,9 @@ from ledgerloom.functions.text import month_text
 from ledgerloom.operators.windows import running_sum
 from ledgerloom.plans.common import account_transactions, dated_account_transactions, materialize, transactions
 
+# What makes two lines the same transaction.
+SIGNATURE = ["date", "transaction_type", "amount_received", "amount_paid", "reference"]
+
 
 def _is_finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
@@ -146,6 +149,12 @@ def transaction_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame
     return grouped.where(F.col("variants") >= 2)
 
 
+def deduplicated(rows: DataFrame) -> DataFrame:
+    """Each account's transactions once, from the parsed lines of all its files; see below."""
+    per_file = rows.groupBy("account_id", *SIGNATURE, "export_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy("account_id", *SIGNATURE).agg(F.max("n").cast("int").alias("copies"))
+
+
 def account_transactions_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's transactions once, however many files repeat them.
 
@@ -153,10 +162,7 @@ def account_transactions_deduplicated(spark: SparkSession, tables_dir: str) -> D
     genuine repeats inside a statement survive while overlapping files count
     once.
     """
-    signature = ["date", "transaction_type", "amount_received", "amount_paid", "reference"]
-    rows = account_transactions(spark, tables_dir)
-    per_file = rows.groupBy("account_id", *signature, "export_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_file.groupBy("account_id", *signature).agg(F.max("n").cast("int").alias("copies"))
+    return deduplicated(account_transactions(spark, tables_dir))
 
 
 def account_monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:

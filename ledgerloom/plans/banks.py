@@ -188,6 +188,31 @@ def orphan_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return no_account.unionByName(unknown).select("export_id", "account_id", "file_name", "reason")
 
 
+def orphan_export_accounts(spark: SparkSession, tables_dir: str, least_digits: int = 9) -> DataFrame:
+    """The accounts that each orphan file may belong to, by the long numbers in its name.
+
+    A number of ``least_digits`` or more digits is taken as an account number;
+    shorter ones are dates and counters. ``evidence`` counts the files of a known
+    account that share a number with the orphan; an orphan without such an
+    account has one row with a null account. Files are first counted by account
+    and set of numbers, so a number in many names joins few rows.
+    """
+    numbers = F.array_sort(F.array_distinct(F.regexp_extract_all("file_name", F.lit(f"[0-9]{{{least_digits},}}"), F.lit(0))))
+    orphans = orphan_exports(spark, tables_dir).select("export_id", numbers.alias("numbers"))
+    known = bank_accounts(spark, tables_dir).select("account_id")
+    placed = statement_exports(spark, tables_dir).select("account_id", numbers.alias("_placed")).where(F.size("_placed") > 0)
+    placed = placed.join(known, "account_id", "left_semi").groupBy("account_id", "_placed").agg(F.count(F.lit(1)).alias("files"))
+    asked = orphans.select("numbers").distinct()
+    sharing = asked.select("numbers", F.explode("numbers").alias("_number")).join(
+        placed.select("*", F.explode("_placed").alias("_number")), "_number"
+    )
+    sharing = sharing.select("numbers", "account_id", "_placed", "files").distinct()
+    evidence = sharing.groupBy("numbers", "account_id").agg(F.sum("files").alias("evidence"))
+    return orphans.join(evidence, "numbers", "left").select(
+        "export_id", F.col("account_id").alias("candidate_account_id"), F.coalesce("evidence", F.lit(0)).cast("long").alias("evidence")
+    )
+
+
 def _life(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bank_accounts(spark, tables_dir).select("account_id", "opened_on", "closed_on")
 

@@ -21,8 +21,15 @@ from ledgerloom.functions.text import (
     month_text,
     quoted_line_fields,
 )
-from ledgerloom.operators.statements import data_lines, first_rejected_line, parse_accepted
+from ledgerloom.operators.statements import (
+    accepted_data_line_count,
+    data_line_count,
+    data_lines,
+    first_rejected_line,
+    parse_accepted,
+)
 from ledgerloom.plans.common import QUARANTINE_COLUMNS, TRANSACTION_COLUMNS, lines_of, materialize
+from ledgerloom.plans.parsing import file_status
 from ledgerloom.sources.storage import new_version, table_path
 from ledgerloom.sources.tables import statement_exports
 
@@ -142,3 +149,20 @@ def statement_ingest_per_file(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     rows.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def statement_ingest_checked_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the files that pass validation, and list each of the others in one row.
+
+    Good lines of a rejected file are not loaded. The status is found on the
+    file's own row, so nothing is shuffled. The table holds the loaded
+    transactions and the files held back in folders of their own.
+    """
+    exports = statement_exports(spark, tables_dir).select("export_id", "account_id", "content")
+    checked = exports.withColumn("status", file_status(data_line_count(F.col("content")), accepted_data_line_count(F.col("content"))))
+    loaded = parse_accepted(data_lines(lines_of(checked.where("status = 'ok'")))).select(*TRANSACTION_COLUMNS, F.lit("ok").alias("status"))
+    held_back = checked.where("status != 'ok'").select("export_id", "account_id", "status")
+    target = new_version(table_path(spark, "transactions_checked_files"))
+    rows = loaded.unionByName(held_back, allowMissingColumns=True)
+    rows.write.mode("errorifexists").partitionBy("status").parquet(target)
+    return spark.read.schema(f"{TRANSACTIONS_SCHEMA}, status string").parquet(target)

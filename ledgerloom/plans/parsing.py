@@ -108,6 +108,11 @@ def _file_facts(exports: DataFrame) -> DataFrame:
     return with_lines.withColumn("_header", header_position(F.col("content")))
 
 
+def file_status(data: Column, accepted: Column) -> Column:
+    """Whether a file with so many data and accepted lines can be loaded: 'ok', 'rejected' or 'empty'."""
+    return F.when(data == 0, "empty").when(data > accepted, "rejected").otherwise("ok")
+
+
 def statement_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: line counts, rejected lines and text format, before loading."""
     exports = statement_exports(spark, tables_dir).select("export_id", "content")
@@ -133,10 +138,7 @@ def statement_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame
         "has_bom",
         "has_crlf",
         "final_newline",
-        F.when(F.col("data_lines") == 0, "empty")
-        .when(F.col("data_lines") > F.col("accepted_lines"), "rejected")
-        .otherwise("ok")
-        .alias("status"),
+        file_status(F.col("data_lines"), F.col("accepted_lines")).alias("status"),
     )
 
 

@@ -511,3 +511,94 @@ STATEMENT_DATE_ORDER_BREAKS_SQL = STATEMENT_LINES + """
 )
 SELECT export_id, account_id, count(*) AS breaks, min(line_no) AS first_break_line_no
 FROM ordered WHERE broken GROUP BY export_id, account_id"""
+
+_SIGNATURE = "date, transaction_type, amount_received, amount_paid, reference"
+_STATEMENT = "account_id, file_name, period_from, period_to"
+
+_DEDUPLICATED = STATEMENT_LINES + f"""
+, per_file AS (
+  SELECT account_id, {_SIGNATURE}, export_id, count(*) AS n FROM tx WHERE account_id IS NOT NULL GROUP BY ALL
+), dedup0 AS (
+  SELECT account_id, {_SIGNATURE}, max(n) AS copies FROM per_file GROUP BY ALL
+), dedup AS (SELECT *, {_day('date')} AS day FROM dedup0)
+, closing AS (
+  SELECT account_id, day, arg_max(balance, (delivered_at, export_id, line_no)) AS balance,
+         arg_max(export_id, (delivered_at, export_id, line_no)) AS export_id
+  FROM tx WHERE account_id IS NOT NULL AND balance IS NOT NULL AND day IS NOT NULL GROUP BY account_id, day
+)"""
+
+NEAR_DUPLICATE_STATEMENTS_SQL = STATEMENT_LINES + f"""
+, s AS (SELECT DISTINCT export_id, {_SIGNATURE} FROM tx),
+sizes AS (SELECT export_id, count(*) AS size FROM s GROUP BY export_id),
+common AS (
+  SELECT a.export_id, b.export_id AS other_export_id, count(*) AS shared
+  FROM s a JOIN s b USING ({_SIGNATURE}) WHERE a.export_id < b.export_id GROUP BY 1, 2
+), pairs AS (
+  SELECT common.*, shared / (x.size + y.size - shared) AS similarity
+  FROM common JOIN sizes x ON x.export_id = common.export_id JOIN sizes y ON y.export_id = other_export_id
+)
+SELECT p.export_id, other_export_id, CAST(shared AS INTEGER) AS shared, similarity,
+       a.account_id IS NOT DISTINCT FROM b.account_id AND a.file_name = b.file_name
+       AND a.period_from IS NOT DISTINCT FROM b.period_from AND a.period_to IS NOT DISTINCT FROM b.period_to AS same_statement
+FROM pairs p JOIN statement_exports a ON a.export_id = p.export_id JOIN statement_exports b ON b.export_id = other_export_id
+WHERE similarity >= 0.8"""
+
+STATEMENT_REDELIVERY_CHANGES_SQL = STATEMENT_LINES + f"""
+, links AS (
+  SELECT export_id, account_id,
+         lag(export_id) OVER (PARTITION BY {_STATEMENT} ORDER BY delivered_at, export_id) AS previous_export_id
+  FROM statement_exports
+), n AS (SELECT export_id, {_SIGNATURE}, count(*) AS copies FROM tx GROUP BY ALL),
+later AS (SELECT l.*, {_SIGNATURE}, copies FROM links l JOIN n USING (export_id) WHERE previous_export_id IS NOT NULL),
+earlier AS (SELECT l.*, {_SIGNATURE}, copies FROM links l JOIN n ON n.export_id = previous_export_id)
+SELECT export_id, {_SIGNATURE}, previous_export_id, account_id,
+       CAST(sum(before) AS INTEGER) AS previous_copies, CAST(sum(now) AS INTEGER) AS copies
+FROM (SELECT *, 0 AS before, copies AS now FROM later UNION ALL SELECT *, copies AS before, 0 AS now FROM earlier)
+GROUP BY export_id, {_SIGNATURE}, previous_export_id, account_id HAVING sum(before) <> sum(now)"""
+
+ACCOUNT_BALANCE_GAPS_SQL = _DEDUPLICATED + """
+, chained AS (
+  SELECT *, lag(day) OVER w AS previous_day, lag(balance) OVER w AS previous_balance, lag(export_id) OVER w AS previous_export_id
+  FROM closing WINDOW w AS (PARTITION BY account_id ORDER BY day)
+), compared AS (
+  SELECT c.account_id, c.day, balance AS closing_balance,
+         previous_balance + (SELECT sum(copies * (amount_received - amount_paid)) FROM dedup d
+                             WHERE d.account_id = c.account_id AND d.day > previous_day AND d.day <= c.day) AS expected_balance,
+         previous_day, export_id, previous_export_id
+  FROM chained c WHERE previous_day IS NOT NULL
+)
+SELECT * FROM compared
+WHERE NOT isfinite(closing_balance) OR NOT isfinite(expected_balance) OR abs(closing_balance - expected_balance) > 0.005"""
+
+ACCOUNT_MONTH_END_BALANCES_SQL = _DEDUPLICATED + """
+, months AS (SELECT CAST(unnest(generate_series(DATE '2019-01-01', DATE '2026-12-01', INTERVAL 1 MONTH)) AS DATE) AS first_day)
+SELECT c.account_id, strftime(first_day, '%Y-%m') AS month, arg_max(balance, day) AS balance, max(day) AS balance_day
+FROM closing c JOIN months ON day <= last_day(first_day) LEFT JOIN bank_accounts a ON a.account_id = c.account_id
+WHERE closed_on IS NULL OR last_day(first_day) <= closed_on
+GROUP BY c.account_id, first_day"""
+
+ACCOUNT_STATEMENTS_CONSOLIDATED_SQL = _DEDUPLICATED + f"""
+SELECT account_id, strftime(day, '%Y-%m') AS month, {_SIGNATURE} FROM dedup, range(copies)"""
+
+ORPHAN_EXPORT_ACCOUNTS_SQL = """
+WITH numbered AS (
+  SELECT e.export_id, a.account_id, unnest(list_distinct(regexp_extract_all(file_name, '[0-9]{9,}'))) AS number
+  FROM statement_exports e LEFT JOIN bank_accounts a USING (account_id)
+), found AS (
+  SELECT o.export_id, p.account_id, count(DISTINCT p.export_id) AS evidence
+  FROM numbered o JOIN numbered p USING (number) WHERE o.account_id IS NULL AND p.account_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT e.export_id, f.account_id AS candidate_account_id, coalesce(evidence, 0) AS evidence
+FROM statement_exports e LEFT JOIN bank_accounts a USING (account_id) LEFT JOIN found f ON f.export_id = e.export_id
+WHERE a.account_id IS NULL"""
+
+CHECKED_FILES_SQL = STATEMENT_LINES + """
+, counts AS (SELECT export_id, count(*) AS n, count(*) FILTER (NOT accepted) AS bad FROM checked GROUP BY export_id),
+files_checked AS (
+  SELECT export_id, account_id, CASE WHEN n IS NULL THEN 'empty' WHEN bad > 0 THEN 'rejected' ELSE 'ok' END AS status
+  FROM statement_exports LEFT JOIN counts USING (export_id)
+)
+SELECT export_id, line_no, tx.account_id, date, transaction_type, amount_received, amount_paid, status
+FROM tx JOIN files_checked USING (export_id) WHERE status = 'ok'
+UNION ALL
+SELECT export_id, NULL, account_id, NULL, NULL, NULL, NULL, status FROM files_checked WHERE status <> 'ok'"""

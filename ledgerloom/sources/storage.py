@@ -16,7 +16,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,6 +45,17 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/ledgerloom/runs/{name}-{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write rows to a new place under the shared folder and read them back.
+
+    Later plans start from the written table and carry nothing of what made it,
+    which keeps the planning of long loops short.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, folder: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)

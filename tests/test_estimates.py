@@ -11,6 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import graphs
 from ledgerloom.operators.graphs import connected_components
 from ledgerloom.operators.quantiles import exact_amount_quantiles
 from ledgerloom.operators.sketches import misra_gries
@@ -145,6 +146,16 @@ def test_connected_components_on_a_long_chain(spark):
     assert got == _union_find(pairs)
 
 
+def test_components_of_an_ordered_chain_take_few_rounds(spark, monkeypatch):
+    # A made-up graph: one chain of 10,000 vertices in the order of their ids.
+    edges = spark.range(9_999).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    rounds, save = [], graphs.saved
+    monkeypatch.setattr(graphs, "saved", lambda df, name: rounds.append(name) or save(df, name))
+    found = graphs.connected_components(edges)
+    assert found.agg(F.count("*"), F.count_distinct("vertex"), F.max("component")).first() == (10_000, 10_000, 0)
+    assert rounds.count("parents") <= 30
+
+
 def test_linked_groups_match_union_find(spark, small):
     pairs = [(r.from_account, r.to_account) for r in transfers.cross_account_transfers(spark, small).collect()]
     expected = _union_find(pairs)

@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from ledgerloom.plans import accounts, balances, banks, deliveries, loads, parsing, transfers
+from ledgerloom.plans import accounts, balances, banks, consolidated, deliveries, loads, parsing, transfers, versions
 from ledgerloom.plans import plain_sql as sql
 
 CASES = {
@@ -86,6 +86,16 @@ CASES = {
     "account_daily_closing_balance": (balances.account_daily_closing_balance, sql.ACCOUNT_DAILY_CLOSING_BALANCE_SQL),
     "overdrawn_account_days": (balances.overdrawn_account_days, sql.OVERDRAWN_ACCOUNT_DAYS_SQL),
     "statement_ingest_to_table": (loads.statement_ingest_to_table, sql.TRANSACTIONS_TABLE_SQL),
+    "statement_ingest_checked_files": (loads.statement_ingest_checked_files, sql.CHECKED_FILES_SQL),
+    "near_duplicate_statements": (versions.near_duplicate_statements, sql.NEAR_DUPLICATE_STATEMENTS_SQL),
+    "statement_redelivery_changes": (versions.statement_redelivery_changes, sql.STATEMENT_REDELIVERY_CHANGES_SQL),
+    "account_balance_gaps": (balances.account_balance_gaps, sql.ACCOUNT_BALANCE_GAPS_SQL),
+    "account_month_end_balances": (balances.account_month_end_balances, sql.ACCOUNT_MONTH_END_BALANCES_SQL),
+    "account_statements_consolidated": (
+        consolidated.account_statements_consolidated,
+        sql.ACCOUNT_STATEMENTS_CONSOLIDATED_SQL,
+    ),
+    "orphan_export_accounts": (banks.orphan_export_accounts, sql.ORPHAN_EXPORT_ACCOUNTS_SQL),
     "cross_account_transfers": (transfers.cross_account_transfers, sql.CROSS_ACCOUNT_TRANSFERS_SQL),
 }
 
