@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.storage import fresh_path, shared_root
+from ledgerloom.sources.storage import saved, shared_root
 from ledgerloom.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -48,10 +48,8 @@ def postings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     ``docs`` has columns doc and text. No list holds more than one document's positions.
     """
-    path = fresh_path(docs.sparkSession, "postings")
     lists = term_places(docs, wanted).groupBy("term", "doc").agg(F.sort_array(F.collect_list("position")).alias("positions"))
-    lists.write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return saved(lists, "postings")
 
 
 def numbered_items(items: DataFrame, id_column: str, text_column: str) -> DataFrame:

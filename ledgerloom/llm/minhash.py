@@ -215,7 +215,7 @@ def near_duplicates(
     in_bands = classes.select("set_key", F.explode("bands").alias("band"))
     hubs = in_bands.groupBy("band").agg(F.min("set_key").alias("hub"), F.count("*").alias("n")).where("n > 1")
     candidates = in_bands.join(hubs, "band").where("set_key != hub").select("set_key", "hub").distinct()
-    clusters = connected_components(candidates, "set_key", "hub").withColumnsRenamed(
+    clusters = connected_components(candidates, "set_key", "hub", hashed_ids=True).withColumnsRenamed(
         {"vertex": "set_key", "component": "cluster"}
     )
 
@@ -236,7 +236,7 @@ def near_duplicates(
         "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     ).applyInArrow(lambda tile: confirmed_links(tile, percent), "src binary, dst binary")
 
-    groups = connected_components(links, "src", "dst").withColumnRenamed("vertex", "set_key")
+    groups = connected_components(links, "src", "dst", hashed_ids=True).withColumnRenamed("vertex", "set_key")
     linked = classes.select("set_key", "first_id").join(groups, "set_key")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = linked.join(smallest, "component").select("set_key", "component_id")

@@ -130,7 +130,7 @@ def near_duplicate_vectors(
             lambda tile: tile_links(tile, least), "class string, links long, hub string"
         )
     )
-    groups = connected_components(found.where("class != hub").select("class", "hub"), "class", "hub")
+    groups = connected_components(found.where("class != hub").select("class", "hub"), "class", "hub", hashed_ids=True)
     groups = groups.withColumnRenamed("vertex", "class")
     members = classes.select("class", "first_id").join(groups, "class")
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))

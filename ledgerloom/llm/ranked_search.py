@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.word_hashes import PUNCTUATION, slices_by_bytes, word_hashes
-from ledgerloom.sources.storage import fresh_path
+from ledgerloom.sources.storage import saved
 from ledgerloom.sources.tables import read_table
 
 BEST = 10
@@ -173,9 +173,7 @@ def _search(docs: DataFrame, items: DataFrame, best: int) -> DataFrame:
     queries = items.toArrow()
     words, bounds = word_hashes(queries.column("text").combine_chunks(), PUNCTUATION)
     vocabulary = np.unique(words)
-    path = fresh_path(spark, "term-lists")
-    term_lists(docs, vocabulary).write.parquet(path)
-    lists = spark.read.parquet(path)
+    lists = saved(term_lists(docs, vocabulary), "term-lists")
     totals = {r["term"]: r for r in lists.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences")).collect()}
     all_documents = totals.pop(DOCUMENTS, {"documents": 0, "occurrences": 0})
     documents, occurrences = all_documents["documents"], max(1, all_documents["occurrences"])

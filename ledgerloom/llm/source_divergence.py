@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.word_hashes import slices_by_bytes, span_hashes, text_bytes, word_spans
-from ledgerloom.sources.storage import fresh_path
+from ledgerloom.sources.storage import saved
 from ledgerloom.sources.tables import read_table
 
 # A language keeps the words found in so many of its documents.
@@ -196,31 +196,25 @@ def divergence(
     Null in a column counts as an empty string. Repeated rows count each time,
     an empty table gives no rows, and other columns do not matter.
     """
-    spark = docs.sparkSession
     filled = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((lang_column, "lang"), (source_column, "source"), (text_column, "text"))]
     rows = docs.select(*filled)
 
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        path = fresh_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
     counts = saved(word_counts(rows), "word-counts")
     by_word = counts.groupBy("lang", "word").agg(F.sum("n").alias("all_n"), F.sum("documents").alias("_documents"))
-    by_word = by_word.where(F.col("_documents") >= least_documents).drop("_documents")
+    by_word = saved(by_word.where(F.col("_documents") >= least_documents).drop("_documents"), "kept-words")
     sizes = by_word.groupBy("lang").agg(F.count(F.lit(1)).alias("kept"), F.sum("all_n").alias("all_total"))
-    segment = F.pmod(F.xxhash64("word"), 1 + F.floor(F.col("kept") / SEGMENT_WORDS)).cast("int")
+    segment = F.pmod(F.xxhash64("word"), F.lit(1 + by_word.count() // SEGMENT_WORDS)).cast("int")
     # Words of similar frequency stand side by side, so their counts repeat and fill few sets.
     in_segment = Window.partitionBy("lang", "segment").orderBy(F.desc("all_n"), "word")
-    numbered = by_word.join(sizes, "lang").withColumn("segment", segment).withColumn("number", F.row_number().over(in_segment) - 1)
-    words = saved(numbered, "divergence-words")
+    words = by_word.withColumn("segment", segment).withColumn("number", F.row_number().over(in_segment) - 1)
     used = counts.drop("documents").join(words, ["lang", "word"])
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
     total, kept = F.coalesce("total", F.lit(0)), F.coalesce("kept", F.lit(0))
     absent = F.when(kept > 0, share(F.lit(0), total, F.greatest(kept, F.lit(1))))
     groups = saved(groups.select("lang", "source", total.alias("total"), absent.alias("absent")), "divergence-groups")
-    used = saved(used.join(groups, ["lang", "source"]).withColumn("p", share(F.col("n"), F.col("total"), F.col("kept"))), "divergence-shares")
+    used = used.join(groups, ["lang", "source"]).join(sizes, "lang")
+    used = saved(used.withColumn("p", share(F.col("n"), F.col("total"), F.col("kept"))), "divergence-shares")
 
     segments = words.groupBy("lang", "segment").agg(F.count(F.lit(1)).alias("words"))
     distances = source_distances(level_sets(used), groups.drop("total"), segments)
