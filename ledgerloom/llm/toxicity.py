@@ -8,6 +8,7 @@ It is trained on chances from models that did not see the document
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerloom.llm.sparse_linear import TermTable, Texts, Weights, chance_of, fit_terms, terms_of_texts
 from ledgerloom.llm.word_hashes import slices_by_bytes
@@ -94,15 +96,18 @@ def learn_toxicity(
     for category in categories:
         schema = schema.add(category, T.IntegerType())
 
-    def fetched() -> tuple[TermTable, dict[str, np.ndarray]]:
-        sample = rows.mapInArrow(words, schema).toArrow().sort_by("label_id")
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(list(batches) or [empty]).sort_by("label_id")
         held = sample.column("words").combine_chunks()
+        known_labels = {c: sample.column(c).to_numpy() == 1 for c in categories}
+        del sample
         bounds = np.append(0, np.cumsum(held.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64)
-        return TermTable(Texts(held.flatten().to_numpy(), bounds)), {c: sample.column(c).to_numpy() == 1 for c in categories}
+        chain = fit_chain(TermTable(Texts(held.flatten().to_numpy(), bounds)), known_labels)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(chain)], pa.binary())], ["chain"])
 
-    table, known_labels = fetched()
-    pa.default_memory_pool().release_unused()  # the fetched rows are gone, and fitting needs the room
-    return fit_chain(table, known_labels)
+    empty = pa.RecordBatch.from_pylist([], to_arrow_schema(schema))
+    # One task fits the chain, on a sample of bounded size; the driver receives the weights alone.
+    return pickle.loads(rows.mapInArrow(words, schema).repartition(1).mapInArrow(fit, "chain binary").first()["chain"])
 
 
 def toxicity(chain: Sequence[Link], text: Column) -> Column:
