@@ -11,6 +11,9 @@
 
 Decoding looks up the bytes of every id in the token table, whose size is fixed
 by the vocabulary.
+
+A text must read the same whenever a task is run again, as it does from a
+written table: the numbers of words depend on the order of the rows.
 """
 
 from __future__ import annotations
@@ -22,7 +25,6 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -235,16 +237,18 @@ def encode(docs: DataFrame, ranks: str, id_column: str = "doc_id", text_column:
 def decode(tokens: DataFrame, ranks: str, ids_column: str = "token_ids", out: str = "decoded") -> DataFrame:
     """Add the bytes of each row's ids as a binary column; a null array gives null.
 
-    An id that the vocabulary lacks fails the run.
+    An id that the vocabulary lacks fails the run. The lookup runs inside the
+    engine, row by row, so no batch of texts is ever held as tokens.
     """
-
-    @F.pandas_udf(T.BinaryType())
-    def join_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = {rank: token for token, rank in token_ranks(ranks).items()}
-        for batch in batches:
-            yield batch.map(lambda ids: None if ids is None else b"".join(map(table.__getitem__, ids.tolist())))
-
-    return tokens.withColumn(out, join_bytes(F.col(ids_column)))
+    table = token_ranks(ranks)
+    # The vocabulary as one constant: the bytes of every id in hexadecimal, "-" where an id is missing.
+    tokens_by_id = ["-"] * (1 + max(table.values()))
+    for token, rank in table.items():
+        tokens_by_id[rank] = token.hex()
+    vocabulary = F.split(F.lit(" ".join(tokens_by_id)), " ")
+    found = F.array_join(F.transform(ids_column, lambda token: F.element_at(vocabulary, token + 1)), "")
+    unknown = F.raise_error(F.lit("token id that the vocabulary lacks"))
+    return tokens.withColumn(out, F.when(F.col(ids_column).isNotNull(), F.coalesce(F.unhex(found), unknown.cast("binary"))))
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
