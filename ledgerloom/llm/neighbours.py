@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.llm.vectors import matrix, usable
+from ledgerloom.sources.storage import saved
 from ledgerloom.sources.tables import read_table
 
 TABLES = 8
@@ -36,6 +37,9 @@ PART_VECTORS = 8192
 
 QUERIES_AT_ONCE = 16
 
+# More than the signed axes of any vector.
+EVERY_AXIS = 1 << 30
+
 
 def rotated(vectors: np.ndarray, extra: np.ndarray, table: int) -> np.ndarray:
     """Turn vectors by three rounds of random signs and a Hadamard transform.
@@ -108,8 +112,9 @@ def nearest(
     left out. A query's own id is never among its neighbours. Rows without an
     id, and vectors that are null, zero, or hold a null or a number that is not
     finite, take no part. Vectors are compared with others of their length.
-    Queries with fewer than k neighbours give fewer rows, and an empty table
-    gives an empty result.
+    A query whose cells hold fewer than k vectors is compared with all vectors,
+    so it gives fewer rows only where there are fewer candidates. Repeated rows
+    of a table count once. An empty table gives an empty result.
     """
 
     def taking_part(rows: DataFrame) -> DataFrame:
@@ -120,7 +125,7 @@ def nearest(
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     longest = points.agg(F.max(length)).first()[0] or 1.0
 
-    def cells(count: int, even: bool, parts: dict[tuple[int, int], int] | None):
+    def cells(count: int, even: bool, parts: dict[tuple[int, int], int] | None, tables: int = tables):
         """Rows (width, cell, part, id, vector) for the closest axes; ``even`` adds the evening coordinate."""
 
         def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,19 +168,24 @@ def nearest(
 
     filed = T.StructType().add("width", "integer").add("cell", "long").add("part", "long").add("id", "long")
     places = ["width", "cell", "part"]
-    index = points.mapInArrow(cells(1, True, parts), filed.add(points.schema["vector"])).groupBy(*places)
-    filed = T.StructType(filed.fields[:4]).add(asked.schema["vector"])
-    probed = asked.mapInArrow(cells(probes, False, parts), filed).withColumnRenamed("id", "query_id").groupBy(*places)
-    found = probed.cogroup(index).applyInArrow(
-        lambda some, filed: best_of_part(some, filed, k), "query_id long, id long, score double"
-    )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (
-        found.distinct()
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(id_column), "score")
-    )
+
+    def search(some: DataFrame, probes: int, tables: int) -> DataFrame:
+        """The k nearest that the probed cells of the first ``tables`` tables hold."""
+        index = points.mapInArrow(cells(1, True, parts, tables), T.StructType([*filed, points.schema["vector"]])).groupBy(*places)
+        probed = some.mapInArrow(cells(probes, False, parts, tables), T.StructType([*filed, asked.schema["vector"]]))
+        found = probed.withColumnRenamed("id", "query_id").groupBy(*places).cogroup(index)
+        found = found.applyInArrow(lambda some, filed: best_of_part(some, filed, k), "query_id long, id long, score double")
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    found = saved(search(asked, probes, tables), "nearest")
+    complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = asked.join(complete, "id", "left_anti").select(asked.columns)
+    if not short.isEmpty():
+        # Every vector lies in one cell of a table, so all cells of one table hold them all.
+        rest = search(short, EVERY_AXIS, 1)
+        found = found.join(complete.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(rest)
+    return found.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -224,3 +224,10 @@ def test_empty_tables(spark, docs):
     vectors = none.selectExpr("doc_id as vec_id", "array(1.0D) as embedding", "1 as label")
     assert near_vectors.near_duplicate_vectors(vectors).count() == 0
     assert neighbours.nearest(vectors, vectors).count() == 0
+
+
+def test_few_vectors_are_all_neighbours(spark):
+    _, table = vectors(spark)
+    few = table.where("vec_id < 16")
+    found = neighbours.nearest(few, few).groupBy("query_id").count().collect()
+    assert [row["count"] for row in found] == [15] * 16
