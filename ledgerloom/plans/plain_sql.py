@@ -367,6 +367,17 @@ WHERE NOT EXISTS (
     AND x.period_from <= last_day(m) AND x.period_to >= m
 )"""
 
+OVERDUE_STATEMENT_ALERTS_SQL = MISSING_STATEMENT_MONTHS_SQL.split(")\nSELECT")[0] + """
+), covers AS (
+  SELECT months.account_id, m, CAST(last_day(m) + 30 AS TIMESTAMP) AT TIME ZONE 'UTC' AS due_at,
+         min(delivered_at) AS covered_at
+  FROM months LEFT JOIN statement_exports x
+    ON x.account_id = months.account_id AND x.period_from <= last_day(m) AND x.period_to >= m
+  GROUP BY months.account_id, m
+)
+SELECT account_id, strftime(m, '%Y-%m') AS month, due_at, covered_at AS withdrawn_at FROM covers
+WHERE due_at <= (SELECT max(delivered_at) FROM statement_exports) AND (covered_at IS NULL OR covered_at >= due_at)"""
+
 LATE_DELIVERIES_SQL = """
 SELECT export_id, account_id, period_to, delivered_at,
        CAST(date_diff('day', period_to, CAST(delivered_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS days_late

@@ -44,7 +44,7 @@ def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
-def _batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]], target: str):
+def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]], target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         pending = {}
         for name in outputs:
@@ -77,7 +77,7 @@ def _committed_batches(spark: SparkSession, folder: str) -> list[str]:
     return chosen
 
 
-def _run(stream, checkpoint: str, available_now: bool) -> StreamingQuery:
+def run_stream(stream, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -110,8 +110,8 @@ def start_ingest(
         "transactions": lambda b: b.where(F.col("_accepted")).select(*TRANSACTION_COLUMNS),
         "quarantine": lambda b: b.where(~F.col("_accepted")).select(*QUARANTINE_COLUMNS),
     }
-    stream = tagged.writeStream.foreachBatch(_batch_writer(outputs, target))
-    return _run(stream, checkpoint, available_now)
+    stream = tagged.writeStream.foreachBatch(batch_writer(outputs, target))
+    return run_stream(stream, checkpoint, available_now)
 
 
 def start_rejected_lines(
@@ -120,8 +120,8 @@ def start_rejected_lines(
     """Emit every line too short to be a transaction, with its file's delivery time."""
     exports = read_arrivals(spark, landing, files_per_batch)
     rejected = rejected_of(exports).select("export_id", "line_no", "line", "delivered_at")
-    stream = rejected.writeStream.foreachBatch(_batch_writer({"rejected": lambda b: b}, target))
-    return _run(stream, checkpoint, available_now)
+    stream = rejected.writeStream.foreachBatch(batch_writer({"rejected": lambda b: b}, target))
+    return run_stream(stream, checkpoint, available_now)
 
 
 def _start_totals(
@@ -144,8 +144,8 @@ def _start_totals(
             F.sum("amount_paid").alias("total_paid"),
         )
     )
-    stream = totals.writeStream.outputMode("update").foreachBatch(_batch_writer({"changes": lambda b: b}, target))
-    return _run(stream, checkpoint, available_now)
+    stream = totals.writeStream.outputMode("update").foreachBatch(batch_writer({"changes": lambda b: b}, target))
+    return run_stream(stream, checkpoint, available_now)
 
 
 def start_type_totals(
@@ -192,8 +192,8 @@ def start_first_seen(
         F.col("first.line_no").alias("first_line_no"),
         F.col("first.delivered_at").alias("first_delivered_at"),
     )
-    stream = reports.writeStream.outputMode("update").foreachBatch(_batch_writer({"reports": lambda b: b}, target))
-    return _run(stream, checkpoint, available_now)
+    stream = reports.writeStream.outputMode("update").foreachBatch(batch_writer({"reports": lambda b: b}, target))
+    return run_stream(stream, checkpoint, available_now)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
