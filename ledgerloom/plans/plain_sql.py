@@ -498,6 +498,18 @@ WHERE export_id NOT IN (SELECT export_id FROM checked WHERE NOT accepted)"""
 REJECTED_LINES_WITH_DELIVERY_SQL = STATEMENT_LINES + """
 SELECT export_id, line_no, line, delivered_at FROM checked WHERE NOT accepted"""
 
+ARRIVED_TRANSFERS_SQL = STATEMENT_LINES + """
+, paid AS (
+  SELECT account_id, day, amount_paid AS amount, reference, min(delivered_at) AS known_at FROM tx
+  WHERE amount_paid > 0 AND NOT isinf(amount_paid) AND NOT isnan(amount_paid) GROUP BY ALL
+), received AS (
+  SELECT account_id, day, amount_received AS amount, reference, min(delivered_at) AS known_at FROM tx GROUP BY ALL
+)
+SELECT p.account_id AS from_account, r.account_id AS to_account, day, amount, reference,
+       greatest(p.known_at, r.known_at) AS matched_at
+FROM paid p JOIN received r USING (day, amount, reference)
+WHERE reference <> '' AND p.account_id <> r.account_id"""
+
 FIRST_SEEN_TRANSACTIONS_SQL = STATEMENT_LINES + """
 SELECT account_id, date, transaction_type, amount_received, amount_paid, reference,
        arg_min(export_id, (delivered_at, export_id, line_no)) AS first_export_id,
