@@ -625,3 +625,46 @@ SELECT export_id, line_no, tx.account_id, date, transaction_type, amount_receive
 FROM tx JOIN files_checked USING (export_id) WHERE status = 'ok'
 UNION ALL
 SELECT export_id, NULL, account_id, NULL, NULL, NULL, NULL, status FROM files_checked WHERE status <> 'ok'"""
+
+TRANSACTION_HISTORY_SQL = STATEMENT_LINES + f"""
+, latest AS (
+  SELECT *, lead(delivered_at) OVER (PARTITION BY {_STATEMENT} ORDER BY delivered_at, export_id) AS following
+  FROM statement_exports
+), d AS (
+  SELECT export_id, account_id AS account, delivered_at AS since, row_number() OVER w AS seq, first_value(export_id) OVER w AS statement
+  FROM latest WHERE following IS NULL OR following <> delivered_at
+  WINDOW w AS (PARTITION BY {_STATEMENT} ORDER BY delivered_at, export_id)
+), n AS (
+  SELECT statement, seq, export_id, account, since, {_SIGNATURE}, CAST(count(*) AS INTEGER) AS copies
+  FROM tx JOIN d USING (export_id) GROUP BY ALL
+), starts AS (
+  SELECT * FROM (
+    SELECT *, lag(seq) OVER (PARTITION BY statement, {_SIGNATURE}, copies ORDER BY seq) AS before FROM n
+  ) WHERE before IS DISTINCT FROM seq - 1
+), ends AS (
+  SELECT s.statement, s.seq, {_SIGNATURE}, min(d.since) AS valid_to
+  FROM starts s JOIN d ON d.statement = s.statement AND d.seq > s.seq
+  WHERE (d.statement, d.seq, {_SIGNATURE}, copies) NOT IN (SELECT (statement, seq, {_SIGNATURE}, copies) FROM n)
+  GROUP BY ALL
+)
+SELECT export_id, {_SIGNATURE}, account AS account_id, copies, since AS valid_from, valid_to
+FROM starts LEFT JOIN ends USING (statement, seq, {_SIGNATURE})"""
+
+ACCOUNT_MONTHLY_REPORT_SQL = f"""
+WITH d AS (SELECT *, {_day('date')} AS booked FROM ({ACCOUNT_TRANSACTIONS_DEDUPLICATED_SQL})),
+t AS ({CROSS_ACCOUNT_TRANSFERS_SQL}),
+s AS (
+  SELECT account_id, strftime(booked, '%Y-%m') AS month, copies, copies * amount_received AS received, copies * amount_paid AS paid,
+         (account_id, booked, amount_paid, reference) IN (SELECT (from_account, day, amount, reference) FROM t) AS sent,
+         (account_id, booked, amount_received, reference) IN (SELECT (to_account, day, amount, reference) FROM t) AS got
+  FROM d WHERE booked IS NOT NULL
+), totals AS (
+  SELECT account_id, month, sum(copies) AS transactions, sum(received) FILTER (NOT got) AS income,
+         sum(paid) FILTER (NOT sent) AS spending, sum(received) FILTER (got) AS transferred_in,
+         sum(paid) FILTER (sent) AS transferred_out
+  FROM s GROUP BY ALL
+)
+SELECT account_id, month, CAST(coalesce(transactions, 0) AS BIGINT), coalesce(income, 0.0), coalesce(spending, 0.0),
+       coalesce(transferred_in, 0.0), coalesce(transferred_out, 0.0), balance, coalesce(missing, false)
+FROM totals FULL JOIN ({ACCOUNT_MONTH_END_BALANCES_SQL}) b USING (account_id, month)
+FULL JOIN (SELECT *, true AS missing FROM ({MISSING_STATEMENT_MONTHS_SQL})) m USING (account_id, month)"""

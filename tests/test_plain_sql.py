@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from ledgerloom.plans import accounts, balances, banks, consolidated, deliveries, loads, parsing, transfers, versions
+from ledgerloom.plans import accounts, balances, banks, consolidated, deliveries, loads, parsing, reports, transfers, versions
 from ledgerloom.plans import plain_sql as sql
 
 CASES = {
@@ -96,6 +96,8 @@ CASES = {
         sql.ACCOUNT_STATEMENTS_CONSOLIDATED_SQL,
     ),
     "orphan_export_accounts": (banks.orphan_export_accounts, sql.ORPHAN_EXPORT_ACCOUNTS_SQL),
+    "statement_transaction_history": (reports.statement_transaction_history, sql.TRANSACTION_HISTORY_SQL),
+    "account_monthly_report": (reports.account_monthly_report, sql.ACCOUNT_MONTHLY_REPORT_SQL),
     "cross_account_transfers": (transfers.cross_account_transfers, sql.CROSS_ACCOUNT_TRANSFERS_SQL),
 }
 
