@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.plans.common import QUARANTINE_COLUMNS, TRANSACTION_COLUMNS, rejected_of, transactions_of
+from ledgerloom.functions.text import is_accepted_line
+from ledgerloom.operators.statements import data_lines, parse_accepted
+from ledgerloom.plans.common import QUARANTINE_COLUMNS, TRANSACTION_COLUMNS, lines_of, rejected_of, transactions_of
 from ledgerloom.sources.storage import committed, subfolders
 
 EXPORTS_SCHEMA = (
@@ -88,24 +90,9 @@ def start_ingest(
 ) -> StreamingQuery:
     """Parse arriving exports into ``<target>/transactions`` and ``<target>/quarantine``."""
     exports = read_arrivals(spark, landing, files_per_batch)
-    lines = transactions_of(exports).select(*TRANSACTION_COLUMNS)
-    # One stream carries both outputs; rejected lines are tagged and split per batch.
-    rejected = rejected_of(exports).select(*QUARANTINE_COLUMNS)
-    tagged = lines.select(
-        F.lit(True).alias("_accepted"), *TRANSACTION_COLUMNS, F.lit(None).cast("string").alias("line")
-    ).unionByName(
-        rejected.select(
-            F.lit(False).alias("_accepted"),
-            "export_id",
-            "line_no",
-            "account_id",
-            F.lit(None).cast("string").alias("date"),
-            F.lit(None).cast("string").alias("transaction_type"),
-            F.lit(None).cast("double").alias("amount_received"),
-            F.lit(None).cast("double").alias("amount_paid"),
-            "line",
-        )
-    )
+    # One stream carries both outputs: each line is tagged once, and the batch is split by the tag.
+    tagged = parse_accepted(data_lines(lines_of(exports)).withColumn("_accepted", is_accepted_line(F.col("line"))))
+    tagged = tagged.select("_accepted", *TRANSACTION_COLUMNS, "line")
     outputs = {
         "transactions": lambda b: b.where(F.col("_accepted")).select(*TRANSACTION_COLUMNS),
         "quarantine": lambda b: b.where(~F.col("_accepted")).select(*QUARANTINE_COLUMNS),
