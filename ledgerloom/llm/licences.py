@@ -1,11 +1,15 @@
 """Licence notices in texts, by a trained paragraph classifier and known wordings.
 
-A logistic regression for each licence family looks at the words, word pairs
-and word triples of a paragraph. It is trained on known notices, cut and set in
-foreign text at random, against paragraphs of the corpus. How far its strongest
-score can be trusted is fitted on paragraphs left out of training. A family is
-reported when the paragraph also holds most of one of its wordings. A notice
-that reads like a licence but matches no wording is reported as ``unknown``.
+A paragraph is described by which words, word pairs and word triples of known
+notices it holds. Two kinds of logistic regression read that: one says whether
+a paragraph states a licence at all, and one for each licence family says which.
+They are trained on known notices, cut and set in paragraphs of the corpus, against
+paragraphs of the corpus alone.
+
+How far the first one can be trusted is fitted on families that it was not
+trained on, so it also answers for licences that nobody listed. A family is
+reported when the paragraph holds most of one of its wordings. What reads like
+a licence but matches no wording is reported as ``unknown``.
 """
 
 from __future__ import annotations
@@ -19,19 +23,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.llm.linear import TERM_BITS, fit_logistic, has_terms, logistic, telling_terms
+from ledgerloom.llm.linear import fit_logistic, logistic
+from ledgerloom.llm.sparse_linear import TermTable, Texts, fit_terms, sums
 from ledgerloom.llm.word_hashes import PUNCTUATION, mix, slices_by_bytes, span_hashes, text_bytes, word_hashes, word_spans
 from ledgerloom.sources.tables import read_table
 
 UNKNOWN = "unknown"
 
-# Short notices by which works refer to common public licences.
+# Wordings of common public licences: short references, standard headers, and passages of the licence texts.
 NOTICES = {
-    "AGPL": ["licensed under the GNU Affero General Public License, version 3"],
-    "Apache-2.0": ["licensed under the Apache License, Version 2.0"],
+    "AGPL": [
+        "licensed under the GNU Affero General Public License, version 3",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+        "as published by the Free Software Foundation",
+        "GNU Affero General Public License Version 3, 19 November 2007",
+    ],
+    "Apache-2.0": [
+        "licensed under the Apache License, Version 2.0",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache License Version 2.0, January 2004",
+    ],
     "BSD": [
         "released under the BSD License",
         "redistribution and use in source and binary forms, with or without modification, are permitted",
+        "redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer",
+        "this software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties",
     ],
     "CC-BY": ["licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC": [
@@ -46,129 +64,184 @@ NOTICES = {
     "GPL": [
         "licensed under the GNU General Public License, version 2",
         "licensed under the GNU General Public License, version 3",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation",
+        "GNU General Public License Version 2, June 1991",
+        "GNU General Public License Version 3, 29 June 2007",
+    ],
+    "LGPL": [
+        "licensed under the GNU Lesser General Public License, version 3",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
     ],
-    "LGPL": ["licensed under the GNU Lesser General Public License, version 3"],
     "MIT": [
         "released under the MIT License",
+        "licensed under the MIT License",
         "permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions "
+        "of the Software",
+        "the software is provided \"as is\", without warranty of any kind, express or implied",
+    ],
+    "MPL-2.0": [
+        "subject to the terms of the Mozilla Public License, v. 2.0",
+        "licensed under the Mozilla Public License, version 2.0",
+        "Mozilla Public License Version 2.0",
     ],
-    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
 }
 
 # Documents whose paragraphs serve as counterexamples, and how many of these paragraphs, at most.
 TRAINING_DOCUMENTS = 1_000
 TRAINING_PARAGRAPHS = 6_000
 
-VARIANTS = 60
+VARIANTS = 40
 MIN_SIMILARITY = 0.6
 SLICE_BYTES = 1 << 19
 
+# Bits for the number of a known term next to the number of its paragraph.
+TERM_BITS = 20
+
 
 class LicenceModel(NamedTuple):
     families: list[str]
-    terms: np.ndarray  # all terms that any family looks at, sorted
-    weights: np.ndarray  # a column for each family; the last row holds the intercepts
-    trust: np.ndarray  # slope and intercept that turn the strongest score into a chance
+    any_licence: np.ndarray  # a weight for each known term; the last one is the intercept
+    weights: np.ndarray  # the same for each family, one column each
+    trust: np.ndarray  # slope and intercept that turn the first score into a chance
+
 
+class Wordings(NamedTuple):
+    terms: np.ndarray  # every word, pair and triple of the known notices, sorted
+    notices: list[tuple[str, np.ndarray]]  # family and word hashes
+    triples: list[np.ndarray]  # for each notice, which terms are its triples
 
-def paragraph_terms(words: np.ndarray, paragraph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Terms for the words, word pairs and word triples of each paragraph, and their paragraphs."""
-    terms, places, run = [words], [paragraph], words
+
+def runs_of_words(words: np.ndarray, paragraph: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words, pairs and triples that lie inside one paragraph, each with the place of its first word."""
+    places, run = np.arange(len(words)), words
+    yield run, places
     for size in (1, 2):
         run = mix(run[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[size:])
-        same = paragraph[size:] == paragraph[: len(run)]
-        terms.append(run[same])
-        places.append(paragraph[size:][same])
-    shift = np.uint64(64 - TERM_BITS)
-    return (np.concatenate(terms) >> shift).astype(np.int64), np.concatenate(places)
+        inside = paragraph[size:] == paragraph[: len(run)]
+        yield run[inside], places[: len(run)][inside]
+
+
+def known_wordings() -> Wordings:
+    """The notices and their terms."""
+    notices = [(family, notice) for family, all_notices in sorted(NOTICES.items()) for notice in all_notices]
+    words, bounds = word_hashes(pa.array([notice for _, notice in notices]), PUNCTUATION)
+    parts = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    runs = [[run for run, _ in runs_of_words(part, np.zeros(len(part)))] for part in parts]
+    terms = np.unique(np.concatenate([run for each in runs for run in each]))
+    triples = [np.unique(np.searchsorted(terms, each[2])) for each in runs]
+    return Wordings(terms, [(family, part) for (family, _), part in zip(notices, parts, strict=True)], triples)
 
 
-def terms_of_all(paragraphs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (term, paragraph number) of a list of paragraphs, each given by its word hashes."""
-    number = np.repeat(np.arange(len(paragraphs)), [len(p) for p in paragraphs])
-    terms, rows = paragraph_terms(np.concatenate([np.zeros(0, np.uint64), *paragraphs]), number)
-    both = np.unique(rows << TERM_BITS | terms)
-    return both & ((1 << TERM_BITS) - 1), both >> TERM_BITS
+def known_terms(words: np.ndarray, paragraph: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Paragraph and number of each known term that a paragraph holds, in order, and where known triples begin."""
+    found, begins = [], np.zeros(0, np.int64)
+    for run, places in runs_of_words(words, paragraph):
+        at = np.minimum(np.searchsorted(known, run), len(known) - 1)
+        hit = known[at] == run
+        begins = places[hit]
+        found.append(paragraph[begins].astype(np.int64) << TERM_BITS | at[hit])
+    both = np.unique(np.concatenate(found))
+    return both >> TERM_BITS, both & ((1 << TERM_BITS) - 1), begins
 
 
-def wordings() -> dict[str, list[np.ndarray]]:
-    """Word hashes of the known notices."""
-    found = {}
-    for family, notices in NOTICES.items():
-        words, bounds = word_hashes(pa.array(notices), PUNCTUATION)
-        found[family] = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    return found
+def paragraphs_of(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and paragraph of each word; lines without a word, and ends of texts, part paragraphs."""
+    doc = np.searchsorted(offsets, starts, "right") - 1
+    line = np.searchsorted(np.flatnonzero(data == 0x0A), starts)
+    parted = (np.diff(line) > 1) | (np.diff(doc) > 0)
+    return doc, np.append(np.zeros(min(1, len(starts)), np.int64), np.cumsum(parted))
 
 
-def similarity(words: np.ndarray, notices: list[np.ndarray]) -> float:
-    """The largest share of a notice's word triples that the paragraph holds."""
-    held, _ = terms_of_all([words])
-    shares = [np.isin(terms_of_all([notice])[0], held).mean() for notice in notices]
-    return float(max(shares))
+def similarity(held: np.ndarray, family: str, known: Wordings) -> float:
+    """The largest share of a notice's triples among the terms that a paragraph holds."""
+    own = [triples for (name, _), triples in zip(known.notices, known.triples, strict=True) if name == family]
+    return max(float(np.isin(triples, held).mean()) for triples in own)
 
 
 def fit_licences(corpus: list[np.ndarray]) -> LicenceModel:
-    """Train on the known notices against corpus paragraphs that hold none of them."""
-    known = wordings()
-    families = sorted(known)
+    """Train on the known notices against corpus paragraphs, each given by the known terms it holds."""
+    known = known_wordings()
+    families = sorted(NOTICES)
     random = np.random.default_rng(11)
-    every = [notice for notices in known.values() for notice in notices]
-    firsts = np.unique(np.concatenate([notice[:2] for notice in every]))
-    corpus = [p for p in corpus if not np.isin(p, firsts).any() or similarity(p, every) < MIN_SIMILARITY]
-    around = [p for p in corpus if len(p)] or [np.arange(8, dtype=np.uint64)]
+    corpus = [held for held in corpus if max(similarity(held, f, known) for f in families) < MIN_SIMILARITY]
+    around = corpus or [np.zeros(0, np.int64)]
     texts, label = list(corpus), [-1] * len(corpus)
-    for number, family in enumerate(families):
-        for notice in known[family]:
-            for variant in range(VARIANTS):
-                words = notice[random.random(len(notice)) > 0.08 * (variant % 3)]
-                before, after = (around[random.integers(len(around))][: random.integers(12)] for _ in range(2))
-                texts.append(np.concatenate([before, words, after]))
-                label.append(number)
+    for family, notice in known.notices:
+        for variant in range(VARIANTS):
+            words = notice[random.random(len(notice)) > 0.08 * (variant % 3)]
+            _, held, _ = known_terms(words, np.zeros(len(words), np.int64), known.terms)
+            texts.append(np.union1d(held, around[random.integers(len(around))]))
+            label.append(families.index(family))
     label = np.array(label)
-    terms, rows = terms_of_all(texts)
-    held_out = random.random(len(texts)) < 0.25
-    kept = ~held_out
-    renumbered = np.cumsum(kept) - 1
-    chosen = [
-        telling_terms(terms[kept[rows]], renumbered[rows[kept[rows]]], label[kept] == n, most=60)
-        for n in range(len(families))
-    ]
-    union = np.unique(np.concatenate(chosen))
-    features = has_terms(terms, rows, len(texts), union)
-    weights = np.zeros((len(union) + 1, len(families)))
-    for number, own in enumerate(chosen):
-        at = np.searchsorted(union, own)
-        fitted = fit_logistic(features[kept][:, at], label[kept] == number, ridge=0.05)
-        weights[at, number], weights[-1, number] = fitted[:-1], fitted[-1]
-    scores = features[held_out] @ weights[:-1] + weights[-1]
-    right = scores.argmax(axis=1) == label[held_out]
-    trust = fit_logistic(scores.max(axis=1, keepdims=True), right, ridge=0.05)
-    return LicenceModel(families, union, weights, trust)
+    bounds = np.append(0, np.cumsum([len(held) for held in texts]))
+    table = TermTable(Texts(np.concatenate(texts).astype(np.int32), bounds))
+    nothing_else = np.zeros((len(texts), 0))
+
+    def fit(positive: np.ndarray, used: np.ndarray) -> np.ndarray:
+        fitted = fit_terms(table, nothing_else, positive, used)
+        return np.append(fitted.terms[: len(known.terms)], fitted.others).astype(np.float64)
+
+    every = np.ones(len(texts), bool)
+    # Each family is scored by a model that never saw it, and so is a share of the corpus.
+    left_out = np.where(label >= 0, label, random.integers(len(families), size=len(texts)))
+    scores = np.zeros(len(texts))
+    for number in range(len(families)):
+        weights = fit(label >= 0, left_out != number)
+        own = table.by_text(weights[table.terms]) + weights[-1]
+        scores[left_out == number] = own[left_out == number]
+    trust = fit_logistic(scores[:, None], label >= 0, ridge=0.05)
+    each = np.column_stack([fit(label == number, every) for number in range(len(families))])
+    return LicenceModel(families, fit(label >= 0, every), each, trust)
 
 
 def learn_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> LicenceModel:
-    """Train with counterexamples from a bounded number of documents, picked by a hash of their id."""
-    picked = docs.select(F.col(id_column).alias("picked")).where("picked is not null")
-    picked = picked.orderBy(F.xxhash64("picked"), "picked").limit(TRAINING_DOCUMENTS).distinct()
-    line = F.explode(F.split(F.col(text_column), "\n")).alias("line")
-    lines = docs.join(F.broadcast(picked), F.col(id_column) == F.col("picked")).select(line)
-    lines = lines.orderBy(F.xxhash64("line"), "line").limit(TRAINING_PARAGRAPHS).toArrow().column("line")
-    words, bounds = word_hashes(lines.combine_chunks(), PUNCTUATION)
-    return fit_licences([words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
+    """Train with counterexamples from a bounded number of documents, picked by a hash of their id.
+
+    Only the numbers of known terms leave the tasks, so long texts take no more
+    of the driver than short ones.
+    """
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    order = F.xxhash64("id")
+    picked = rows.where("id is not null").select("id").orderBy(order, "id").limit(TRAINING_DOCUMENTS).distinct()
+    terms = known_wordings().terms
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices_by_bytes(batch, "text", SLICE_BYTES):
+                data, offsets = text_bytes(part.column("text"))
+                starts, ends = word_spans(data, offsets, PUNCTUATION)
+                doc, paragraph = paragraphs_of(data, offsets, starts)
+                places, numbers, _ = known_terms(span_hashes(data, starts, ends), paragraph, terms)
+                every, first = np.unique(paragraph, return_index=True)
+                bounds = np.append(np.searchsorted(places, every), len(places)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(numbers, pa.int64()))
+                ids = part.column("id").take(pa.array(doc[first]))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(every, pa.int64()), lists], ["id", "paragraph", "held"])
+
+    schema = T.StructType([rows.schema["id"]]).add("paragraph", T.LongType()).add("held", T.ArrayType(T.LongType()))
+    sample = rows.join(F.broadcast(picked), "id", "left_semi").mapInArrow(held, schema)
+    sample = sample.orderBy(F.xxhash64("held", "id"), "held").limit(TRAINING_PARAGRAPHS).select("held")
+    return fit_licences([np.array(row.held, np.int64) for row in sample.collect()])
 
 
 def licence_notices(
     docs: DataFrame, model: LicenceModel, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """A row for each paragraph (line) of ``docs`` that states a licence.
+    """A row for each licence that a paragraph of ``docs`` states.
 
+    Lines without a letter or digit part paragraphs, so a notice may be wrapped.
     Gives (id, paragraph, licence, chance, similarity, notice): the position of
     the paragraph from 0, the licence family or ``unknown``, the chance that
-    the classifier gives, the share of the known wording found, and the
-    paragraph itself. Null and empty texts give no rows, repeated rows each
-    give theirs, and an empty table gives an empty result.
+    the paragraph states a licence, the share of the known wording found, and the
+    lines from the first to the last that hold known wording. Null and empty
+    texts give no rows, repeated rows each give theirs, other columns are left
+    out, and an empty table gives an empty result.
     """
-    known = wordings()
+    known = known_wordings()
     schema = T.StructType(
         [
             docs.select(F.col(id_column).alias("id")).schema["id"],
@@ -179,54 +252,63 @@ def licence_notices(
             T.StructField("notice", T.StringType()),
         ]
     )
-    looked_at = np.zeros(1 << TERM_BITS, bool)
-    looked_at[model.terms] = True
+
+    def licences_of(held: np.ndarray) -> list[tuple[str, float]]:
+        """The likely families whose wording the paragraph holds, or ``unknown``.
+
+        A family counts only for wording that no closer match explains: the
+        lesser licence's header also holds most of the general one's.
+        """
+        scores = model.weights[held].sum(axis=0) + model.weights[-1]
+        likely = [model.families[n] for n in np.flatnonzero((scores >= 0) | (scores == scores.max()))]
+        alike = sorted(((similarity(held, name, known), name) for name in likely), reverse=True)
+        found, explained = [], np.zeros(0, np.int64)
+        for share, name in alike:
+            own = [triples for (family, _), triples in zip(known.notices, known.triples, strict=True) if family == name]
+            own = np.intersect1d(np.concatenate(own), held)
+            if share >= MIN_SIMILARITY and not np.isin(own, explained).all():
+                found.append((name, share))
+                explained = np.union1d(explained, own)
+        return found or [(UNKNOWN, alike[0][0])]
+
+    def found_in(texts: pa.Array) -> Iterator[tuple]:
+        data, offsets = text_bytes(texts)
+        starts, ends = word_spans(data, offsets, PUNCTUATION)
+        doc, paragraph = paragraphs_of(data, offsets, starts)
+        places, numbers, triples = known_terms(span_hashes(data, starts, ends), paragraph, known.terms)
+        every, first = np.unique(places, return_index=True)
+        bounds = np.append(first, len(places))
+        scores = sums(model.any_licence[numbers], bounds) + model.any_licence[-1]
+        chance = logistic(scores * model.trust[0] + model.trust[1])
+        breaks = np.flatnonzero(data == 0x0A)
+        for at in np.flatnonzero(chance >= 0.5).tolist():
+            begin, end = np.searchsorted(paragraph, [every[at], every[at] + 1])
+            row = int(doc[begin])
+            position = int(every[at] - paragraph[np.searchsorted(starts, offsets[row])])
+            within = triples[slice(*np.searchsorted(triples, [begin, end]))]
+            if len(within):
+                begin, end = within[0], within[-1] + 3
+            before, after = np.searchsorted(breaks, [starts[begin], ends[end - 1]])
+            left = max(offsets[row], breaks[before - 1] + 1 if before else 0)
+            right = min(offsets[row + 1], breaks[after] if after < len(breaks) else len(data))
+            notice = data[left:right].tobytes().decode()
+            for name, alike in licences_of(numbers[bounds[at] : bounds[at + 1]]):
+                yield row, position, name, float(chance[at]), alike, notice
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_bytes(batch, "text", SLICE_BYTES):
-                data, offsets = text_bytes(part.column("text"))
-                starts, ends = word_spans(data, offsets, PUNCTUATION)
-                words = span_hashes(data, starts, ends)
-                breaks = np.flatnonzero(data == 0x0A)
-                doc = np.searchsorted(offsets, starts, "right") - 1
-                paragraph = np.searchsorted(breaks, starts) + doc
-                terms, places = paragraph_terms(words, paragraph)
-                hit = looked_at[terms]
-                numbers, rows = np.unique(places[hit], return_inverse=True)
-                features = has_terms(terms[hit], rows, len(numbers), model.terms)
-                scores = features @ model.weights[:-1] + model.weights[-1]
-                chance = logistic(scores.max(axis=1, initial=-40) * model.trust[0] + model.trust[1])
-                out: list[tuple] = []
-                for at in np.flatnonzero(chance >= 0.5).tolist():
-                    first, last = np.searchsorted(paragraph, [numbers[at], numbers[at] + 1])
-                    family = model.families[int(scores[at].argmax())]
-                    alike = similarity(words[first:last], known[family])
-                    row = int(doc[first])
-                    before, lines = np.searchsorted(breaks, [offsets[row], starts[first]])
-                    begin = max(offsets[row], breaks[lines - 1] + 1 if lines else 0)
-                    end = min(offsets[row + 1], breaks[lines] if lines < len(breaks) else len(data))
-                    name = family if alike >= MIN_SIMILARITY else UNKNOWN
-                    notice = data[begin:end].tobytes().decode()
-                    out.append((row, int(lines - before), name, float(chance[at]), alike, notice))
-                columns = list(zip(*out, strict=True)) or [()] * 6
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("id").take(pa.array(columns[0], pa.int64())),
-                        pa.array(columns[1], pa.int32()),
-                        pa.array(columns[2], pa.string()),
-                        pa.array(columns[3], pa.float64()),
-                        pa.array(columns[4], pa.float64()),
-                        pa.array(columns[5], pa.string()),
-                    ],
-                    schema.names,
-                )
+                columns = list(zip(*found_in(part.column("text")), strict=True)) or [()] * 6
+                kinds = [pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string()]
+                ids = part.column("id").take(pa.array(columns[0], pa.int64()))
+                rest = [pa.array(values, kind) for values, kind in zip(columns[1:], kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([ids, *rest], schema.names)
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     return rows.mapInArrow(find, schema).withColumnRenamed("id", id_column)
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every paragraph of the documents that states a licence."""
+    """Every licence that a paragraph of the documents states."""
     docs = read_table(spark, sf_dir, "documents")
     return licence_notices(docs, learn_licences(docs))

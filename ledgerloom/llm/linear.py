@@ -1,51 +1,9 @@
-"""Logistic regression on few features picked from many sparse ones.
-
-Texts are described by which hashed terms they hold. Most terms say nothing
-about a label, so only terms whose share differs clearly between the classes
-are kept. What remains is small enough to be fitted exactly by Newton's method,
-and very long texts gather no weight from thousands of chance words.
-"""
+"""Logistic regression on a few features, fitted exactly by Newton's method."""
 
 from __future__ import annotations
 
 import numpy as np
 
-TERM_BITS = 20
-
-# Terms in fewer texts could differ between the classes by chance.
-LEAST_TEXTS = 8
-
-
-def telling_terms(
-    terms: np.ndarray, rows: np.ndarray, positive: np.ndarray, least_score: float = 6.0, most: int = 150
-) -> np.ndarray:
-    """Terms whose share of texts differs between the classes by ``least_score`` standard errors, sorted.
-
-    ``terms[i]`` occurs in text ``rows[i]``. At most ``most`` terms are kept,
-    those with the clearest difference.
-    """
-    n1, n0 = int(positive.sum()), int((~positive).sum())
-    if n1 == 0 or n0 == 0:
-        return np.zeros(0, np.int64)
-    with_positive = np.bincount(terms[positive[rows]], minlength=1 << TERM_BITS)
-    in_all = np.bincount(terms, minlength=1 << TERM_BITS)
-    share = in_all / (n1 + n0)
-    error = np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0)) + 1e-12
-    score = np.abs(with_positive / n1 - (in_all - with_positive) / n0) / error
-    score[(in_all < LEAST_TEXTS) | (score < least_score)] = 0
-    best = np.argsort(-score, kind="stable")[:most]
-    return np.sort(best[score[best] > 0])
-
-
-def has_terms(terms: np.ndarray, rows: np.ndarray, size: int, chosen: np.ndarray) -> np.ndarray:
-    """A row of zeros and ones for each text: which of the chosen terms it holds."""
-    found = np.zeros((size, len(chosen)))
-    if len(chosen):
-        at = np.minimum(np.searchsorted(chosen, terms), len(chosen) - 1)
-        hit = chosen[at] == terms
-        found[rows[hit], at[hit]] = 1
-    return found
-
 
 def fit_logistic(features: np.ndarray, positive: np.ndarray, ridge: float = 0.001, rounds: int = 25) -> np.ndarray:
     """Weights of a logistic regression by Newton's method; the last one is the intercept."""

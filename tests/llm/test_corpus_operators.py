@@ -202,11 +202,64 @@ def test_toxicity_of_rare_words_and_unseen_forms(spark):
 
 def test_licence_notices(spark):
     texts = [f"{sentence(n, 30)}\n{sentence(n + 500, 20)}" for n in range(300)]
-    texts[7] += "\nThis work is licensed under the GNU General Public License, version 3."
+    texts[7] += "\n \nThis work is licensed under the GNU General Public License, version 3."
     texts[8] = "Released under the MIT License. " + texts[8]
+    texts[9] = f"{sentence(1, 4000)}\nLicensed under CC BY-SA 4.0.\n{sentence(2, 4000)}"
+    texts[10] = "Use it under the MIT License or\nlicensed under the Apache License, Version 2.0."
     docs = spark.createDataFrame([*enumerate(texts), (900, None), (901, "")], "doc_id long, text string")
     found = licences.licence_notices(docs, licences.learn_licences(docs)).collect()
-    assert sorted((row.doc_id, row.paragraph, row.licence) for row in found) == [(7, 2, "GPL"), (8, 0, "MIT")]
+    places = sorted((row.doc_id, row.paragraph, row.licence) for row in found if row.doc_id != 10)
+    assert places == [(7, 1, "GPL"), (8, 0, "MIT"), (9, 0, "CC-BY-SA")]
+    assert [row.notice for row in found if row.doc_id == 9] == ["Licensed under CC BY-SA 4.0."]
+    assert "Apache-2.0" in {row.licence for row in found if row.doc_id == 10}
+
+
+# Public wordings as they stand in source files, wrapped and behind comment marks.
+WRAPPED = {
+    "GPL": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+    "LGPL": """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.""",
+    "Apache-2.0": """// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.
+// You may obtain a copy of the License at""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+}
+
+# Public licences that the library does not list.
+UNLISTED = [
+    """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    """This program and the accompanying materials are made available under the
+terms of the Eclipse Public License 2.0 which is available at""",
+]
+
+PROSE = """The committee met in the public library and was free to use any of the rooms.
+A copy of the report, in its second version, is available to any person who asks for it,
+and the members may distribute it to the following schools without charge."""
+
+
+def test_wrapped_and_unlisted_licences(spark):
+    notices = [*WRAPPED.values(), *UNLISTED, PROSE]
+    corpus = [(n, f"{sentence(n, 40)} the of and to in a is {PROSE if n % 9 == 0 else ''}") for n in range(200)]
+    model = licences.learn_licences(spark.createDataFrame(corpus, "doc_id long, text string"))
+    texts = [(n, f"{sentence(n, 30)}\n\n{notice}\n\n{sentence(-n, 30)}") for n, notice in enumerate(notices)]
+    # A column named like one that the search uses inside.
+    docs = spark.createDataFrame(texts, "doc_id long, text string").selectExpr("*", "1 as id", "2 as picked")
+    found = sorted((row.doc_id, row.paragraph, row.licence) for row in licences.licence_notices(docs, model).collect())
+    assert found == [(n, 1, name) for n, name in enumerate([*WRAPPED, *["unknown"] * len(UNLISTED)])]
 
 
 def test_empty_tables(spark, docs):
