@@ -1,14 +1,15 @@
 """Licence notices in texts, by a trained paragraph classifier and known wordings.
 
-A paragraph is described by which words, word pairs and word triples of known
-notices it holds. Two kinds of logistic regression read that: one says whether
-a paragraph states a licence at all, and one for each licence family says which.
-They are trained on known notices, cut and set in paragraphs of the corpus, against
-paragraphs of the corpus alone.
+A passage is described by which word pairs and triples of known notices it holds.
+It spans all lines of a paragraph on which known triples follow closely, so a notice
+may be wrapped, and common wording elsewhere in a long text adds nothing. Two kinds of
+logistic regression read that: one says whether it states a licence at all, and one for
+each licence family says which. They are trained on known notices, cut and set in
+paragraphs of the corpus, against paragraphs of the corpus alone.
 
 How far the first one can be trusted is fitted on families that it was not
 trained on, so it also answers for licences that nobody listed. A family is
-reported when the paragraph holds most of one of its wordings. What reads like
+reported when the passage holds most of one of its wordings. What reads like
 a licence but matches no wording is reported as ``unknown``.
 """
 
@@ -98,7 +99,10 @@ VARIANTS = 40
 MIN_SIMILARITY = 0.6
 SLICE_BYTES = 1 << 19
 
-# Bits for the number of a known term next to the number of its paragraph.
+# Known triples that begin at most so many words apart belong to one passage.
+MOST_BETWEEN = 20
+
+# Bits for the number of a known term next to the number of its part of the text.
 TERM_BITS = 20
 
 
@@ -110,15 +114,14 @@ class LicenceModel(NamedTuple):
 
 
 class Wordings(NamedTuple):
-    terms: np.ndarray  # every word, pair and triple of the known notices, sorted
+    terms: np.ndarray  # every word pair and triple of the known notices, sorted
     notices: list[tuple[str, np.ndarray]]  # family and word hashes
     triples: list[np.ndarray]  # for each notice, which terms are its triples
 
 
 def runs_of_words(words: np.ndarray, paragraph: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words, pairs and triples that lie inside one paragraph, each with the place of its first word."""
+    """Pairs and triples of words that lie inside one paragraph, each with the place of its first word."""
     places, run = np.arange(len(words)), words
-    yield run, places
     for size in (1, 2):
         run = mix(run[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[size:])
         inside = paragraph[size:] == paragraph[: len(run)]
@@ -132,20 +135,33 @@ def known_wordings() -> Wordings:
     parts = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     runs = [[run for run, _ in runs_of_words(part, np.zeros(len(part)))] for part in parts]
     terms = np.unique(np.concatenate([run for each in runs for run in each]))
-    triples = [np.unique(np.searchsorted(terms, each[2])) for each in runs]
+    triples = [np.unique(np.searchsorted(terms, each[1])) for each in runs]
     return Wordings(terms, [(family, part) for (family, _), part in zip(notices, parts, strict=True)], triples)
 
 
-def known_terms(words: np.ndarray, paragraph: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Paragraph and number of each known term that a paragraph holds, in order, and where known triples begin."""
-    found, begins = [], np.zeros(0, np.int64)
-    for run, places in runs_of_words(words, paragraph):
-        at = np.minimum(np.searchsorted(known, run), len(known) - 1)
-        hit = known[at] == run
-        begins = places[hit]
-        found.append(paragraph[begins].astype(np.int64) << TERM_BITS | at[hit])
+def found_in_known(run: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are known terms, and the number of each term found."""
+    at = np.minimum(np.searchsorted(known, run), len(known) - 1)
+    hit = known[at] == run
+    return hit, at[hit]
+
+
+def known_terms(words: np.ndarray, part: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Part and number of each known term that a part of the words holds, in order."""
+    found = []
+    for run, places in runs_of_words(words, part):
+        hit, numbers = found_in_known(run, known)
+        found.append(part[places[hit]].astype(np.int64) << TERM_BITS | numbers)
     both = np.unique(np.concatenate(found))
-    return both >> TERM_BITS, both & ((1 << TERM_BITS) - 1), begins
+    return both >> TERM_BITS, both & ((1 << TERM_BITS) - 1)
+
+
+def known_passages(words: np.ndarray, paragraph: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of each run of words in which known triples follow closely."""
+    *_, (run, places) = runs_of_words(words, paragraph)
+    begins = places[found_in_known(run, known)[0]]
+    parted = (np.diff(begins) > MOST_BETWEEN) | (np.diff(paragraph[begins]) > 0)
+    return begins[np.append(True, parted)[: len(begins)]], begins[np.append(parted, True)[: len(begins)]] + 3
 
 
 def paragraphs_of(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +173,7 @@ def paragraphs_of(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) ->
 
 
 def similarity(held: np.ndarray, family: str, known: Wordings) -> float:
-    """The largest share of a notice's triples among the terms that a paragraph holds."""
+    """The largest share of a notice's triples among the terms that a text holds."""
     own = [triples for (name, _), triples in zip(known.notices, known.triples, strict=True) if name == family]
     return max(float(np.isin(triples, held).mean()) for triples in own)
 
@@ -169,11 +185,14 @@ def fit_licences(corpus: list[np.ndarray]) -> LicenceModel:
     random = np.random.default_rng(11)
     corpus = [held for held in corpus if max(similarity(held, f, known) for f in families) < MIN_SIMILARITY]
     around = corpus or [np.zeros(0, np.int64)]
-    texts, label = list(corpus), [-1] * len(corpus)
+    # A small corpus is repeated, so that notices never outnumber the counterexamples.
+    repeated = max(0, VARIANTS * len(known.notices) - len(corpus))
+    texts = corpus + [around[n] for n in random.integers(len(around), size=repeated)]
+    label = [-1] * len(texts)
     for family, notice in known.notices:
         for variant in range(VARIANTS):
             words = notice[random.random(len(notice)) > 0.08 * (variant % 3)]
-            _, held, _ = known_terms(words, np.zeros(len(words), np.int64), known.terms)
+            _, held = known_terms(words, np.zeros(len(words), np.int64), known.terms)
             texts.append(np.union1d(held, around[random.integers(len(around))]))
             label.append(families.index(family))
     label = np.array(label)
@@ -215,7 +234,7 @@ def learn_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 data, offsets = text_bytes(part.column("text"))
                 starts, ends = word_spans(data, offsets, PUNCTUATION)
                 doc, paragraph = paragraphs_of(data, offsets, starts)
-                places, numbers, _ = known_terms(span_hashes(data, starts, ends), paragraph, terms)
+                places, numbers = known_terms(span_hashes(data, starts, ends), paragraph, terms)
                 every, first = np.unique(paragraph, return_index=True)
                 bounds = np.append(np.searchsorted(places, every), len(places)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(numbers, pa.int64()))
@@ -231,13 +250,13 @@ def learn_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def licence_notices(
     docs: DataFrame, model: LicenceModel, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """A row for each licence that a paragraph of ``docs`` states.
+    """A row for each licence that a passage of ``docs`` states.
 
     Lines without a letter or digit part paragraphs, so a notice may be wrapped.
     Gives (id, paragraph, licence, chance, similarity, notice): the position of
     the paragraph from 0, the licence family or ``unknown``, the chance that
-    the paragraph states a licence, the share of the known wording found, and the
-    lines from the first to the last that hold known wording. Null and empty
+    the passage states a licence, the share of the known wording found, and the
+    lines that the passage lies on. Null and empty
     texts give no rows, repeated rows each give theirs, other columns are left
     out, and an empty table gives an empty result.
     """
@@ -254,7 +273,7 @@ def licence_notices(
     )
 
     def licences_of(held: np.ndarray) -> list[tuple[str, float]]:
-        """The likely families whose wording the paragraph holds, or ``unknown``.
+        """The likely families whose wording the passage holds, or ``unknown``.
 
         A family counts only for wording that no closer match explains: the
         lesser licence's header also holds most of the general one's.
@@ -275,20 +294,20 @@ def licence_notices(
         data, offsets = text_bytes(texts)
         starts, ends = word_spans(data, offsets, PUNCTUATION)
         doc, paragraph = paragraphs_of(data, offsets, starts)
-        places, numbers, triples = known_terms(span_hashes(data, starts, ends), paragraph, known.terms)
-        every, first = np.unique(places, return_index=True)
-        bounds = np.append(first, len(places))
+        words = span_hashes(data, starts, ends)
+        firsts, lasts = known_passages(words, paragraph, known.terms)
+        sizes = lasts - firsts
+        passage = np.repeat(np.arange(len(firsts)), sizes)
+        inside = np.arange(len(passage)) + np.repeat(firsts - np.cumsum(sizes) + sizes, sizes)
+        places, numbers = known_terms(words[inside], passage, known.terms)
+        bounds = np.searchsorted(places, np.arange(len(firsts) + 1))
         scores = sums(model.any_licence[numbers], bounds) + model.any_licence[-1]
         chance = logistic(scores * model.trust[0] + model.trust[1])
         breaks = np.flatnonzero(data == 0x0A)
         for at in np.flatnonzero(chance >= 0.5).tolist():
-            begin, end = np.searchsorted(paragraph, [every[at], every[at] + 1])
-            row = int(doc[begin])
-            position = int(every[at] - paragraph[np.searchsorted(starts, offsets[row])])
-            within = triples[slice(*np.searchsorted(triples, [begin, end]))]
-            if len(within):
-                begin, end = within[0], within[-1] + 3
-            before, after = np.searchsorted(breaks, [starts[begin], ends[end - 1]])
+            row = int(doc[firsts[at]])
+            position = int(paragraph[firsts[at]] - paragraph[np.searchsorted(starts, offsets[row])])
+            before, after = np.searchsorted(breaks, [starts[firsts[at]], ends[lasts[at] - 1]])
             left = max(offsets[row], breaks[before - 1] + 1 if before else 0)
             right = min(offsets[row + 1], breaks[after] if after < len(breaks) else len(data))
             notice = data[left:right].tobytes().decode()
@@ -309,6 +328,6 @@ def licence_notices(
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every licence that a paragraph of the documents states."""
+    """Every licence that the documents state."""
     docs = read_table(spark, sf_dir, "documents")
     return licence_notices(docs, learn_licences(docs))
