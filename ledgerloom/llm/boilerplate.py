@@ -9,10 +9,8 @@ so a document that others copied keeps its text.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ledgerloom.plans.common import materialize
 from ledgerloom.sources.tables import read_table
@@ -23,17 +21,11 @@ MIN_SITES = 5
 NEAR = 0.2
 
 
-@F.pandas_udf(StringType())
-def without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
-    """The text without the lines at the given positions."""
-
-    def kept(text: str | None, drop) -> str | None:
-        if text is None or drop is None:
-            return text
-        drop = set(drop.tolist())
-        return "\n".join(line for at, line in enumerate(text.split("\n")) if at not in drop)
-
-    return pd.Series([kept(*row) for row in zip(text, lines, strict=True)], dtype=object)
+def without_lines(text: Column, positions: Column) -> Column:
+    """The text without the lines at the given positions; unchanged where there are none."""
+    lines = F.split(text, "\n", -1)
+    kept = F.filter(lines, lambda line, at: ~F.array_contains(positions, at))
+    return F.when(positions.isNull(), text).otherwise(F.array_join(kept, "\n"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -70,7 +62,7 @@ def remove_boilerplate(
     """``docs`` with lines removed that occur on ``min_sites`` distinct sites or more.
 
     Adds ``removed_lines``, the positions (from 0) of the lines taken from each
-    text, null where there are none. All other columns and all rows stay, also
+    text, null where there are none; a column of that name is replaced. All other columns and all rows stay, also
     rows whose text becomes empty. Lines are compared without the white space
     around them; blank lines always stay. The first occurrence of a line, by id
     and position, stays. Rows without a site count for no site. Null texts stay
@@ -78,7 +70,7 @@ def remove_boilerplate(
     result.
     """
     text = F.col(text_column).cast("string")
-    rows = docs.withColumn("_text_hash", F.xxhash64(text))
+    rows = docs.drop("removed_lines").withColumn("_text_hash", F.xxhash64(text))
     line = F.trim(F.regexp_replace("piece", r"\s+$", ""))
     lines = materialize(
         rows.select(

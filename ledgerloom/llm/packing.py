@@ -256,10 +256,11 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, keys: tuple[
     """Place pieces into as few sequences as possible: adds ``sequence_id`` and ``offset``.
 
     ``pieces`` has a ``length`` from 1 to ``sequence_tokens`` in every row; all
-    its columns are kept. The pieces of a sequence lie next to each other from
+    its other columns are kept, but places from an earlier packing are replaced. The pieces of a sequence lie next to each other from
     offset 0 on. Rows are told apart by ``keys``; rows that repeat them are
     each placed. An empty table gives an empty result.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     kept = pieces.columns
     rows = materialize(pieces.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(RANK_GROUPS)).cast("int")))
     groups = rows.groupBy("length", "_group").agg(F.count("*").alias("_count"))

@@ -65,6 +65,8 @@ def test_packing_places_every_token_once(docs):
         ends[row.sequence_id] = row.offset + row.length
     assert max(ends.values()) <= 4096
     assert {row.sequence_id: len(row.token_ids) // 4 for row in packing.sequences(packed).collect()} == ends
+    again = packing.pack(packed)
+    assert again.columns == packed.columns and again.count() == len(rows)
 
 
 def test_packing_plan_fills_gaps_exactly():
@@ -156,6 +158,8 @@ def test_widespread_lines_go_but_one(spark):
     assert all(texts[n] == (f"own {n}\n\nend {n}", [1]) for n in range(1, 6))
     assert texts[10] == ("", [0]) and texts[11] == (None, None) and texts[12] == ("", None)
     assert texts[13] == ("shared\nshared", None) and texts[14] == ("shared", None)
+    again = boilerplate.remove_boilerplate(found)
+    assert again.columns == found.columns and again.where("removed_lines is not null").count() == 0
 
 
 def test_languages_of_mixed_texts(spark):
