@@ -10,18 +10,19 @@ skips exports with a committed marker and takes everything else, including
 the exports of a run that was stopped.
 
 ``merge_deliveries`` keeps the transactions table to the latest delivery of
-each statement. The table is split into hash buckets of the statement key;
-a merge writes a new version of only the buckets its batch touches, choosing
+each statement. The table is laid out by the month in which a statement begins,
+and within it by a hash of the statement key. A merge writes a new version of only
+the parts its batch touches, so a month's delivery leaves all other months alone. It chooses
 per statement the delivery with the latest ``delivered_at`` (ties to the
 larger export id) among the rows already there and the new ones. Readers take
-each bucket's newest committed version; nothing is overwritten or deleted.
+each part's newest committed version; nothing is overwritten or deleted.
 The choice is a maximum, so merging batches in any order gives the same
 table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import is_accepted_line
@@ -107,14 +108,20 @@ def _statement_id(df: DataFrame) -> DataFrame:
     return df.withColumn("statement_id", key)
 
 
-def _latest_buckets(spark: SparkSession, table: str) -> dict[int, str]:
-    """Per bucket, the folder holding its newest committed version."""
-    latest: dict[int, str] = {}
+def _part(buckets: int) -> Column:
+    """The part of the table that a statement belongs to; it follows from the statement's id alone."""
+    month = F.substring(F.get_json_object("statement_id", "$.period_from"), 1, 7)
+    return F.concat_ws("_", F.coalesce(month, F.lit("undated")), F.pmod(F.xxhash64("statement_id"), F.lit(buckets)))
+
+
+def _latest_parts(spark: SparkSession, table: str) -> dict[str, str]:
+    """Per part, the folder holding its newest committed version."""
+    latest: dict[str, str] = {}
     for version in subfolders(spark, table, "v="):
         if not committed(spark, version):
             continue
-        for folder in subfolders(spark, version, "bucket="):
-            latest[int(folder.rsplit("bucket=", 1)[1])] = folder
+        for folder in subfolders(spark, version, "part="):
+            latest[folder.rsplit("part=", 1)[1]] = folder
     return latest
 
 
@@ -124,29 +131,32 @@ MERGED_SCHEMA = (
 )
 
 
-def merge_deliveries(spark: SparkSession, exports: DataFrame, table: str, buckets: int = 64) -> None:
-    """Merge a batch of exports into the one-delivery-per-statement table."""
-    bucket = F.pmod(F.xxhash64("statement_id"), F.lit(buckets)).cast("int")
+def merge_deliveries(spark: SparkSession, exports: DataFrame, table: str, buckets: int = 1) -> None:
+    """Merge a batch of exports into the one-delivery-per-statement table.
+
+    ``buckets`` is the number of parts that each month is split into, the same for
+    every merge of a table. Choose it so that a part is quickly rewritten.
+    """
+    part = _part(buckets)
     batch = _statement_id(exports.select("export_id", *STATEMENT_KEY, "delivered_at", "content"))
-    batch = batch.withColumn("bucket", bucket)
+    batch = batch.withColumn("part", part)
     deliveries = batch.select(
-        "bucket", "statement_id", "export_id", "delivered_at", F.lit("delivery").alias("kind")
+        "part", "statement_id", "export_id", "delivered_at", F.lit("delivery").alias("kind")
     )
-    rows = _statement_id(transactions_of(batch)).withColumn("bucket", bucket)
+    rows = _statement_id(transactions_of(batch)).withColumn("part", part)
     new_rows = rows.select(
-        "bucket", "statement_id", *TRANSACTION_COLUMNS, "delivered_at", F.lit("transaction").alias("kind")
+        "part", "statement_id", *TRANSACTION_COLUMNS, "delivered_at", F.lit("transaction").alias("kind")
     )
-    columns = ["bucket", "statement_id", *TRANSACTION_COLUMNS, "delivered_at", "kind"]
+    columns = ["part", "statement_id", *TRANSACTION_COLUMNS, "delivered_at", "kind"]
     new = new_rows.unionByName(deliveries, allowMissingColumns=True).select(*columns)
-    # At most ``buckets`` small integers reach the driver.
-    touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
-    latest = _latest_buckets(spark, table)
+    # At most ``buckets`` short names for each month reach the driver.
+    touched = [r.part for r in batch.select("part").distinct().collect()]
+    latest = _latest_parts(spark, table)
     folders = [latest[b] for b in touched if b in latest]
     combined = new
     if folders:
-        # One scan over the touched buckets' newest versions; a row's bucket
-        # follows from its statement id.
-        existing = spark.read.schema(MERGED_SCHEMA).parquet(*folders).withColumn("bucket", bucket)
+        # One scan over the touched parts' newest versions.
+        existing = spark.read.schema(MERGED_SCHEMA).parquet(*folders).withColumn("part", part)
         combined = combined.unionByName(existing.select(*columns))
     winners = (
         combined.where(F.col("kind") == "delivery")
@@ -154,12 +164,13 @@ def merge_deliveries(spark: SparkSession, exports: DataFrame, table: str, bucket
         .agg(F.max_by("export_id", F.struct("delivered_at", "export_id")).alias("export_id"))
     )
     kept = combined.join(winners, ["statement_id", "export_id"], "left_semi")
-    kept.write.mode("errorifexists").partitionBy("bucket").parquet(new_version(table))
+    # Adaptive execution gathers small parts in a task and splits large ones over several.
+    kept.hint("rebalance", "part").write.mode("errorifexists").partitionBy("part").parquet(new_version(table))
 
 
 def read_merged_transactions(spark: SparkSession, table: str) -> DataFrame:
     """Transactions of the chosen delivery of every statement."""
-    folders = list(_latest_buckets(spark, table).values())
+    folders = list(_latest_parts(spark, table).values())
     if not folders:
         return spark.createDataFrame([], TRANSACTIONS_SCHEMA)
     rows = spark.read.schema(MERGED_SCHEMA).parquet(*folders)

@@ -27,6 +27,7 @@ from ledgerloom.operators.statements import (
     data_lines,
     first_rejected_line,
     parse_accepted,
+    scan_lines,
 )
 from ledgerloom.plans.common import QUARANTINE_COLUMNS, TRANSACTION_COLUMNS, lines_of, materialize
 from ledgerloom.plans.parsing import file_status
@@ -41,6 +42,19 @@ QUARANTINE_SCHEMA = "export_id bigint, line_no int, account_id bigint, line stri
 ACCEPTED, REJECTED = "accepted", "rejected"
 
 
+def rows_by_status(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Rows for one write: accepted lines with their values, rejected ones with their text."""
+    values = [c for c in [*TRANSACTION_COLUMNS, *(extra or [])] if c not in QUARANTINE_COLUMNS]
+    return parsed.select(
+        "export_id",
+        "line_no",
+        "account_id",
+        *[F.when(F.col("status") == ACCEPTED, F.col(c)).alias(c) for c in values],
+        F.when(F.col("status") == REJECTED, F.col("line")).alias("line"),
+        "status",
+    )
+
+
 def write_transactions(
     spark: SparkSession,
     exports: DataFrame,
@@ -64,15 +78,7 @@ def write_transactions(
         fields, accepted = F.col("_fields"), is_accepted_fields(F.col("_fields"))
     data = data.withColumn("status", F.when(accepted, ACCEPTED).otherwise(REJECTED))
     parsed = parse_accepted(data, fields).withColumns(extra or {})
-    values = [c for c in [*TRANSACTION_COLUMNS, *(extra or {})] if c not in QUARANTINE_COLUMNS]
-    rows = parsed.select(
-        "export_id",
-        "line_no",
-        "account_id",
-        *[F.when(F.col("status") == ACCEPTED, F.col(c)).alias(c) for c in values],
-        F.when(F.col("status") == REJECTED, F.col("line")).alias("line"),
-        "status",
-    )
+    rows = rows_by_status(parsed, list(extra or {}))
     if partition_by:
         # Ranges are found in a first pass over the rows, so these are saved once.
         # File and line split a busy account's month over many tasks; sorting by
@@ -132,23 +138,19 @@ def statement_ingest_per_file(spark: SparkSession, tables_dir: str) -> DataFrame
     """Load files whole or not at all: a file with any too-short line yields nothing.
 
     The first bad line of each file is found on the file's own line array, so
-    deciding which files to reject needs no shuffle. Rejected files are written
-    to their own table with the number of their first bad line.
+    deciding which files to reject needs no shuffle. A rejected file leaves that
+    one line, which ``read_quarantine`` gives back.
     """
-    exports = statement_exports(spark, tables_dir).select("export_id", "account_id", "content")
-    with_lines = exports.withColumn("_lines", file_lines(F.col("content"))).withColumn(
-        "_header", header_position(F.col("content"))
+    exports = statement_exports(spark, tables_dir).withColumn(
+        "first_bad_line_no", first_rejected_line(file_lines(F.col("content")), header_position(F.col("content")))
     )
-    checked = with_lines.withColumn("first_bad_line_no", first_rejected_line(F.col("_lines"), F.col("_header")))
-    rejected_files = checked.where(F.col("first_bad_line_no") > 0).select("export_id", "first_bad_line_no")
-    rejected_files.write.mode("errorifexists").parquet(new_version(table_path(spark, "rejected_files")))
-    clean = checked.where(F.col("first_bad_line_no") == 0).select("export_id", "account_id", "content")
+    lines = data_lines(scan_lines(exports, carry=["account_id", "first_bad_line_no"]))
+    first_bad = F.col("line_no") == F.col("first_bad_line_no")
+    lines = lines.where((F.col("first_bad_line_no") == 0) | first_bad)
+    rows = rows_by_status(parse_accepted(lines.withColumn("status", F.when(first_bad, REJECTED).otherwise(ACCEPTED))))
     target = new_version(table_path(spark, "transactions_whole_files"))
-    rows = parse_accepted(data_lines(lines_of(clean))).select(
-        "export_id", "line_no", "date", "transaction_type", "amount_received", "amount_paid"
-    )
-    rows.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    rows.write.mode("errorifexists").partitionBy("status").parquet(target)
+    return read_transactions(spark, target).drop("account_id")
 
 
 def statement_ingest_checked_files(spark: SparkSession, tables_dir: str) -> DataFrame:

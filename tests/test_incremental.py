@@ -78,6 +78,14 @@ def test_merge_keeps_the_latest_delivery_in_any_order(spark, tmp_path):
     assert _rows(incremental.read_merged_transactions(spark, backward)) == expected
 
 
+def test_merge_rewrites_only_the_months_of_its_batch(spark, tmp_path):
+    exports, table = exports_frame(spark, EXPORTS), str(tmp_path / "merged")
+    for ids in ([1, 3, 4], [2]):
+        incremental.merge_deliveries(spark, exports.where(F.col("export_id").isin(ids)), table)
+    written = [sorted(p.name for p in version.glob("part=*")) for version in sorted((tmp_path / "merged").iterdir())]
+    assert written == [["part=2024-01_0", "part=2024-02_0", "part=undated_0"], ["part=2024-01_0"]]
+
+
 def test_stream_totals_restart_without_double_counting(spark, tmp_path):
     landing, target, checkpoint = (str(tmp_path / p) for p in ("landing", "out", "checkpoint"))
     exports = exports_frame(spark, EXPORTS)

@@ -42,8 +42,8 @@ def test_per_file_load_lists_rejected_files(spark, tmp_path):
     )
     rows = sorted((r.export_id, r.line_no, r.transaction_type) for r in loads.statement_ingest_per_file(spark, folder).collect())
     assert rows == [(2, 2, "d")]
-    listed = latest_version(spark, table_path(spark, "rejected_files"))
-    assert [tuple(r) for r in spark.read.parquet(listed).collect()] == [(1, 6)]
+    listed = loads.read_quarantine(spark, latest_version(spark, table_path(spark, "transactions_whole_files")))
+    assert [(r.export_id, r.line_no, r.line) for r in listed.collect()] == [(1, 6, "x,y")]
 
 
 def test_load_without_files_or_lines(spark, tmp_path):
