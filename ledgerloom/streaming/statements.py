@@ -21,11 +21,11 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.text import is_accepted_line
+from ledgerloom.functions.text import is_accepted_line, statement_day
 from ledgerloom.operators.statements import data_lines, parse_accepted
 from ledgerloom.plans.common import QUARANTINE_COLUMNS, TRANSACTION_COLUMNS, lines_of, rejected_of, transactions_of
 from ledgerloom.sources.storage import committed, subfolders
@@ -37,6 +37,11 @@ EXPORTS_SCHEMA = (
 
 SIGNATURE = ["date", "transaction_type", "amount_received", "amount_paid", "reference"]
 
+SEEN = (
+    "account_id bigint, date string, transaction_type string, amount_received double, amount_paid double, "
+    "reference string, month int"
+)
+
 
 def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream exports as Parquet files land in a folder, oldest files first."""
@@ -153,34 +158,49 @@ def start_account_daily_totals(
     )
 
 
+def month_number(day: Column) -> Column:
+    """A day's month, counted over the years; 0 without a day."""
+    return F.coalesce(F.year(day) * 12 + F.month(day), F.lit(0))
+
+
+def not_kept(seen: DataFrame, keys: list[str], folder: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``seen`` whose keys no batch has kept in ``folder``, and the kept rows of the months that ``seen`` touches."""
+    months = [row.month for row in seen.select("month").distinct().collect()]  # as many as the calendar has
+    kept = read_batches(seen.sparkSession, folder, schema).where(F.col("month").isin(months))
+    return seen.join(kept, keys, "left_anti"), kept
+
+
 def start_first_seen(
     spark: SparkSession, landing: str, target: str, checkpoint: str, available_now: bool = True, files_per_batch=None
 ) -> StreamingQuery:
     """Report each account transaction once, in the batch that first shows it.
 
     Of several sightings in that batch the earliest delivery is reported. The
-    state keeps the first and the last batch of every signature; a repeat in an
-    overlapping or re-delivered file moves only the last one and raises
-    nothing, also after a restart. ``current_timestamp`` is fixed within a
-    batch and kept in the checkpoint, so it tells batches apart, replays
-    included.
+    reports themselves tell which transactions were seen before, so a repeat in an
+    overlapping or re-delivered file raises nothing, also after a restart. Of
+    earlier reports only the months that a batch touches are read, and no
+    executor holds them in memory between batches.
     """
     exports = read_arrivals(spark, landing, files_per_batch).where(F.col("account_id").isNotNull())
-    rows = transactions_of(exports).withColumn("_batch", F.current_timestamp())
-    seen = rows.groupBy("account_id", *SIGNATURE).agg(
-        F.min(F.struct("delivered_at", "export_id", "line_no")).alias("first"),
-        F.min("_batch").alias("_first_batch"),
-        F.max("_batch").alias("_last_batch"),
-    )
-    reports = seen.where(F.col("_first_batch") == F.col("_last_batch")).select(
-        "account_id",
-        *SIGNATURE,
-        F.col("first.export_id").alias("first_export_id"),
-        F.col("first.line_no").alias("first_line_no"),
-        F.col("first.delivered_at").alias("first_delivered_at"),
-    )
-    stream = reports.writeStream.outputMode("update").foreachBatch(batch_writer({"reports": lambda b: b}, target))
-    return run_stream(stream, checkpoint, available_now)
+    keys = ["account_id", *SIGNATURE]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = F.min(F.struct("delivered_at", "export_id", "line_no")).alias("first")
+        seen = transactions_of(batch).groupBy(*keys).agg(first).select(
+            *keys,
+            F.col("first.export_id").alias("first_export_id"),
+            F.col("first.line_no").alias("first_line_no"),
+            F.col("first.delivered_at").alias("first_delivered_at"),
+            month_number(statement_day(F.col("date"))).alias("month"),
+        )
+        seen = seen.persist()
+        try:
+            reports = {"reports": lambda rows: not_kept(rows, keys, f"{target}/reports", SEEN)[0].sortWithinPartitions("month")}
+            batch_writer(reports, target)(seen, batch_id)
+        finally:
+            seen.unpersist()
+
+    return run_stream(exports.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
