@@ -1,10 +1,10 @@
 """Transfers between known accounts, reported once the statements of both sides have arrived.
 
-State holds each side (an account's payment or receipt of an amount on a day
-under a reference) and tells which are new in a batch. New sides are joined with
-each other and with the sides kept from earlier batches, so either bank may
-deliver first and by any margin. Of the kept sides only the months that the new
-ones touch are read.
+Each side (an account's payment or receipt of an amount on a day under a
+reference) is kept in a table, which tells the sides that are new in a batch. New
+sides are joined with each other and with those kept from earlier batches, so either
+bank may deliver first and by any margin. Of the kept sides only the months that
+a batch touches are read.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.plans.common import transactions_of
-from ledgerloom.streaming.statements import batch_writer, read_arrivals, read_batches, run_stream
+from ledgerloom.streaming.statements import batch_writer, month_number, not_kept, read_arrivals, read_batches, run_stream
 
 TRANSFER_KEY = ["day", "amount", "reference"]
+SIDE_KEY = ["account_id", *TRANSFER_KEY, "paid"]
 SIDES = "account_id bigint, day date, amount double, reference string, paid boolean, known_at timestamp, month int"
 TRANSFERS = (
     "from_account bigint, to_account bigint, day date, amount double, reference string, matched_at timestamp"
@@ -38,6 +39,18 @@ def completed_transfers(new: DataFrame, earlier: DataFrame) -> DataFrame:
     return pairs(new, new.unionByName(earlier)).unionByName(pairs(earlier, new))
 
 
+def sides_of(exports: DataFrame) -> DataFrame:
+    """Each account's payments and receipts of an amount on a day under a reference, with the first delivery that shows them."""
+    amounts = F.array(
+        *[F.struct(F.lit(paid).alias("paid"), F.col(c).alias("amount")) for paid, c in ((True, "amount_paid"), (False, "amount_received"))]
+    )
+    rows = transactions_of(exports).where("day is not null and reference != ''")
+    rows = rows.select("account_id", "day", "reference", "delivered_at", F.inline(amounts))
+    rows = rows.where((F.col("amount") > 0) & (F.col("amount") < float("inf")))
+    sides = rows.groupBy(*SIDE_KEY).agg(F.min("delivered_at").alias("known_at"))
+    return sides.withColumn("month", month_number(F.col("day")))
+
+
 def start_transfers(
     spark: SparkSession,
     landing: str,
@@ -55,29 +68,20 @@ def start_transfers(
     the sides of those before it.
     """
     exports = read_arrivals(spark, landing, files_per_batch).where(F.col("account_id").isNotNull())
-    amounts = F.array(
-        *[F.struct(F.lit(paid).alias("paid"), F.col(c).alias("amount")) for paid, c in ((True, "amount_paid"), (False, "amount_received"))]
-    )
-    rows = transactions_of(exports).where("day is not null and reference != ''")
-    rows = rows.select("account_id", "day", "reference", "delivered_at", F.inline(amounts))
-    rows = rows.where((F.col("amount") > 0) & (F.col("amount") < float("inf"))).withColumn("_batch", F.current_timestamp())
-    # The time of a batch is fixed and kept in the checkpoint, so it tells batches apart.
-    seen = rows.groupBy("account_id", *TRANSFER_KEY, "paid").agg(
-        F.min("delivered_at").alias("known_at"), F.min("_batch").alias("_first"), F.max("_batch").alias("_last")
-    )
-    month = (F.year("day") * 12 + F.month("day")).alias("month")
-    sides = seen.where("_first = _last").select("account_id", *TRANSFER_KEY, "paid", "known_at", month)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        def transfers(new: DataFrame) -> DataFrame:
-            months = [row.month for row in new.select("month").distinct().collect()]  # as many as the calendar has
-            earlier = read_batches(batch.sparkSession, f"{target}/sides", SIDES)
-            return completed_transfers(new, earlier.where(F.col("month").isin(months)))
-
-        outputs = {"transfers": transfers, "sides": lambda new: new.sortWithinPartitions("month")}
-        batch_writer(outputs, target)(batch, batch_id)
-
-    return run_stream(sides.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+        seen = sides_of(batch).persist()
+        try:
+            new, earlier = not_kept(seen, SIDE_KEY, f"{target}/sides", SIDES)
+            outputs = {
+                "transfers": lambda sides: completed_transfers(sides, earlier),
+                "sides": lambda sides: sides.sortWithinPartitions("month"),
+            }
+            batch_writer(outputs, target)(new, batch_id)
+        finally:
+            seen.unpersist()
+
+    return run_stream(exports.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_transfers(spark: SparkSession, target: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from ledgerloom.streaming.transfers import read_transfers, start_transfers
 from tests.helpers import exports_frame
@@ -28,3 +29,5 @@ def test_transfers_are_reported_once_whichever_side_comes_first(spark, tmp_path)
         start_transfers(spark, landing, target, checkpoint).awaitTermination()
         seen.append(sorted((row.from_account, row.to_account, row.matched_at) for row in read_transfers(spark, target).collect()))
     assert seen == [[], [(1, 2, late)], [(1, 2, late)], [(1, 2, late), (3, 1, late), (3, 2, late)]]
+    # Known sides are kept in a table, not in the memory of executors.
+    assert not os.path.exists(f"{checkpoint}/state")
