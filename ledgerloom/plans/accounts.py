@@ -150,9 +150,13 @@ def transaction_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def deduplicated(rows: DataFrame) -> DataFrame:
-    """Each account's transactions once, from the parsed lines of all its files; see below."""
-    per_file = rows.groupBy("account_id", *SIGNATURE, "export_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_file.groupBy("account_id", *SIGNATURE).agg(F.max("n").cast("int").alias("copies"))
+    """Each account's transactions once, from the parsed lines of all its files; see below.
+
+    Rows are shuffled once, by transaction, which serves both counts.
+    """
+    one = ["account_id", *SIGNATURE]
+    per_file = rows.select(*one, "export_id").repartition(*one).groupBy(*one, "export_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy(*one).agg(F.max("n").cast("int").alias("copies"))
 
 
 def account_transactions_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:

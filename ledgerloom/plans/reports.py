@@ -9,9 +9,9 @@ from ledgerloom.functions.text import month_text, statement_day
 from ledgerloom.plans.accounts import SIGNATURE, account_transactions_deduplicated
 from ledgerloom.plans.balances import account_month_end_balances
 from ledgerloom.plans.banks import missing_statement_months
-from ledgerloom.plans.common import materialize, transactions_of
+from ledgerloom.plans.common import transactions_of
 from ledgerloom.plans.deliveries import STATEMENT_KEY
-from ledgerloom.sources.storage import new_version, table_path
+from ledgerloom.sources.storage import new_version, saved, table_path
 from ledgerloom.sources.tables import statement_exports
 
 SUMS = ["income", "spending", "transferred_in", "transferred_out"]
@@ -27,7 +27,7 @@ def account_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = account_transactions_deduplicated(spark, tables_dir).withColumn("day", statement_day(F.col("date")))
     rows = rows.where("day is not null").select("account_id", "day", "amount_received", "amount_paid", "reference", "copies")
-    rows = materialize(rows)
+    rows = saved(rows, "transactions")
 
     def with_far_side(table: DataFrame, own: str, other: str, name: str) -> DataFrame:
         amount = F.col(other)
