@@ -61,8 +61,9 @@ def transaction_versions(exports: DataFrame) -> DataFrame:
 
     A version lasts while consecutive deliveries of the statement hold the transaction equally
     often. Of deliveries at the same time the last one counts. Once joined with their
-    deliveries, rows are shuffled by statement and transaction, which serves both
-    counting them and comparing deliveries.
+    deliveries, rows are shuffled once, by statement and transaction, which serves both
+    counting them and comparing deliveries. For that, amounts are held as text, which gives
+    back the same numbers: Spark deals out rows anew where a window's key is a double.
     """
     chain = Window.partitionBy(*STATEMENT_KEY).orderBy("delivered_at", "export_id")
     links = exports.select("export_id", *STATEMENT_KEY, "delivered_at", F.lead("delivered_at").over(chain).alias("_until"))
@@ -73,7 +74,10 @@ def transaction_versions(exports: DataFrame) -> DataFrame:
         F.col("delivered_at").alias("_from"),
         "_until",
     )
-    rows = transactions_of(exports).select("export_id", "account_id", *SIGNATURE).join(links, "export_id")
+    amounts = ["amount_received", "amount_paid"]
+    rows = transactions_of(exports).select("export_id", "account_id", *SIGNATURE)
+    # Adding 0.0 makes a negative zero the same text as zero.
+    rows = rows.withColumns({c: (F.col(c) + F.lit(0.0)).cast("string") for c in amounts}).join(links, "export_id")
     one = ["_statement", *SIGNATURE]
     delivery = ["export_id", "account_id", "_number", "_from", "_until"]
     counts = rows.repartition(*one).groupBy(*one, *delivery).agg(F.count(F.lit(1)).cast("int").alias("copies"))
@@ -83,6 +87,7 @@ def transaction_versions(exports: DataFrame) -> DataFrame:
         F.min(F.struct("_number", "export_id", "account_id", "_from")).alias("first"),
         F.max(F.struct("_number", "_until")).alias("last"),
     )
+    runs = runs.withColumns({c: F.col(c).cast("double") for c in amounts})
     return runs.select(
         "first.export_id", *SIGNATURE, "first.account_id", "copies", F.col("first._from").alias("valid_from"), F.col("last._until").alias("valid_to")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from ledgerloom.plans.accounts import deduplicated
 from ledgerloom.plans.common import transactions_of
+from ledgerloom.plans.reports import transaction_versions
 from tests.helpers import exports_frame
 
 
@@ -14,3 +15,7 @@ def shuffles_by(df, column: str) -> int:
 
 def test_transactions_are_shuffled_once_to_count_them_in_files_and_accounts(spark):
     assert shuffles_by(deduplicated(transactions_of(exports_frame(spark, [(1, "h\n,,a,1\n")]))), "transaction_type") == 1
+
+
+def test_versions_are_counted_and_compared_in_one_shuffle(spark):
+    assert shuffles_by(transaction_versions(exports_frame(spark, [(1, "h\n,,a,1\n")])), "transaction_type") == 1
