@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import statement_day
 from ledgerloom.plans.accounts import account_transactions_deduplicated, variant_key
 from ledgerloom.plans.common import dated_account_transactions, materialize, transactions
+from ledgerloom.sources.storage import saved
 
 # Keywords that mark a spending category, in Hebrew and English, matched as
 # whole words in the lower-cased transaction type; a Hebrew word may carry a
@@ -275,13 +276,16 @@ def payment_anomaly_scores(spark: SparkSession, tables_dir: str, accuracy: int =
     per_file = (
         dated_account_transactions(spark, tables_dir)
         .where((paid > 0) & _finite(paid))
+        .select(*signature, "day", "export_id", "line_no")
+        .repartition(*signature)  # serves both counts
         .groupBy(*signature, "day", "export_id")
         .agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("line_no"))
     )
-    rows = materialize(
+    rows = saved(
         per_file.groupBy(*signature, "day")
         .agg(F.max("n").cast("int").alias("copies"), F.min(F.struct("export_id", "line_no")).alias("first"))
-        .withColumns({"_log": F.log(paid), "_weekday": F.dayofweek("day")})
+        .withColumns({"_log": F.log(paid), "_weekday": F.dayofweek("day")}),
+        "payments",
     )
     # A sketch has no weights, so a payment is repeated for each copy in its file.
     each = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
