@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import statement_day
 from ledgerloom.plans.accounts import account_transactions_deduplicated
-from ledgerloom.plans.common import materialize
 from ledgerloom.sources.storage import saved
 
 # A receipt may be booked so many days after its payment.
@@ -115,7 +114,8 @@ def match_one_to_one(payments: DataFrame, receipts: DataFrame, most_days: int =
 def transfers_matched_one_to_one(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each payment with at most one receipt of the same amount in another account, up to three days later."""
     rows = account_transactions_deduplicated(spark, tables_dir).withColumn("day", statement_day(F.col("date")))
-    rows = materialize(rows.where(F.col("day").isNotNull()))
+    rows = rows.where(F.col("day").isNotNull()).select("account_id", "day", "amount_paid", "amount_received", "reference", "copies")
+    rows = saved(rows, "transactions")
     payments, receipts = (
         rows.withColumn("amount", F.col(amount)).where((F.col("amount") > 0) & (F.col("amount") < float("inf")))
         for amount in ("amount_paid", "amount_received")
