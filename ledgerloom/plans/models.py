@@ -150,7 +150,8 @@ def transaction_category_model(
         F.when(F.col("rule").isNotNull(), F.lit("rule")).otherwise(F.lit("model")).alias("source"),
         "confidence",
     )
-    return rows.join(chosen, ["key", "direction", "magnitude"], "left").select(
+    # Only the patterns are held in memory; the transactions stream past them unsorted.
+    return rows.join(chosen.hint("shuffle_hash"), ["key", "direction", "magnitude"], "left").select(
         "export_id", "line_no", "account_id", "transaction_type", "category", "source", "confidence"
     )
 

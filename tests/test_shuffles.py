@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from ledgerloom.plans import models
 from ledgerloom.plans.accounts import deduplicated
 from ledgerloom.plans.common import transactions_of
 from ledgerloom.plans.reports import transaction_versions
-from tests.helpers import exports_frame
+from tests.helpers import exports_frame, write_tables
 
 
 def shuffles_by(df, column: str) -> int:
@@ -19,3 +20,16 @@ def test_transactions_are_shuffled_once_to_count_them_in_files_and_accounts(spar
 
 def test_versions_are_counted_and_compared_in_one_shuffle(spark):
     assert shuffles_by(transaction_versions(exports_frame(spark, [(1, "h\n,,a,1\n")])), "transaction_type") == 1
+
+
+def made_up_tables(spark, tmp_path) -> str:
+    texts = ["h\n05/03/24,,salary,9,,9\n06/04/24,,rent,,4,6\n07/04/24,,shoes,,1,5\n", "h\nx,y\n", "h\n"]
+    return write_tables(spark, str(tmp_path), statement_exports=exports_frame(spark, list(enumerate(texts))))
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_transactions_are_not_sorted_to_look_up_their_category(spark, tmp_path):
+    assert "SortMergeJoin" not in plan_of(models.transaction_category_model(spark, made_up_tables(spark, tmp_path), max_iter=1))
