@@ -25,9 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.text import is_accepted_line, statement_day
-from ledgerloom.operators.statements import data_lines, parse_accepted
-from ledgerloom.plans.common import QUARANTINE_COLUMNS, TRANSACTION_COLUMNS, lines_of, rejected_of, transactions_of
+from ledgerloom.functions.text import statement_day
+from ledgerloom.plans.common import QUARANTINE_COLUMNS, TRANSACTION_COLUMNS, rejected_of, transactions_of
 from ledgerloom.sources.storage import committed, subfolders
 
 EXPORTS_SCHEMA = (
@@ -51,7 +50,9 @@ def read_arrivals(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
-def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]], target: str):
+def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]], target: str, cache: bool = True):
+    """Write each output of a batch once; ``cache=False`` computes the batch anew for each of several outputs."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         pending = {}
         for name in outputs:
@@ -59,7 +60,7 @@ def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]], target: s
             if not any(committed(batch.sparkSession, a) for a in subfolders(batch.sparkSession, folder, "attempt=")):
                 pending[name] = folder
         # A batch feeding several outputs is cached so it is computed once.
-        shared = len(pending) > 1
+        shared = cache and len(pending) > 1
         if shared:
             batch.persist()
         try:
@@ -95,14 +96,14 @@ def start_ingest(
 ) -> StreamingQuery:
     """Parse arriving exports into ``<target>/transactions`` and ``<target>/quarantine``."""
     exports = read_arrivals(spark, landing, files_per_batch)
-    # One stream carries both outputs: each line is tagged once, and the batch is split by the tag.
-    tagged = parse_accepted(data_lines(lines_of(exports)).withColumn("_accepted", is_accepted_line(F.col("line"))))
-    tagged = tagged.select("_accepted", *TRANSACTION_COLUMNS, "line")
+    # Each output reads the files themselves: their parsed lines, kept in memory
+    # for both, would take many times the room of the compressed text.
     outputs = {
-        "transactions": lambda b: b.where(F.col("_accepted")).select(*TRANSACTION_COLUMNS),
-        "quarantine": lambda b: b.where(~F.col("_accepted")).select(*QUARANTINE_COLUMNS),
+        "transactions": lambda b: transactions_of(b).select(*TRANSACTION_COLUMNS),
+        "quarantine": lambda b: rejected_of(b).select(*QUARANTINE_COLUMNS),
     }
-    stream = tagged.writeStream.foreachBatch(batch_writer(outputs, target))
+    stream = exports.select("export_id", "account_id", "content").writeStream
+    stream = stream.foreachBatch(batch_writer(outputs, target, cache=False))
     return run_stream(stream, checkpoint, available_now)
 
 
