@@ -1,18 +1,17 @@
 """Structured Streaming jobs over arriving statement exports.
 
 Exports arrive as Parquet files of ``statement_exports`` rows in a landing
-folder. Each job keeps its progress (and, for aggregations, its state) in a
+folder. Each job keeps its progress in a
 checkpoint folder, so a stopped job restarts where it left off.
 
 Outputs are written per micro-batch into ``batch_id=<n>/attempt=<id>``
 folders, each row carrying its batch id. A batch replayed after a failure is
 skipped when an attempt of it already committed, and readers take one
 committed attempt per batch, so every batch lands exactly once and nothing is
-overwritten or deleted. Aggregations run in update mode
-with no watermark, because a file delivered months late must still change
-old days; their state grows with the number of keys (types, or account and
-day), not with the number of files. Readers take, per key, the row of the
-latest batch.
+overwritten or deleted. Totals have no watermark, because a file delivered
+months late must still change old days: each batch writes the new totals of
+the keys (types, or account and day) that it touches, added to what earlier
+batches wrote. Readers take, per key, the row of the latest batch.
 """
 
 from __future__ import annotations
@@ -36,6 +35,11 @@ EXPORTS_SCHEMA = (
 
 SIGNATURE = ["date", "transaction_type", "amount_received", "amount_paid", "reference"]
 
+TOTALS = ["transactions", "total_received", "total_paid"]
+
+# How many batches of changed totals lie between two that hold every total.
+TOTALS_EVERY = 20
+
 SEEN = (
     "account_id bigint, date string, transaction_type string, amount_received double, amount_paid double, "
     "reference string, month int"
@@ -75,10 +79,12 @@ def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]], target: s
     return write
 
 
-def _committed_batches(spark: SparkSession, folder: str) -> list[str]:
-    """One committed attempt folder per batch."""
+def _committed_batches(spark: SparkSession, folder: str, since: int = 0) -> list[str]:
+    """One committed attempt folder per batch, from batch ``since`` on."""
     chosen = []
     for batch in subfolders(spark, folder, "batch_id="):
+        if int(batch.rsplit("=", 1)[1]) < since:
+            continue
         attempts = [a for a in subfolders(spark, batch, "attempt=") if committed(spark, a)]
         if attempts:
             chosen.append(attempts[0])
@@ -117,28 +123,49 @@ def start_rejected_lines(
     return run_stream(stream, checkpoint, available_now)
 
 
+def new_totals(added: DataFrame, folder: str, every_key: bool, since: int) -> DataFrame:
+    """Totals of the keys in ``added`` (or of every key) after adding it to those in ``folder`` from batch ``since`` on."""
+    keys = [c for c in added.columns if c not in TOTALS]
+    parts = added.withColumn("batch_id", F.lit(None).cast("bigint"))
+    earlier = _committed_batches(added.sparkSession, folder, since)
+    if earlier:
+        parts = parts.unionByName(added.sparkSession.read.schema(parts.schema).parquet(*earlier))
+    is_new = F.col("batch_id").isNull()
+    summed = parts.groupBy(*keys).agg(
+        F.max_by(F.struct(*TOTALS), F.col("batch_id")).alias("_before"),
+        *[F.sum(F.when(is_new, F.col(c))).alias(c) for c in TOTALS],
+    )
+    if not every_key:
+        summed = summed.where(F.col("transactions").isNotNull())
+    return summed.select(*keys, *[(F.coalesce(c, F.lit(0)) + F.coalesce(f"_before.{c}", F.lit(0))).alias(c) for c in TOTALS])
+
+
 def _start_totals(
     spark: SparkSession,
     landing: str,
     target: str,
     checkpoint: str,
     keys: list[str],
-    rows: Callable[[DataFrame], DataFrame],
     available_now: bool,
     files_per_batch,
 ) -> StreamingQuery:
-    exports = read_arrivals(spark, landing, files_per_batch)
-    totals = (
-        rows(transactions_of(exports))
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("transactions"),
-            F.sum("amount_received").alias("total_received"),
-            F.sum("amount_paid").alias("total_paid"),
-        )
-    )
-    stream = totals.writeStream.outputMode("update").foreachBatch(batch_writer({"changes": lambda b: b}, target))
-    return run_stream(stream, checkpoint, available_now)
+    exports = read_arrivals(spark, landing, files_per_batch).select("export_id", "account_id", "content")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Every so many batches all totals are written, so that no batch reads further back.
+        since = max(batch_id - 1, 0) // TOTALS_EVERY * TOTALS_EVERY
+
+        def changes(arrived: DataFrame) -> DataFrame:
+            added = transactions_of(arrived).groupBy(*keys).agg(
+                F.count(F.lit(1)).alias("transactions"),
+                F.sum("amount_received").alias("total_received"),
+                F.sum("amount_paid").alias("total_paid"),
+            )
+            return new_totals(added, f"{target}/changes", batch_id % TOTALS_EVERY == 0, since)
+
+        batch_writer({"changes": changes}, target)(batch, batch_id)
+
+    return run_stream(exports.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def start_type_totals(
@@ -146,7 +173,7 @@ def start_type_totals(
 ) -> StreamingQuery:
     """Keep per-type counts and money in and out current as exports arrive."""
     return _start_totals(
-        spark, landing, target, checkpoint, ["transaction_type"], lambda t: t, available_now, files_per_batch
+        spark, landing, target, checkpoint, ["transaction_type"], available_now, files_per_batch
     )
 
 
@@ -155,7 +182,7 @@ def start_account_daily_totals(
 ) -> StreamingQuery:
     """Keep each account's daily money in and out current, late files included."""
     return _start_totals(
-        spark, landing, target, checkpoint, ["account_id", "day"], lambda t: t, available_now, files_per_batch
+        spark, landing, target, checkpoint, ["account_id", "day"], available_now, files_per_batch
     )
 
 
