@@ -26,6 +26,7 @@ from ledgerloom.operators.statements import (
     data_line_count,
     data_lines,
     first_rejected_line,
+    is_data_line,
     parse_accepted,
     scan_lines,
 )
@@ -157,14 +158,25 @@ def statement_ingest_checked_files(spark: SparkSession, tables_dir: str) -> Data
     """Load the files that pass validation, and list each of the others in one row.
 
     Good lines of a rejected file are not loaded. The status is found on the
-    file's own row, so nothing is shuffled. The table holds the loaded
-    transactions and the files held back in folders of their own.
+    file's own row, so nothing is shuffled, and only files that pass are cut
+    into lines. The table holds the loaded transactions and the files held back
+    in folders of their own.
     """
-    exports = statement_exports(spark, tables_dir).select("export_id", "account_id", "content")
-    checked = exports.withColumn("status", file_status(data_line_count(F.col("content")), accepted_data_line_count(F.col("content"))))
-    loaded = parse_accepted(data_lines(lines_of(checked.where("status = 'ok'")))).select(*TRANSACTION_COLUMNS, F.lit("ok").alias("status"))
-    held_back = checked.where("status != 'ok'").select("export_id", "account_id", "status")
+    content, ok = F.col("content"), F.col("status") == "ok"
+    counted = statement_exports(spark, tables_dir).select(
+        "export_id",
+        "account_id",
+        "content",
+        data_line_count(content).alias("_data"),
+        accepted_data_line_count(content).alias("_accepted"),
+    )
+    checked = counted.withColumn("status", file_status(F.col("_data"), F.col("_accepted"))).withColumn("content", F.when(ok, content))
+    lines = scan_lines(checked, carry=["account_id", "status"], keep_empty=True)
+    kept = lines.where(~ok | is_data_line(F.col("line_no"), F.col("line"), F.col("header_line_no")))
+    values = [c for c in TRANSACTION_COLUMNS if c not in ("export_id", "line_no", "account_id")]
+    rows = parse_accepted(kept).select(
+        "export_id", "line_no", "account_id", *[F.when(ok, F.col(c)).alias(c) for c in values], "status"
+    )
     target = new_version(table_path(spark, "transactions_checked_files"))
-    rows = loaded.unionByName(held_back, allowMissingColumns=True)
     rows.write.mode("errorifexists").partitionBy("status").parquet(target)
     return spark.read.schema(f"{TRANSACTIONS_SCHEMA}, status string").parquet(target)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerloom.plans import models
+from ledgerloom.plans import loads, models
 from ledgerloom.plans.accounts import deduplicated
 from ledgerloom.plans.common import transactions_of
 from ledgerloom.plans.reports import transaction_versions
@@ -33,3 +33,19 @@ def plan_of(df) -> str:
 
 def test_transactions_are_not_sorted_to_look_up_their_category(spark, tmp_path):
     assert "SortMergeJoin" not in plan_of(models.transaction_category_model(spark, made_up_tables(spark, tmp_path), max_iter=1))
+
+
+def test_checked_files_are_read_once(spark, tmp_path):
+    folder = made_up_tables(spark, tmp_path)
+
+    def tasks(load) -> int:
+        group, tracker = f"{tmp_path}-{load.__name__}", spark.sparkContext.statusTracker()
+        spark.sparkContext.setJobGroup(group, group)
+        load(spark, folder)
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+    try:
+        assert tasks(loads.statement_ingest_checked_files) <= tasks(loads.statement_ingest_to_table)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
