@@ -232,10 +232,13 @@ def account_spend_forecast(spark: SparkSession, tables_dir: str, smoothing: floa
     several files repeat counts once.
     """
     rows = account_transactions_deduplicated(spark, tables_dir).withColumn("day", statement_day(F.col("date")))
-    monthly = (
-        rows.where(F.col("day").isNotNull() & _finite(F.col("amount_paid")))
-        .groupBy("account_id", F.trunc("day", "month").alias("month"))
-        .agg(F.sum(F.col("amount_paid") * F.col("copies")).alias("paid"))
+    # A filter on the rows would move down to the statement lines and read their fields
+    # several times over; months without a usable payment are dropped after the sum.
+    usable = F.col("day").isNotNull() & _finite(F.col("amount_paid"))
+    monthly = materialize(
+        rows.groupBy("account_id", F.trunc("day", "month").alias("month"))
+        .agg(F.sum(F.when(usable, F.col("amount_paid") * F.col("copies"))).alias("paid"))
+        .where(F.col("paid").isNotNull())
     )
     spans = monthly.groupBy("account_id").agg(F.min("month").alias("first"), F.max("month").alias("last"))
     calendar = spans.select(

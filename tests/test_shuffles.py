@@ -49,3 +49,9 @@ def test_checked_files_are_read_once(spark, tmp_path):
         assert tasks(loads.statement_ingest_checked_files) <= tasks(loads.statement_ingest_to_table)
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_forecast_reads_the_transactions_once(spark, tmp_path):
+    forecast = models.account_spend_forecast(spark, made_up_tables(spark, tmp_path))
+    assert "transaction_type" not in plan_of(forecast) and "content" not in plan_of(forecast)
+    assert [(r.forecast_month, r.history_months, r.last_month_paid) for r in forecast.collect()] == [("2024-05", 2, 5.0)]
