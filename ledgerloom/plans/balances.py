@@ -16,6 +16,10 @@ from ledgerloom.plans.common import account_transactions, materialize, transacti
 from ledgerloom.sources.tables import bank_accounts
 
 
+# Tasks that sort the lines of one split of the exports table.
+TASKS_PER_SPLIT = 8
+
+
 def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
@@ -36,6 +40,9 @@ def statement_balance_reconciliation(
         "balance",
         (F.col("amount_received") - F.col("amount_paid")).alias("net"),
     )
+    # The number of tasks follows the size of the table, so that each sorts a bounded share.
+    # Left to itself, Spark sizes tasks by compressed bytes, and sorted rows take many times that.
+    rows = rows.repartition(TASKS_PER_SPLIT * rows.rdd.getNumPartitions(), "export_id")
     in_file = Window.partitionBy("export_id").orderBy("line_no")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
     marked = rows.select(

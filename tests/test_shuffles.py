@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerloom.plans import loads, models
+from ledgerloom.plans import balances, loads, models
 from ledgerloom.plans.accounts import deduplicated
 from ledgerloom.plans.common import transactions_of
 from ledgerloom.plans.reports import transaction_versions
@@ -31,10 +31,6 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_transactions_are_not_sorted_to_look_up_their_category(spark, tmp_path):
-    assert "SortMergeJoin" not in plan_of(models.transaction_category_model(spark, made_up_tables(spark, tmp_path), max_iter=1))
-
-
 def test_checked_files_are_read_once(spark, tmp_path):
     folder = made_up_tables(spark, tmp_path)
 
@@ -55,3 +51,12 @@ def test_a_forecast_reads_the_transactions_once(spark, tmp_path):
     forecast = models.account_spend_forecast(spark, made_up_tables(spark, tmp_path))
     assert "transaction_type" not in plan_of(forecast) and "content" not in plan_of(forecast)
     assert [(r.forecast_month, r.history_months, r.last_month_paid) for r in forecast.collect()] == [("2024-05", 2, 5.0)]
+
+
+def test_reconciliation_sorts_in_tasks_that_follow_the_size_of_the_table(spark, tmp_path):
+    checked = balances.statement_balance_reconciliation(spark, made_up_tables(spark, tmp_path))
+    assert "REPARTITION_BY_NUM" in plan_of(checked).split("Window")[-1]
+
+
+def test_transactions_are_not_sorted_to_look_up_their_category(spark, tmp_path):
+    assert "SortMergeJoin" not in plan_of(models.transaction_category_model(spark, made_up_tables(spark, tmp_path), max_iter=1))
