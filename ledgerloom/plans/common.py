statement_redelivery_merge: choose deliveries before parsing their files

Symptom: Each merge parsed every file of its batch, then shuffled all transactions twice: once to keep the newest delivery of each statement, once to lay them out by month.
Evidence: Over 27,559 exports the plans had 42 exchanges and 23 scans of the batch, shuffled 397 MB and read 5,804,182 rows. The statement's id and month were also worked out for every line.
Fix: The newest deliveries are found from their keys and times alone and saved; only their files are parsed. Where they are few, Spark looks them up without moving texts or rows. Id and month are worked out once for each file.
Effect: at 1 GB of input CPU 1142 -> 831 s, shuffle 3.85 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 65.91 -> 35.02 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6378 -> 4246 s, shuffle 22.99 -> 18.50 GB, spill 15.90 -> 7.31 GB, read 291.72 -> 145.65 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1176 -> 765 s, shuffle 3.72 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 65.89 -> 34.99 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -8,6 +8,8 @@ so the shared definition costs nothing extra.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,15 +35,15 @@ TRANSACTION_COLUMNS = [
 QUARANTINE_COLUMNS = ["export_id", "line_no", "account_id", "line"]
 
 
-def lines_of(exports: DataFrame) -> DataFrame:
-    """Every line of every export, with the export's columns."""
-    carry = [c for c in EXPORT_COLUMNS if c in exports.columns]
-    return scan_lines(exports, key="export_id", carry=carry)
+def lines_of(exports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every line of every export, with the export's columns and those named in ``carry``."""
+    known = [c for c in EXPORT_COLUMNS if c in exports.columns]
+    return scan_lines(exports, key="export_id", carry=[*known, *carry])
 
 
-def transactions_of(exports: DataFrame) -> DataFrame:
-    """Accepted lines of the exports with their typed values and day."""
-    return parse_accepted(accepted_lines(data_lines(lines_of(exports))))
+def transactions_of(exports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Accepted lines of the exports with their typed values and day, and the columns named in ``carry``."""
+    return parse_accepted(accepted_lines(data_lines(lines_of(exports, carry))))
 
 
 def rejected_of(exports: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import is_accepted_line
 from ledgerloom.operators.statements import data_lines, parse_accepted
 from ledgerloom.plans.common import QUARANTINE_COLUMNS, TRANSACTION_COLUMNS, lines_of, materialize, transactions_of
-from ledgerloom.sources.storage import committed, new_version, subfolders
+from ledgerloom.sources.storage import committed, new_version, saved, subfolders
 
 TRANSACTIONS_SCHEMA = (
     "export_id bigint, line_no int, account_id bigint, date string, transaction_type string, "
@@ -131,39 +131,43 @@ MERGED_SCHEMA = (
 )
 
 
+def newest_rows(batch: DataFrame, existing: DataFrame | None, buckets: int) -> DataFrame:
+    """The newest delivery of each statement in a batch of exports and rows merged before, with its transactions.
+
+    Deliveries are compared without their texts, and only the texts of the chosen ones are parsed.
+    """
+    delivery = ["statement_id", "export_id", "delivered_at"]
+    known = batch.select(*delivery)
+    if existing is not None:
+        known = known.unionByName(existing.where("kind = 'delivery'").select(*delivery))
+    newest = known.groupBy("statement_id").agg(F.max(F.struct("delivered_at", "export_id")).alias("newest"))
+    newest = newest.select("statement_id", "newest.*", _part(buckets).alias("part")).where("export_id is not null")
+    # Once saved, their size is known, so where they are few Spark looks them up without moving texts and rows.
+    newest = saved(newest, "deliveries")
+    chosen = newest.select("statement_id", "export_id", "part")
+    columns = ["part", "statement_id", *TRANSACTION_COLUMNS, "delivered_at"]
+    arrived = batch.join(chosen, ["statement_id", "export_id"])
+    rows = transactions_of(arrived, carry=["statement_id", "part"]).select(*columns)
+    if existing is not None:
+        merged = existing.where("kind = 'transaction'").join(chosen, ["statement_id", "export_id"])
+        rows = rows.unionByName(merged.select(*columns))
+    rows = rows.withColumn("kind", F.lit("transaction"))
+    return rows.unionByName(newest.withColumn("kind", F.lit("delivery")), allowMissingColumns=True)
+
+
 def merge_deliveries(spark: SparkSession, exports: DataFrame, table: str, buckets: int = 1) -> None:
     """Merge a batch of exports into the one-delivery-per-statement table.
 
     ``buckets`` is the number of parts that each month is split into, the same for
     every merge of a table. Choose it so that a part is quickly rewritten.
     """
-    part = _part(buckets)
     batch = _statement_id(exports.select("export_id", *STATEMENT_KEY, "delivered_at", "content"))
-    batch = batch.withColumn("part", part)
-    deliveries = batch.select(
-        "part", "statement_id", "export_id", "delivered_at", F.lit("delivery").alias("kind")
-    )
-    rows = _statement_id(transactions_of(batch)).withColumn("part", part)
-    new_rows = rows.select(
-        "part", "statement_id", *TRANSACTION_COLUMNS, "delivered_at", F.lit("transaction").alias("kind")
-    )
-    columns = ["part", "statement_id", *TRANSACTION_COLUMNS, "delivered_at", "kind"]
-    new = new_rows.unionByName(deliveries, allowMissingColumns=True).select(*columns)
     # At most ``buckets`` short names for each month reach the driver.
-    touched = [r.part for r in batch.select("part").distinct().collect()]
+    touched = [r.part for r in batch.select(_part(buckets).alias("part")).distinct().collect()]
     latest = _latest_parts(spark, table)
     folders = [latest[b] for b in touched if b in latest]
-    combined = new
-    if folders:
-        # One scan over the touched parts' newest versions.
-        existing = spark.read.schema(MERGED_SCHEMA).parquet(*folders).withColumn("part", part)
-        combined = combined.unionByName(existing.select(*columns))
-    winners = (
-        combined.where(F.col("kind") == "delivery")
-        .groupBy("statement_id")
-        .agg(F.max_by("export_id", F.struct("delivered_at", "export_id")).alias("export_id"))
-    )
-    kept = combined.join(winners, ["statement_id", "export_id"], "left_semi")
+    existing = spark.read.schema(MERGED_SCHEMA).parquet(*folders) if folders else None
+    kept = newest_rows(batch, existing, buckets)
     # Adaptive execution gathers small parts in a task and splits large ones over several.
     kept.hint("rebalance", "part").write.mode("errorifexists").partitionBy("part").parquet(new_version(table))
 

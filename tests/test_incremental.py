@@ -86,6 +86,28 @@ def test_merge_rewrites_only_the_months_of_its_batch(spark, tmp_path):
     assert written == [["part=2024-01_0", "part=2024-02_0", "part=undated_0"], ["part=2024-01_0"]]
 
 
+def test_merge_moves_no_texts_or_rows_to_choose_deliveries(spark, tmp_path):
+    exports, table = exports_frame(spark, EXPORTS), str(tmp_path / "merged")
+    incremental.merge_deliveries(spark, exports.where("export_id = 1"), table)
+    existing = spark.read.schema(incremental.MERGED_SCHEMA).parquet(*map(str, (tmp_path / "merged").glob("v=*/part=*")))
+    batch = incremental._statement_id(exports.where("export_id > 1"))
+    rows = incremental.newest_rows(batch, existing, buckets=1)
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    found = sorted((r.export_id, r.line_no, r.part) for r in rows.where("kind = 'transaction'").collect())
+    assert found == [(2, 2, "2024-01_0"), (2, 3, "2024-01_0"), (3, 2, "2024-02_0"), (4, 2, "undated_0")]
+
+
+def test_merge_keeps_repeated_exports_and_unknown_statements(spark, tmp_path):
+    text, table = HEADER + "\n01/01/24,,rent,,500,,1\n", str(tmp_path / "merged")
+    unknown = [(n, None, None, None, None, None, None, text) for n in (5, 6)]  # one statement, of unknown delivery
+    empty = (7, 10, "empty.csv", *JAN, dt.datetime(2024, 2, 2), "sftp", None)
+    for batch in ([EXPORTS[0], EXPORTS[0], unknown[1], empty], [unknown[0]], [EXPORTS[2]]):
+        incremental.merge_deliveries(spark, exports_frame(spark, batch), table)
+    assert _rows(incremental.read_merged_transactions(spark, table)) == [
+        (1, 2, "rent"), (1, 2, "rent"), (1, 3, "pay"), (1, 3, "pay"), (3, 2, "rent"), (6, 2, "rent"),
+    ]
+
+
 def test_stream_totals_restart_without_double_counting(spark, tmp_path):
     landing, target, checkpoint = (str(tmp_path / p) for p in ("landing", "out", "checkpoint"))
     exports = exports_frame(spark, EXPORTS)
