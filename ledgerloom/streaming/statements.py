@@ -191,10 +191,19 @@ def month_number(day: Column) -> Column:
     return F.coalesce(F.year(day) * 12 + F.month(day), F.lit(0))
 
 
-def not_kept(seen: DataFrame, keys: list[str], folder: str, schema: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``seen`` whose keys no batch has kept in ``folder``, and the kept rows of the months that ``seen`` touches."""
+def not_kept(
+    seen: DataFrame, keys: list[str], folder: str, schema: str, related_by: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``seen`` whose keys no batch has kept in ``folder``, and the kept rows of the months that ``seen`` touches.
+
+    With ``related_by``, some of the keys, only kept rows that have these in common with a row of ``seen``
+    are given. They are read once and cached until the caller unpersists them.
+    """
     months = [row.month for row in seen.select("month").distinct().collect()]  # as many as the calendar has
     kept = read_batches(seen.sparkSession, folder, schema).where(F.col("month").isin(months))
+    if related_by:
+        kept = kept.join(seen, related_by, "left_semi").persist()
+        kept.count()  # Once cached, their size is known, so Spark need not shuffle what it compares with a few rows.
     return seen.join(kept, keys, "left_anti"), kept
 
 
@@ -235,7 +244,8 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All rows written by a stream's batches, without the batch column."""
     attempts = _committed_batches(spark, folder)
     if not attempts:
-        return spark.createDataFrame([], schema)
+        # The filter shows Spark that there are no rows, so the first batch is compared with nothing.
+        return spark.createDataFrame([], schema).where(F.lit(False))
     return spark.read.schema(schema + ", batch_id bigint").parquet(*attempts).drop("batch_id")
 
 

@@ -4,7 +4,7 @@ Each side (an account's payment or receipt of an amount on a day under a
 reference) is kept in a table, which tells the sides that are new in a batch. New
 sides are joined with each other and with those kept from earlier batches, so either
 bank may deliver first and by any margin. Of the kept sides only the months that
-a batch touches are read.
+a batch touches are read, once, for those that share a day, amount and reference with it.
 """
 
 from __future__ import annotations
@@ -72,12 +72,15 @@ def start_transfers(
     def write(batch: DataFrame, batch_id: int) -> None:
         seen = sides_of(batch).persist()
         try:
-            new, earlier = not_kept(seen, SIDE_KEY, f"{target}/sides", SIDES)
-            outputs = {
-                "transfers": lambda sides: completed_transfers(sides, earlier),
-                "sides": lambda sides: sides.sortWithinPartitions("month"),
-            }
-            batch_writer(outputs, target)(new, batch_id)
+            new, earlier = not_kept(seen, SIDE_KEY, f"{target}/sides", SIDES, related_by=TRANSFER_KEY)
+            try:
+                outputs = {
+                    "transfers": lambda sides: completed_transfers(sides, earlier),
+                    "sides": lambda sides: sides.sortWithinPartitions("month"),
+                }
+                batch_writer(outputs, target)(new, batch_id)
+            finally:
+                earlier.unpersist()
         finally:
             seen.unpersist()
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from ledgerloom.streaming.transfers import read_transfers, start_transfers
+from ledgerloom.streaming.statements import not_kept
+from ledgerloom.streaming.transfers import SIDE_KEY, SIDES, TRANSFER_KEY, read_transfers, sides_of, start_transfers
 from tests.helpers import exports_frame
 
 
@@ -31,3 +32,23 @@ def test_transfers_are_reported_once_whichever_side_comes_first(spark, tmp_path)
     assert seen == [[], [(1, 2, late)], [(1, 2, late)], [(1, 2, late), (3, 1, late), (3, 2, late)]]
     # Known sides are kept in a table, not in the memory of executors.
     assert not os.path.exists(f"{checkpoint}/state")
+
+
+def test_kept_sides_are_read_once_for_what_a_batch_shares_with_them(spark, tmp_path):
+    landing, target, checkpoint = (str(tmp_path / name) for name in ("in", "out", "progress"))
+
+    def export(number, account, content):
+        return (number, account, "f", None, None, dt.datetime(2024, 4, number), "api", content)
+
+    # Made-up files: one comes twice, one has no text, and one line has neither day nor reference.
+    kept = export(1, 1, "h\n05/03/24,,move,,70.5,,881\n06/03/24,,rent,,9,,882\n,,odd,,70.5,,\n")
+    exports_frame(spark, [kept, kept, export(2, 2, None)]).write.parquet(landing)
+    start_transfers(spark, landing, target, checkpoint).awaitTermination()
+    arrived = [export(3, 1, "h\n05/03/24,,move,,70.5,,881\n"), export(4, 3, "h\n05/03/24,,got,70.5,,,881\n")]
+    new, earlier = not_kept(sides_of(exports_frame(spark, arrived)), SIDE_KEY, f"{target}/sides", SIDES, related_by=TRANSFER_KEY)
+    try:
+        assert [(row.account_id, row.reference, row.known_at.day) for row in earlier.collect()] == [(1, "881", 1)]
+        assert [row.account_id for row in new.collect()] == [3]
+        assert "parquet" not in new._jdf.queryExecution().sparkPlan().toString().split("InMemoryRelation")[0]
+    finally:
+        earlier.unpersist()
