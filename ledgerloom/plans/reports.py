account_monthly_report: find both sides of transfers in one pass

Symptom: To keep transfers out of income and spending, the report read the saved transactions three times and shuffled all of them again for each side of a transfer.
Evidence: Over 2,606 exports it read 1,486,852 rows and shuffled 74 MB over 13 exchanges, though only 41 combinations of day, amount and reference were transfers.
Fix: One pass finds the days, amounts and references that one account paid and another received. They are saved, so where they are few Spark looks them up without moving the transactions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2121 -> 1787 s, shuffle 9.44 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.78 GB, longest task 52 -> 54 s, peak JVM execution memory of a task 1040 -> 1040 MB; at 6 GB of input CPU 11188 -> 9178 s, shuffle 59.06 -> 30.42 GB, spill 0.00 -> 0.00 GB, read 20.94 -> 17.60 GB, longest task 88 -> 92 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 2086 -> 1763 s, shuffle 9.16 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.78 GB, longest task 54 -> 55 s, peak JVM execution memory of a task 1040 -> 1040 MB.

@@ -17,6 +17,19 @@ from ledgerloom.sources.tables import statement_exports
 SUMS = ["income", "spending", "transferred_in", "transferred_out"]
 
 
+def transfer_accounts(rows: DataFrame) -> DataFrame:
+    """Each day, amount and reference that one account paid and another received, with the first and last account of either side."""
+    account, nobody = F.col("account_id"), F.lit(None)
+    paid = F.struct(F.col("amount_paid").alias("amount"), account.alias("payer"), nobody.alias("receiver"))
+    received = F.struct(F.col("amount_received").alias("amount"), nobody.alias("payer"), account.alias("receiver"))
+    sides = rows.where("reference != ''").select("day", "reference", F.inline(F.array(paid, received)))
+    sides = sides.where((F.col("amount") > 0) & (F.col("amount") < float("inf")))
+    accounts = sides.groupBy("day", "amount", "reference").agg(
+        *[of(side).alias(f"{name}_{side}") for side in ("payer", "receiver") for name, of in (("first", F.min), ("last", F.max))]
+    )
+    return accounts.where("first_payer != last_receiver or last_payer != first_receiver")
+
+
 def account_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and month: income, spending, transfers, balance at the end and whether a statement is missing.
 
@@ -29,17 +42,17 @@ def account_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows.where("day is not null").select("account_id", "day", "amount_received", "amount_paid", "reference", "copies")
     rows = saved(rows, "transactions")
 
+    # Once saved, their size is known, so where they are few Spark looks them up without moving the transactions.
+    moved = saved(transfer_accounts(rows), "transfers")
+
     def with_far_side(table: DataFrame, own: str, other: str, name: str) -> DataFrame:
-        amount = F.col(other)
-        known = rows.where((F.col("reference") != "") & (amount > 0) & (amount < float("inf")))
-        far = known.groupBy("day", amount.alias(own), "reference").agg(
-            F.min("account_id").alias("_least"), F.max("account_id").alias("_most")
-        )
-        found = F.coalesce((F.col("_least") != F.col("account_id")) | (F.col("_most") != F.col("account_id")), F.lit(False))
-        return table.join(far, ["day", own, "reference"], "left").withColumn(name, found).drop("_least", "_most")
-
-    marked = with_far_side(rows, "amount_paid", "amount_received", "sent")
-    marked = with_far_side(marked, "amount_received", "amount_paid", "got")
+        far = moved.select("day", F.col("amount").alias(own), "reference", f"first_{other}", f"last_{other}")
+        elsewhere = (F.col(f"first_{other}") != F.col("account_id")) | (F.col(f"last_{other}") != F.col("account_id"))
+        marked = table.join(far, ["day", own, "reference"], "left").withColumn(name, F.coalesce(elsewhere, F.lit(False)))
+        return marked.drop(f"first_{other}", f"last_{other}")
+
+    marked = with_far_side(rows, "amount_paid", "receiver", "sent")
+    marked = with_far_side(marked, "amount_received", "payer", "got")
     received, paid = F.col("amount_received") * F.col("copies"), F.col("amount_paid") * F.col("copies")
     amounts = [F.when(~F.col("got"), received), F.when(~F.col("sent"), paid), F.when(F.col("got"), received), F.when(F.col("sent"), paid)]
     totals = marked.groupBy("account_id", month_text(F.col("day")).alias("month")).agg(
